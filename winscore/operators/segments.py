@@ -90,3 +90,50 @@ def attach_segment_stats(
 
 # Statistics of a group that has no rows: every sum 1, so the rate is 1 / (1 + 1).
 EMPTY_SEGMENT = {"value_open": 1.0, "value_lost": 1.0, "value_won": 1.0, "hit_rate": 0.5}
+
+
+def _status_parts(df: DataFrame, keys: Sequence[str], status: str, measure: str) -> DataFrame:
+    """Per group: value sum and count of non-NULL values for each of the three statuses."""
+    s, v = F.col(status), F.col(measure)
+    aggs = []
+    for name, wanted in zip(("open", "lost", "won"), (OPEN, LOST, WON)):
+        aggs.append(F.sum(F.when(s == wanted, v)).alias(f"_sum_{name}"))
+        aggs.append(F.count(F.when(s == wanted, v)).alias(f"_cnt_{name}"))
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def out_of_fold_stats(
+    df: DataFrame,
+    fold: str,
+    keys: Sequence[str] = tuple(SEGMENT_KEYS),
+    status: str = "status",
+    measure: str = "expected_value",
+    fill: float = 1.0,
+    scale: int = 2,
+) -> DataFrame:
+    """Group statistics for each (group, fold) computed without that fold's rows.
+
+    ``df`` holds every row that feeds the statistics; rows whose ``fold`` is NULL (such
+    as open items) count for every fold. A fold's statistics are the group totals
+    minus the fold's own part, with the usual fill for a status left with no value.
+    Used as training features, they keep a row's own outcome out of its features.
+    Both inputs of the subtraction are aggregates, one row per group and fold.
+    """
+    totals = _status_parts(df, keys, status, measure)
+    parts = _status_parts(df.where(F.col(fold).isNotNull()), [*keys, fold], status, measure)
+    renamed = totals.select(
+        *[F.col(k).alias(f"_t_{k}") for k in keys],
+        *[F.col(c).alias(f"_t{c}") for c in totals.columns if c.startswith("_")],
+    )
+    # Group keys may be NULL and still form a group, so they match NULL-safely.
+    match = [parts[k].eqNullSafe(renamed[f"_t_{k}"]) for k in keys]
+    joined = parts.join(renamed, match, "inner")
+    out = [F.col(k) for k in keys] + [F.col(fold)]
+    for name, target in zip(("open", "lost", "won"), SEGMENT_VALUES[:3]):
+        left = F.col(f"_t_cnt_{name}") - F.coalesce(F.col(f"_cnt_{name}"), F.lit(0))
+        rest = F.coalesce(F.col(f"_t_sum_{name}"), F.lit(0.0)) - F.coalesce(
+            F.col(f"_sum_{name}"), F.lit(0.0)
+        )
+        out.append(F.when(left > 0, rest).otherwise(F.lit(float(fill))).alias(target))
+    stats = joined.select(*out)
+    return stats.withColumn("hit_rate", rounded_share(F.col("value_won"), F.col("value_lost"), scale))
