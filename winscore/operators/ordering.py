@@ -84,3 +84,53 @@ def row_numbers(
     counted = df.withColumn("_one", F.lit(1).cast("bigint"))
     ranked = running_totals(counted, group_cols, order_cols, ["_one"], "_cum", partitions)
     return ranked.withColumn(name, F.col("_cum_one")).drop("_one", "_cum_one")
+
+
+def previous_values(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[Column],
+    value_col: str,
+    seq_name: str = "seq",
+    previous_name: str = "previous",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add a 1-based sequence number and the previous row's ``value_col`` within each group.
+
+    Like ``row_number()`` and ``lag()`` over ``Window.partitionBy(group)``, but a group
+    may span several ranges: the first row of a group in a range takes its previous
+    value from the last row of the same group in the nearest earlier range. The order
+    must be unique within a group.
+    """
+    n = partitions or _range_count(df)
+    ranged = df.repartitionByRange(n, *[F.col(g) for g in group_cols], *order_cols)
+    ranged = ranged.withColumn("_range", F.spark_partition_id())
+    w = Window.partitionBy("_range", *group_cols).orderBy(*order_cols)
+    local = ranged.select(
+        "*",
+        F.row_number().over(w).alias("_local_seq"),
+        F.lag(F.col(value_col)).over(w).alias("_local_prev"),
+    )
+    order_key = F.struct(*order_cols)
+    chunks = ranged.groupBy("_range", *group_cols).agg(
+        F.count(F.lit(1)).alias("_size"), F.max_by(F.col(value_col), order_key).alias("_last")
+    )
+    earlier = Window.partitionBy(*group_cols).orderBy("_range")
+    chunk_info = chunks.select(
+        F.col("_range").alias("_c_range"),
+        *[F.col(g).alias(f"_c_{g}") for g in group_cols],
+        F.coalesce(
+            F.sum("_size").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_before"),
+        F.lag("_last").over(earlier).alias("_carry"),
+    )
+    cond = [local["_range"] == chunk_info["_c_range"]] + [
+        local[g].eqNullSafe(chunk_info[f"_c_{g}"]) for g in group_cols
+    ]
+    joined = local.join(chunk_info, cond, "left")
+    previous = F.when(F.col("_local_seq") == 1, F.col("_carry")).otherwise(F.col("_local_prev"))
+    return joined.select(
+        *[local[c] for c in df.columns],
+        (F.col("_local_seq") + F.col("_before")).cast("int").alias(seq_name),
+        previous.alias(previous_name),
+    )

@@ -22,13 +22,21 @@ from pyspark.sql import types as T
 
 from winscore.operators import metrics
 from winscore.operators.clean import CLEAN_COLUMNS, clean_export
-from winscore.operators.encode import category_vocabulary, feature_slots, labels_by_column
+from winscore.operators.encode import (
+    category_vocabulary,
+    feature_slots,
+    labels_by_column,
+    sanitizer,
+    sparse_entries,
+)
 from winscore.operators.model import (
     BoostingParams,
     fit_win_model,
     importances,
+    round_margins,
     score,
     top_features,
+    tree_nodes,
 )
 from winscore.operators.segments import (
     EMPTY_SEGMENT,
@@ -37,7 +45,8 @@ from winscore.operators.segments import (
     out_of_fold_stats,
 )
 from winscore.operators.splits import labeled, open_items, with_split
-from winscore.plans.workspace import dataset_folder, mark_step, step_done
+from winscore.plans.features import prepare_features
+from winscore.plans.workspace import dataset_folder, mark_step, step_done, step_token
 from winscore.schema import (
     CATEGORICAL_FEATURES,
     LOST,
@@ -58,6 +67,8 @@ METRIC_COLUMNS = ["split", "rows", "auc", "accuracy", "precision", "recall", "we
 
 # Fitted models of this process, by folder, so a check can compare with the saved copy.
 _IN_MEMORY: dict[str, PipelineModel] = {}
+# Models loaded from storage, by (path, training token).
+_LOADED: dict[tuple[str, str | None], PipelineModel] = {}
 
 
 @dataclass(frozen=True)
@@ -191,8 +202,16 @@ def model_folder(
     return ModelFolder(folder)
 
 
-def load_model(folder: ModelFolder) -> PipelineModel:
-    return PipelineModel.load(folder.model)
+def load_model(spark: SparkSession, folder: ModelFolder) -> PipelineModel:
+    """Load a saved model once per process and finished training run.
+
+    Loading reads every stage's files (about a second per few stages); the cache key
+    includes the token of the training run, so a retrained model is loaded afresh.
+    """
+    key = (folder.model, step_token(spark, folder.root, "trained"))
+    if key not in _LOADED:
+        _LOADED[key] = PipelineModel.load(folder.model)
+    return _LOADED[key]
 
 
 def open_feature_rows(spark: SparkSession, raw: DataFrame, folder: ModelFolder) -> DataFrame:
@@ -208,7 +227,7 @@ def open_feature_rows(spark: SparkSession, raw: DataFrame, folder: ModelFolder)
 
 def score_open(spark: SparkSession, raw: DataFrame, folder: ModelFolder) -> DataFrame:
     """Score every open item of ``raw`` with the saved model; one row per open row."""
-    model = load_model(folder)
+    model = load_model(spark, folder)
     return score(model, open_feature_rows(spark, raw, folder)).select(*SCORED_COLUMNS)
 
 
@@ -272,7 +291,7 @@ def score_test_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out closed items scored by the model, next to their outcome."""
     folder = model_folder(spark, data_dir)
     test = spark.read.parquet(folder.closed).where(F.col("split") == "test")
-    scored = score(load_model(folder), test)
+    scored = score(load_model(spark, folder), test)
     return scored.select("item_id", "opportunity_id", "won", "win_probability", "prediction")
 
 
@@ -282,7 +301,7 @@ def model_roundtrip_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     if folder_path not in _IN_MEMORY:
         train_and_evaluate(spark, read_table(spark, data_dir, "crm_export"), folder_path)
     folder = ModelFolder(folder_path)
-    in_memory, reloaded = _IN_MEMORY[folder_path], load_model(folder)
+    in_memory, reloaded = _IN_MEMORY[folder_path], PipelineModel.load(folder.model)
     rows = open_feature_rows(spark, read_table(spark, data_dir, "crm_export"), folder)
     first = score(in_memory, rows).withColumnRenamed("win_probability", "_p_memory").drop(
         "prediction"
@@ -329,3 +348,77 @@ def top_open_opportunities(spark: SparkSession, data_dir: str, k: int = 100) ->
 
 def calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.calibration_bands(score_test_items(spark, data_dir), "won", "win_probability")
+
+
+# ------------------------------------------------------- encoding and model internals
+
+
+def _training_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature-table rows (whole-input statistics) of closed items in the training split."""
+    rows = with_split(labeled(prepare_features(read_table(spark, data_dir, "crm_export"))))
+    return rows.where(F.col("split") == "train")
+
+
+def category_vocabulary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category indexes of every categorical feature over the training rows."""
+    return category_vocabulary(_training_feature_rows(spark, data_dir), CATEGORICAL_FEATURES)
+
+
+def capped_category_vocabulary(spark: SparkSession, data_dir: str, cap: int = 100) -> DataFrame:
+    """The vocabulary limited to each column's ``cap`` most frequent training values."""
+    rows = _training_feature_rows(spark, data_dir)
+    return category_vocabulary(rows, CATEGORICAL_FEATURES, cap)
+
+
+def feature_slot_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name and kind of every slot of the feature vector."""
+    vocab = category_vocabulary(_training_feature_rows(spark, data_dir), CATEGORICAL_FEATURES)
+    return feature_slots(spark, vocab, CATEGORICAL_FEATURES, NUMERIC_FEATURES)
+
+
+def sparse_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-zero (slot, value) entries of every training row's feature vector."""
+    folder = dataset_folder(spark, data_dir, "vocabulary")
+    rows = _training_feature_rows(spark, data_dir)
+    category_vocabulary(rows, CATEGORICAL_FEATURES).write.mode("overwrite").parquet(folder)
+    labels = labels_by_column(spark.read.parquet(folder), CATEGORICAL_FEATURES)
+    return sparse_entries(rows, labels, CATEGORICAL_FEATURES, NUMERIC_FEATURES, "item_id")
+
+
+def gbt_model_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node of the fitted trees, with its split feature named, threshold and leaf value."""
+    folder = model_folder(spark, data_dir)
+    vocab = spark.read.parquet(folder.vocabulary)
+    slots = feature_slots(spark, vocab, CATEGORICAL_FEATURES, NUMERIC_FEATURES)
+    nodes = tree_nodes(spark, folder.model)
+    return nodes.join(slots.select("slot", "feature"), "slot", "left").select(
+        "tree", "tree_weight", "node", "is_leaf", "slot", "feature", "threshold",
+        "left_categories", "left_child", "right_child", "prediction", "gain", "rows",
+    )
+
+
+def gbt_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC area and log loss per split after each boosting round of the trained model."""
+    folder = model_folder(spark, data_dir)
+    labels = labels_by_column(spark.read.parquet(folder.vocabulary), CATEGORICAL_FEATURES)
+    margins = round_margins(
+        tree_nodes(spark, folder.model), labels, CATEGORICAL_FEATURES, NUMERIC_FEATURES
+    )
+    rows = sanitizer(CATEGORICAL_FEATURES, NUMERIC_FEATURES).transform(
+        spark.read.parquet(folder.closed)
+    )
+    per_round = F.array(
+        *[
+            F.struct(F.lit(r + 1).alias("round"), m.alias("margin"))
+            for r, m in enumerate(margins)
+        ]
+    )
+    long = rows.select("split", "won", F.explode(per_round).alias("r")).select(
+        "split", "won", "r.round", (1 / (1 + F.exp(-2 * F.col("r.margin")))).alias("p")
+    )
+    auc = metrics.roc_auc_exact(long, "won", "p", ["split", "round"])
+    loss = metrics.log_loss(long, "won", F.col("p"), ["split", "round"])
+    return auc.join(loss, ["split", "round"]).select(
+        "split", F.col("round").cast("int").alias("round"), "rows", "auc", "log_loss"
+    )
+

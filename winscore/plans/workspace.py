@@ -13,6 +13,7 @@ import hashlib
 import os
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -52,15 +53,29 @@ def step_done(spark: SparkSession, folder: str, step: str) -> bool:
         return False
 
 
-def mark_step(spark: SparkSession, folder: str, step: str) -> None:
-    """Record that ``step`` finished; written only after the step's output is complete."""
-    spark.range(1).withColumnRenamed("id", "done").write.mode("overwrite").parquet(
+def mark_step(spark: SparkSession, folder: str, step: str) -> str:
+    """Record that ``step`` finished; written only after the step's output is complete.
+
+    The marker holds a fresh token, so readers can tell one finished run from the next.
+    """
+    token = uuid.uuid4().hex
+    spark.createDataFrame([(token,)], "token string").write.mode("overwrite").parquet(
         f"{folder}/_steps/{step}"
     )
+    return token
+
+
+def step_token(spark: SparkSession, folder: str, step: str) -> str | None:
+    """The token of the finished ``step``, or None when it has not finished."""
+    try:
+        rows = spark.read.parquet(f"{folder}/_steps/{step}").select("token").take(1)
+    except AnalysisException:
+        return None
+    return rows[0]["token"] if rows else None
 
 
 def clear_step(spark: SparkSession, folder: str, step: str) -> None:
     """Forget a finished step by overwriting its marker with an empty table."""
-    spark.range(0).withColumnRenamed("id", "done").write.mode("overwrite").parquet(
+    spark.createDataFrame([], "token string").write.mode("overwrite").parquet(
         f"{folder}/_steps/{step}"
     )
