@@ -14,6 +14,8 @@ events twice gives the same result.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,8 +114,11 @@ def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     return current_view(base.join(changes, "item_id", "left"))
 
 
-def current_view(merged: DataFrame) -> DataFrame:
-    """Base columns with change summaries applied; deleted items are left out."""
+def current_view(merged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Base columns with change summaries applied; deleted items are left out.
+
+    ``keep`` names extra columns of ``merged`` to carry along.
+    """
     cols = []
     for c in EXPORT_COLUMNS:
         if c in UPDATABLE_FIELDS:
@@ -121,7 +126,8 @@ def current_view(merged: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(c))
     live = merged.where(F.col("_delete").isNull())
-    return live.select(*cols, F.col("_last.changed_at").cast("timestamp").alias("updated_at"))
+    updated = F.col("_last.changed_at").cast("timestamp").alias("updated_at")
+    return live.select(*cols, updated, *[F.col(k) for k in keep])
 
 
 def current_items(export: DataFrame, updates: DataFrame) -> DataFrame:
