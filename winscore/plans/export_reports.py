@@ -14,7 +14,8 @@ from winscore.operators import profile, rollups
 from winscore.operators.clean import clean_export, type_export
 from winscore.operators.segments import hit_rate_by, status_value_pivot
 from winscore.operators.splits import labeled, train_only_segment_stats, with_split
-from winscore.plans.features import load_clean, prepare_features
+from winscore.plans.features import load_clean, prepare_features, write_feature_table
+from winscore.plans.workspace import dataset_folder
 from winscore.schema import (
     DATE_COLUMNS,
     DOUBLE_COLUMNS,
@@ -55,6 +56,13 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_features(read_table(spark, data_dir, "crm_export"))
 
 
+def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the feature table, write it (replacing an earlier one) and return the written rows."""
+    path = dataset_folder(spark, data_dir, "features")
+    write_feature_table(feature_rows(spark, data_dir), path)
+    return spark.read.parquet(path)
+
+
 def customer_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return hit_rate_by(load_clean(spark, data_dir), ["customer_id"])
 

@@ -1,8 +1,9 @@
-"""Versioned results of streaming aggregations: one folder per committed batch.
+"""Versioned results of streaming jobs: one folder per committed batch.
 
 A batch writes its complete result to ``epoch=<n>`` (overwriting a partial attempt
-of the same batch) and then records ``n`` as the latest finished epoch, so a reader
-never sees a half-written result and a replayed batch rewrites its own folder.
+of the same batch) and then marks epoch ``n`` as finished. A reader
+never sees a half-written result, and a replayed batch rewrites its own folder from
+the same inputs.
 """
 
 from __future__ import annotations
@@ -16,18 +17,25 @@ from pyspark.sql.utils import AnalysisException
 def write_result(batch: DataFrame, folder: str, epoch: int) -> None:
     spark = batch.sparkSession
     batch.write.mode("overwrite").parquet(f"{folder}/epoch={epoch}")
-    spark.createDataFrame([(epoch,)], "epoch bigint").write.mode("overwrite").parquet(
-        f"{folder}/_latest"
+    spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(
+        f"{folder}/_finished/epoch={epoch}"
     )
 
 
-def latest_result(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """The result of the latest finished epoch, or an empty table before the first one."""
+def _finished_epochs(spark: SparkSession, folder: str) -> list[int]:
     try:
-        rows = spark.read.parquet(f"{folder}/_latest").take(1)
+        rows = spark.read.parquet(f"{folder}/_finished").select("epoch").collect()
     except AnalysisException:
-        rows = []
-    if not rows:
+        return []
+    return sorted({r["epoch"] for r in rows})
+
+
+def latest_result(
+    spark: SparkSession, folder: str, schema: T.StructType, before: int | None = None
+) -> DataFrame:
+    """The result of the latest finished epoch (below ``before`` if given), or an empty table."""
+    epochs = [e for e in _finished_epochs(spark, folder) if before is None or e < before]
+    if not epochs:
         return spark.createDataFrame([], schema)
-    latest = spark.read.parquet(f"{folder}/epoch={rows[0]['epoch']}")
+    latest = spark.read.parquet(f"{folder}/epoch={epochs[-1]}")
     return latest.select(*[F.col(f.name) for f in schema.fields])

@@ -1,64 +1,163 @@
-"""Streaming daily counts of status changes, with a bound on lateness.
-
-An event counts when its earliest copy arrived at most ``max_delay`` after it
-happened. Each copy is tested on its own arrival and the survivors are deduplicated
-on (update_id, changed_at): the event counts exactly when its earliest copy passes,
-whichever copy the stream sees first. The watermark on ``changed_at`` only bounds the
-deduplication state; it trails the newest event by ``max_delay`` plus ``slack``, so an
-event still inside its allowed delay is never discarded as late as long as the feed is
-out of arrival order by less than ``slack``. Counts are emitted in complete mode and
-written per batch, so a restart from the checkpoint rewrites the same totals.
+"""Streaming daily counts of status changes, each event counted once, late ones left out.
+
+An event is the copy of an ``update_id`` that arrived first (``received_at``; among
+equal arrivals the copy with the largest values). It counts for (day of
+``changed_at``, collapsed status) when it is a status update that arrived at most
+``max_delay`` after it happened.
+
+Copies of an event may arrive in any batch and in any order, so the stream keeps,
+per ``update_id``, the best copy seen so far in Spark's state store (a stateful
+operator keyed by update_id). When a batch brings a better copy, the operator emits
+a correction: -1 for the counted (day, status) of the old copy and +1 for the new
+one. The corrections are summed into a versioned totals table by each batch, so the
+totals after the stream is drained do not depend on batch sizes, arrival order or
+restarts from the checkpoint.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from winscore.functions import collapse_status
 from winscore.plans.workspace import dataset_folder
+from winscore.schema import LOST, OPEN, WON
 from winscore.sources.tables import table_path
 from winscore.streaming.item_updates import stream_source
 from winscore.streaming.results import latest_result, write_result
 
+# Fields of a copy, in the order that breaks ties between copies of equal arrival.
+_VALUE_FIELDS = [
+    "item_id", "opportunity_id", "change_type", "item_status", "status_reason", "expected_value",
+]
+_STATE = T.StructType(
+    [T.StructField("received", T.LongType()), T.StructField("changed", T.LongType())]
+    + [T.StructField(f, T.StringType()) for f in _VALUE_FIELDS]
+)
+_DELTAS = T.StructType(
+    [
+        T.StructField("change_day", T.DateType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("delta", T.LongType()),
+    ]
+)
+COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("change_day", T.DateType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("events", T.LongType()),
+    ]
+)
+_EPOCH = dt.datetime(1970, 1, 1)
+
+
+def _rank(copy: tuple) -> tuple:
+    """Smaller is better: earlier arrival, then larger values (NULL lowest)."""
+    received, changed, *values = copy
+    return (received, tuple((v is None, _Reverse("" if v is None else v)) for v in [*values, changed]))
+
+
+class _Reverse:
+    """Wraps a value so that sorting ascending orders it descending."""
+
+    __slots__ = ("v",)
+
+    def __init__(self, v):
+        self.v = v
+
+    def __lt__(self, other):
+        return self.v > other.v
+
+    def __eq__(self, other):
+        return self.v == other.v
 
-def daily_status_counts(events: DataFrame, max_delay: str = "3 days", slack: str = "1 day") -> DataFrame:
-    """Counts per (change_day, collapsed status) of timely status updates, deduplicated."""
-    changed = F.col("changed_at").cast("timestamp")
-    timely = events.where(
-        (F.col("change_type") == "U")
-        & F.col("item_status").isNotNull()
-        & (F.col("received_at").cast("timestamp") <= changed + F.expr(f"INTERVAL {max_delay}"))
-    ).withColumn("_event_time", changed)
-    watermark = f"{_days(max_delay) + _days(slack)} days"
-    once = timely.withWatermark("_event_time", watermark).dropDuplicates(
-        ["update_id", "_event_time"]
+
+def _collapse(status: str) -> str:
+    return status if status in (WON, OPEN) else LOST
+
+
+def _counted(copy: tuple | None, max_delay_us: int) -> tuple | None:
+    """The (day, status) a copy counts for, or None."""
+    if copy is None:
+        return None
+    received, changed, _, _, change_type, status, _, _ = copy
+    if change_type != "U" or status is None or received - changed > max_delay_us:
+        return None
+    day = (_EPOCH + dt.timedelta(microseconds=changed)).date()
+    return (day, _collapse(status))
+
+
+def _best_copy(max_delay_us: int):
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        best = tuple(state.get) if state.exists else None
+        before = _counted(best, max_delay_us)
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                copy = (
+                    int(row.received), int(row.changed),
+                    *[None if pd.isna(getattr(row, f)) else getattr(row, f) for f in _VALUE_FIELDS],
+                )
+                if best is None or _rank(copy) < _rank(best):
+                    best = copy
+        state.update(best)
+        after = _counted(best, max_delay_us)
+        if before != after:
+            out = []
+            if before is not None:
+                out.append((before[0], before[1], -1))
+            if after is not None:
+                out.append((after[0], after[1], 1))
+            yield pd.DataFrame(out, columns=["change_day", "status", "delta"])
+
+    return update
+
+
+def status_count_deltas(events: DataFrame, max_delay: dt.timedelta = dt.timedelta(days=3)) -> DataFrame:
+    """Corrections to the per-(day, status) counts as copies of events stream in."""
+    us = F.lit(_EPOCH).cast("timestamp_ntz")
+    copies = events.select(
+        "update_id",
+        F.timestamp_diff("MICROSECOND", us, F.col("received_at").cast("timestamp_ntz")).alias("received"),
+        F.timestamp_diff("MICROSECOND", us, F.col("changed_at").cast("timestamp_ntz")).alias("changed"),
+        *_VALUE_FIELDS,
+    )
+    return copies.groupBy("update_id").applyInPandasWithState(
+        _best_copy(int(max_delay.total_seconds() * 1_000_000)),
+        _DELTAS,
+        _STATE,
+        "append",
+        GroupStateTimeout.NoTimeout,
     )
-    return once.groupBy(
-        F.to_date(F.col("changed_at")).alias("change_day"),
-        collapse_status(F.col("item_status")).alias("status"),
-    ).agg(F.count(F.lit(1)).alias("events"))
 
 
-def _days(interval: str) -> int:
-    number, unit = interval.split()
-    if not unit.startswith("day"):
-        raise ValueError("give delays in days")
-    return int(number)
+def _add_batch(batch: DataFrame, folder: str, epoch: int) -> None:
+    """Totals of epoch n = totals of the latest earlier epoch + this batch's corrections."""
+    spark = batch.sparkSession
+    previous = latest_result(spark, folder, COUNTS_SCHEMA, before=epoch)
+    changes = batch.groupBy("change_day", "status").agg(F.sum("delta").alias("events"))
+    totals = previous.unionByName(changes).groupBy("change_day", "status").agg(
+        F.sum("events").alias("events")
+    )
+    write_result(totals.where(F.col("events") != 0), folder, epoch)
 
 
 def run_status_counts(events: DataFrame, folder: str) -> DataFrame:
-    """Drain ``events`` into per-day status counts under ``folder``; return the latest totals."""
-    counts = daily_status_counts(events)
+    """Drain ``events`` into per-day status counts under ``folder``; return the totals."""
     query = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(lambda batch, epoch: write_result(batch, f"{folder}/results", epoch))
+        status_count_deltas(events)
+        .writeStream.outputMode("append")
+        .foreachBatch(lambda batch, epoch: _add_batch(batch, f"{folder}/results", epoch))
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return latest_result(events.sparkSession, f"{folder}/results", counts.schema)
+    return latest_result(events.sparkSession, f"{folder}/results", COUNTS_SCHEMA)
 
 
 def stream_status_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
