@@ -117,7 +117,10 @@ def tree_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     Reads the boosted-tree stage's own parquet data inside a saved ``PipelineModel``.
     """
     data = spark.read.parquet(f"{model_path}/stages/*GBT*/data")
-    weights = spark.read.parquet(f"{model_path}/stages/*GBT*/treesMetadata")
+    # One row per tree: its id, its metadata and its weight, by position.
+    weights = spark.read.parquet(f"{model_path}/stages/*GBT*/treesMetadata").toDF(
+        "treeID", "metadata", "weights"
+    )
     nodes = data.select("treeID", "nodeData.*")
     return nodes.join(weights.select("treeID", "weights"), "treeID").select(
         F.col("treeID").cast("int").alias("tree"),

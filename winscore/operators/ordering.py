@@ -17,11 +17,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from winscore.checkpoints import shared_root
+
 
 def _range_count(df: DataFrame) -> int:
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
+def _ranged(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column], n: int) -> DataFrame:
+    ranged = df.repartitionByRange(n, *[F.col(g) for g in group_cols], *order_cols)
+    return ranged.withColumn("_range", F.spark_partition_id())
+
+
+def _pinned(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` once in the shared checkpoint folder.
+
+    Range bounds come from sampling when the data is shuffled; every evaluation of a
+    plan would sample again, so the rows and the per-range totals derived from them
+    must read one stored copy.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def running_totals(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -36,18 +54,18 @@ def running_totals(
     column are ordered arbitrarily, so give a unique order when ties matter.
     """
     n = partitions or _range_count(df)
-    ranged = df.repartitionByRange(n, *[F.col(g) for g in group_cols], *order_cols)
-    ranged = ranged.withColumn("_range", F.spark_partition_id())
-    local_w = (
-        Window.partitionBy("_range", *group_cols)
-        .orderBy(*order_cols)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranged = _ranged(df, group_cols, order_cols, n)
+    chunk = Window.partitionBy("_range", *group_cols)
+    running = chunk.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = _pinned(
+        ranged.select(
+            "*",
+            *[F.sum(F.col(v)).over(running).alias(f"_local_{v}") for v in value_cols],
+            *[F.sum(F.col(v)).over(chunk).alias(f"_total_{v}") for v in value_cols],
+        )
     )
-    local = ranged.select(
-        "*", *[F.sum(F.col(v)).over(local_w).alias(f"_local_{v}") for v in value_cols]
-    )
-    totals = ranged.groupBy("_range", *group_cols).agg(
-        *[F.sum(F.col(v)).alias(f"_total_{v}") for v in value_cols]
+    totals = local.groupBy("_range", *group_cols).agg(
+        *[F.first(f"_total_{v}").alias(f"_total_{v}") for v in value_cols]
     )
     earlier = (
         Window.partitionBy(*group_cols)
@@ -103,16 +121,17 @@ def previous_values(
     must be unique within a group.
     """
     n = partitions or _range_count(df)
-    ranged = df.repartitionByRange(n, *[F.col(g) for g in group_cols], *order_cols)
-    ranged = ranged.withColumn("_range", F.spark_partition_id())
+    ranged = _ranged(df, group_cols, order_cols, n)
     w = Window.partitionBy("_range", *group_cols).orderBy(*order_cols)
-    local = ranged.select(
-        "*",
-        F.row_number().over(w).alias("_local_seq"),
-        F.lag(F.col(value_col)).over(w).alias("_local_prev"),
+    local = _pinned(
+        ranged.select(
+            "*",
+            F.row_number().over(w).alias("_local_seq"),
+            F.lag(F.col(value_col)).over(w).alias("_local_prev"),
+        )
     )
     order_key = F.struct(*order_cols)
-    chunks = ranged.groupBy("_range", *group_cols).agg(
+    chunks = local.groupBy("_range", *group_cols).agg(
         F.count(F.lit(1)).alias("_size"), F.max_by(F.col(value_col), order_key).alias("_last")
     )
     earlier = Window.partitionBy(*group_cols).orderBy("_range")

@@ -12,30 +12,12 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 from pyspark.sql.utils import AnalysisException
 
-_LOCAL_ROOTS: dict[int, str] = {}
-
-
-def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; a temporary one only for local sessions."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    key = id(spark.sparkContext)
-    if key not in _LOCAL_ROOTS:
-        _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="winscore-")
-        spark.sparkContext.setCheckpointDir(_LOCAL_ROOTS[key])
-    return _LOCAL_ROOTS[key]
-
+from winscore.checkpoints import shared_root
 
 def dataset_folder(spark: SparkSession, data_dir: str, job: str) -> str:
     """A stable folder for ``job``'s outputs over the tables in ``data_dir``."""
