@@ -171,19 +171,21 @@ def round_margins(
     scored in one JVM projection. Trees are small (at most 2^(depth+1) nodes), so they
     are collected to build the expressions. The probability is 1 / (1 + exp(-2 m)).
     """
+    trees: dict[int, dict[int, dict]] = {}
+    weights: dict[int, float] = {}
+    for r in tree_table.collect():
+        trees.setdefault(r["tree"], {})[r["node"]] = r.asDict()
+        weights[r["tree"]] = r["tree_weight"]
+    used = {n["slot"] for nodes in trees.values() for n in nodes.values() if not n["is_leaf"]}
     slot_value: dict[int, Column] = {}
     offset = 0
     for c in categorical:
         for i, v in enumerate(labels[c]):
-            slot_value[offset + i] = F.when(F.col(f"{c}{CLEAN}") == v, 1.0).otherwise(0.0)
+            if offset + i in used:
+                slot_value[offset + i] = F.when(F.col(f"{c}{CLEAN}") == v, 1.0).otherwise(0.0)
         offset += len(labels[c])
     for i, c in enumerate(numeric):
         slot_value[offset + i] = F.col(f"{c}{NUMBER}")
-    trees: dict[int, dict[int, dict]] = {}
-    weights: dict[int, float] = {}
-    for r in tree_table.collect():
-        trees.setdefault(r["tree"], {})[r["node"]] = r.asDict()
-        weights[r["tree"]] = r["tree_weight"]
     margins, total = [], None
     for t in sorted(trees):
         term = _tree_expression(trees[t], 0, slot_value) * F.lit(weights[t])
