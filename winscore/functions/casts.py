@@ -21,19 +21,22 @@ _FLOAT_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _DAY_FIRST_TEXT = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"
 
 
+# Characters trimmed from both ends of numeric text: space, tab, line breaks, form feeds.
+_WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def _trimmed(col: Column) -> Column:
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(_WHITE_SPACE))
 
 
 def lenient_int(col: Column) -> Column:
     """32-bit integer from decimal text, truncated toward zero; anything else is NULL."""
     t = _trimmed(col)
-    sign = F.regexp_extract(t, r"^([+-]?)", 1)
-    whole = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
-    digits = F.when(whole == "", F.lit("0")).otherwise(whole)
-    as_long = F.concat(sign, digits).try_cast("bigint")
-    in_range = as_long.between(_INT32_MIN, _INT32_MAX)
-    return F.when(t.rlike(_DECIMAL_TEXT) & in_range, as_long.cast("int")).otherwise(
+    # Sign and whole digits, e.g. '-12' of '-12.7'; '' or '-' when there are none ('.5').
+    whole = F.regexp_extract(t, r"^[+-]?[0-9]*", 0)
+    value = F.when(whole.rlike("[0-9]"), whole.try_cast("decimal(38,0)")).otherwise(F.lit(0))
+    in_range = value.between(_INT32_MIN, _INT32_MAX)
+    return F.when(t.rlike(_DECIMAL_TEXT) & in_range, value.cast("int")).otherwise(
         F.lit(None).cast("int")
     )
 

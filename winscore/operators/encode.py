@@ -71,12 +71,39 @@ def sanitizer(categorical: Sequence[str], numeric: Sequence[str]) -> SQLTransfor
     return SQLTransformer(statement=f"SELECT *, {', '.join(cats + nums)} FROM __THIS__")
 
 
+def _ragged_labels(spark: SparkSession, lists: list[list[str]]):
+    """A Java String[][] whose rows keep their own lengths, or None without a local JVM.
+
+    PySpark's ``StringIndexerModel.from_arrays_of_labels`` pads every label list to the
+    longest one, which would give shorter columns phantom NULL categories.
+    """
+    gateway = getattr(spark.sparkContext, "_gateway", None)
+    if gateway is None:
+        return None
+    string = gateway.jvm.java.lang.String
+    outer = gateway.new_array(string, len(lists), 0)
+    for i, labels in enumerate(lists):
+        inner = gateway.new_array(string, len(labels))
+        for j, label in enumerate(labels):
+            inner[j] = label
+        outer[i] = inner
+    return outer
+
+
 def indexers(labels: dict[str, list[str]], categorical: Sequence[str]) -> list[StringIndexerModel]:
     """Value to index from fixed labels; NULL and unseen values get the column's label count.
 
-    One single-column model per column: the multi-column constructor pads shorter
-    label lists to the longest one, which would name phantom categories.
+    One multi-column model when a local JVM is at hand, else one model per column.
     """
+    spark = SparkSession.getActiveSession()
+    ragged = _ragged_labels(spark, [labels[c] for c in categorical]) if spark else None
+    if ragged is not None:
+        java_model = spark.sparkContext._jvm.org.apache.spark.ml.feature.StringIndexerModel(ragged)
+        model = StringIndexerModel(java_model)
+        model.setInputCols([f"{c}{CLEAN}" for c in categorical])
+        model.setOutputCols([f"{c}{INDEX}" for c in categorical])
+        model.setHandleInvalid("keep")
+        return [model]
     return [
         StringIndexerModel.from_labels(
             labels[c], inputCol=f"{c}{CLEAN}", outputCol=f"{c}{INDEX}", handleInvalid="keep"

@@ -8,6 +8,10 @@ compute the running total inside each range, and add an offset per (range, group
 the sum of the same group's totals in the earlier ranges. The offsets table has at
 most one row per range and group present in it, a size fixed by the number of ranges
 rather than by the data.
+
+Range bounds are sampled when the shuffle runs, so the ranged rows are checkpointed
+once (to the session's shared checkpoint folder) and both the rows and their
+per-range totals are read from that copy.
 """
 
 from __future__ import annotations

@@ -44,7 +44,7 @@ def run_weekly(spark: SparkSession, raw: DataFrame, base: str) -> DataFrame:
     if not step_done(spark, folder, "scored"):
         write_scored_csv(spark, score_open(spark, raw, model), f"{folder}/scored")
         mark_step(spark, folder, "scored")
-    return read_csv_table(spark, f"{folder}/scored", scored_schema(spark))
+    return read_csv_table(spark, f"{folder}/scored", scored_schema())
 
 
 def weekly_win_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ A trained model lives in one folder with everything needed to use it again:
 * ``segment_stats``  - the leak-free segment statistics the model was trained with
 * ``vocabulary``     - the category indexes behind the one-hot slots
 * ``closed``         - the labelled closed rows with their split (lineage cut here)
+* ``closed_scores``  - the model's scores of those rows
 * ``metrics``, ``importance``, ``top_features`` - the evaluation and explanation
 
 Scoring jobs read the saved model and statistics and never train.
@@ -77,13 +78,40 @@ class ModelFolder:
 
     root: str
 
-    def __getattr__(self, name: str) -> str:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return f"{self.root}/{name}"
+    @property
+    def model(self) -> str:
+        return f"{self.root}/model"
 
+    @property
+    def segment_stats(self) -> str:
+        return f"{self.root}/segment_stats"
 
-def scored_schema(spark: SparkSession) -> T.StructType:
+    @property
+    def vocabulary(self) -> str:
+        return f"{self.root}/vocabulary"
+
+    @property
+    def closed(self) -> str:
+        return f"{self.root}/closed"
+
+    @property
+    def closed_scores(self) -> str:
+        return f"{self.root}/closed_scores"
+
+    @property
+    def metrics(self) -> str:
+        return f"{self.root}/metrics"
+
+    @property
+    def importance(self) -> str:
+        return f"{self.root}/importance"
+
+    @property
+    def top_features(self) -> str:
+        return f"{self.root}/top_features"
+
+
+def scored_schema() -> T.StructType:
     """Schema of scored open items, for reading them back from CSV."""
     fields = []
     clean_types = {
@@ -169,7 +197,10 @@ def train_and_evaluate(
     model.write().overwrite().save(out.model)
     _IN_MEMORY[folder] = model
 
-    scored = score(model, closed)
+    score(model, closed).select(
+        "item_id", "opportunity_id", "sales_org", "split", "won", "win_probability", "prediction"
+    ).write.mode("overwrite").parquet(out.closed_scores)
+    scored = spark.read.parquet(out.closed_scores)
     counted = metrics.count_metrics(scored, "won", "prediction", ["split"])
     auc = metrics.roc_auc_exact(scored, "won", "win_probability", ["split"]).select("split", "auc")
     counted.join(auc, "split", "left").select(*METRIC_COLUMNS).write.mode("overwrite").parquet(
@@ -234,7 +265,7 @@ def score_open(spark: SparkSession, raw: DataFrame, folder: ModelFolder) -> Data
 def write_scored_csv(spark: SparkSession, scored: DataFrame, path: str) -> DataFrame:
     """Write scored items as comma-separated files with a header, replacing the folder."""
     write_csv_table(scored, path)
-    return read_csv_table(spark, path, scored_schema(spark))
+    return read_csv_table(spark, path, scored_schema())
 
 
 # ---------------------------------------------------------------- jobs over a data folder
@@ -288,11 +319,14 @@ def importance_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_test_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out closed items scored by the model, next to their outcome."""
+    """Held-out closed items scored by the model, next to their outcome.
+
+    The trained model scored every closed row once when it was evaluated; those
+    scores are read back rather than computed again.
+    """
     folder = model_folder(spark, data_dir)
-    test = spark.read.parquet(folder.closed).where(F.col("split") == "test")
-    scored = score(load_model(spark, folder), test)
-    return scored.select("item_id", "opportunity_id", "won", "win_probability", "prediction")
+    test = spark.read.parquet(folder.closed_scores).where(F.col("split") == "test")
+    return test.select("item_id", "opportunity_id", "won", "win_probability", "prediction")
 
 
 def model_roundtrip_scores(spark: SparkSession, data_dir: str) -> DataFrame:
