@@ -9,22 +9,41 @@ from interrupted ones with nothing but the DataFrame reader.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import re
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from winscore.checkpoints import shared_root
 
+
+@functools.cache
+def code_digest() -> str:
+    """A digest of this package's source, so outputs of other code versions are never reused."""
+    package = Path(__file__).resolve().parents[1]
+    h = hashlib.sha1()
+    for path in sorted(package.rglob("*.py")):
+        h.update(path.relative_to(package).as_posix().encode())
+        h.update(path.read_bytes())
+    return h.hexdigest()[:10]
+
+
 def dataset_folder(spark: SparkSession, data_dir: str, job: str) -> str:
-    """A stable folder for ``job``'s outputs over the tables in ``data_dir``."""
+    """A stable folder for ``job``'s outputs over the tables in ``data_dir``.
+
+    Stable for one data folder and one version of the code: a rerun finds the saved
+    model and finished steps again, while changed code starts afresh.
+    """
     norm = os.path.normpath(str(data_dir))
     digest = hashlib.sha1(norm.encode()).hexdigest()[:10]
     label = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(norm)) or "data"
-    return "/".join([shared_root(spark).rstrip("/"), "winscore", f"{label}-{digest}", job])
+    key = f"{label}-{digest}"
+    return "/".join([shared_root(spark).rstrip("/"), "winscore", code_digest(), key, job])
 
 
 def step_done(spark: SparkSession, folder: str, step: str) -> bool:
