@@ -164,3 +164,16 @@ def test_segment_stream_matches_batch(spark, odd_dir, feed_folder):
         for c in ("value_open", "value_lost", "value_won"):
             assert g[k][c] == pytest.approx(row[c], rel=1e-9)
         assert g[k]["hit_rate"] == row["hit_rate"]
+
+
+def test_status_counts_with_state_retention(spark, odd_dir, scratch_dir):
+    # Deliveries in their arrival order, cut into consecutive files.
+    updates = read_table(spark, odd_dir, "crm_item_updates")
+    pdf = updates.toPandas().sort_values(["received_at", "update_id"], kind="stable")
+    step = len(pdf) // 4 + 1
+    for i in range(4):
+        part = spark.createDataFrame(pdf.iloc[i * step:(i + 1) * step], updates.schema)
+        part.coalesce(1).write.parquet(f"{scratch_dir}/feed/part-{i}")
+    events = stream_source(spark, f"{scratch_dir}/feed/part-*/*.parquet", 1)
+    got = run_status_counts(events, f"{scratch_dir}/counts", retention=dt.timedelta(days=30))
+    assert_matches_sql(got, reference_sql.STREAM_STATUS_COUNTS_DAILY_SQL, odd_dir)

@@ -6,9 +6,9 @@ very large export shuffles only one small row per group and partition.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,7 +39,7 @@ def count_by_year(df: DataFrame, date_col: str, name: str = "decision_year") ->
     return df.groupBy(F.year(F.col(date_col)).alias(name)).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def row_counts(clean: DataFrame, raw_rows_from: DataFrame | None = None) -> DataFrame:
+def row_counts(clean: DataFrame) -> DataFrame:
     """Sizes of the raw, closed, train, test, open and unassigned sets, in one pass."""
     status = F.col("status")
     closed = status.isin(WON, LOST)
@@ -78,7 +78,9 @@ def null_nan_audit(df: DataFrame) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
-def marker_and_failures_of(raw: DataFrame, cast_fns: dict) -> DataFrame:
+def marker_and_failures(
+    raw: DataFrame, cast_fns: dict[str, Callable[[Column], Column]]
+) -> DataFrame:
     """Per raw column: NULLs, '#' markers, blank text, and non-NULL text its cast turns to NULL.
 
     ``cast_fns`` maps a column name to the function that types it; other columns stay

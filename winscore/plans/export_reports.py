@@ -121,7 +121,7 @@ def marker_and_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     casts = {c: lenient_int for c in INT_COLUMNS}
     casts.update({c: lenient_double for c in DOUBLE_COLUMNS})
     casts.update({c: strict_date for c in DATE_COLUMNS})
-    return profile.marker_and_failures_of(_raw(spark, data_dir), casts)
+    return profile.marker_and_failures(_raw(spark, data_dir), casts)
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,8 +92,11 @@ def _counted(copy: tuple | None, max_delay_us: int) -> tuple | None:
     return (day, _collapse(status))
 
 
-def _best_copy(max_delay_us: int):
+def _best_copy(max_delay_us: int, retention_us: int | None):
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
         best = tuple(state.get) if state.exists else None
         before = _counted(best, max_delay_us)
         for pdf in batches:
@@ -105,6 +108,12 @@ def _best_copy(max_delay_us: int):
                 if best is None or _rank(copy) < _rank(best):
                     best = copy
         state.update(best)
+        if retention_us is not None:
+            deadline_ms = (best[0] + retention_us) // 1000
+            if deadline_ms > state.getCurrentWatermarkMs():
+                state.setTimeoutTimestamp(deadline_ms)
+            else:
+                state.remove()
         after = _counted(best, max_delay_us)
         if before != after:
             out = []
@@ -117,21 +126,41 @@ def _best_copy(max_delay_us: int):
     return update
 
 
-def status_count_deltas(events: DataFrame, max_delay: dt.timedelta = dt.timedelta(days=3)) -> DataFrame:
-    """Corrections to the per-(day, status) counts as copies of events stream in."""
+def status_count_deltas(
+    events: DataFrame,
+    max_delay: dt.timedelta = dt.timedelta(days=3),
+    retention: dt.timedelta | None = None,
+) -> DataFrame:
+    """Corrections to the per-(day, status) counts as copies of events stream in.
+
+    Without ``retention`` every update_id's best copy is kept, and the counts are the
+    same for any arrival order. With ``retention`` (at least ``max_delay``) an id's state
+    is dropped once the arrivals watermark passes its best copy's arrival plus the
+    retention; a copy arriving after that is later than ``max_delay`` and would not
+    count anyway, so only a feed out of arrival order by more than the retention can
+    change the result.
+    """
     us = F.lit(_EPOCH).cast("timestamp_ntz")
+    if retention is not None:
+        if retention < max_delay:
+            raise ValueError("retention must be at least max_delay")
+        events = events.withColumn("_arrival", F.col("received_at").cast("timestamp"))
+        events = events.withWatermark("_arrival", f"{int(retention.total_seconds())} seconds")
     copies = events.select(
         "update_id",
         F.timestamp_diff("MICROSECOND", us, F.col("received_at").cast("timestamp_ntz")).alias("received"),
         F.timestamp_diff("MICROSECOND", us, F.col("changed_at").cast("timestamp_ntz")).alias("changed"),
         *_VALUE_FIELDS,
+        *(["_arrival"] if retention is not None else []),
     )
+    retention_us = None if retention is None else int(retention.total_seconds() * 1_000_000)
+    timeout = GroupStateTimeout.NoTimeout if retention is None else GroupStateTimeout.EventTimeTimeout
     return copies.groupBy("update_id").applyInPandasWithState(
-        _best_copy(int(max_delay.total_seconds() * 1_000_000)),
+        _best_copy(int(max_delay.total_seconds() * 1_000_000), retention_us),
         _DELTAS,
         _STATE,
         "append",
-        GroupStateTimeout.NoTimeout,
+        timeout,
     )
 
 
@@ -146,10 +175,12 @@ def _add_batch(batch: DataFrame, folder: str, epoch: int) -> None:
     write_result(totals.where(F.col("events") != 0), folder, epoch)
 
 
-def run_status_counts(events: DataFrame, folder: str) -> DataFrame:
+def run_status_counts(
+    events: DataFrame, folder: str, retention: dt.timedelta | None = None
+) -> DataFrame:
     """Drain ``events`` into per-day status counts under ``folder``; return the totals."""
     query = (
-        status_count_deltas(events)
+        status_count_deltas(events, retention=retention)
         .writeStream.outputMode("append")
         .foreachBatch(lambda batch, epoch: _add_batch(batch, f"{folder}/results", epoch))
         .option("checkpointLocation", f"{folder}/checkpoint")
