@@ -252,7 +252,9 @@ def open_feature_rows(spark: SparkSession, raw: DataFrame, folder: ModelFolder)
     statistics counts as an empty segment; a row with a NULL key gets NULL statistics.
     """
     stats = raw.sparkSession.read.parquet(folder.segment_stats)
-    rows = open_items(clean_export(raw))
+    # A collapsed status is 'In Progress' exactly when the raw one is, and a filter on the
+    # raw column reaches the parquet scan; the cleaning then runs on open rows only.
+    rows = open_items(clean_export(raw.where(F.col("item_status") == OPEN)))
     return attach_segment_stats(rows, stats, SEGMENT_KEYS, unseen_fill=EMPTY_SEGMENT)
 
 

@@ -17,9 +17,11 @@ restarts from the checkpoint.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +33,10 @@ from winscore.sources.tables import table_path
 from winscore.streaming.item_updates import stream_source
 from winscore.streaming.results import latest_result, write_result
 
+# The per-key function runs in Python workers; ship its code with the task so the
+# workers need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Fields of a copy, in the order that breaks ties between copies of equal arrival.
 _VALUE_FIELDS = [
     "item_id", "opportunity_id", "change_type", "item_status", "status_reason", "expected_value",
