@@ -71,8 +71,16 @@ def item_status_asof(
 
 
 def retrain_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the change feed, retrain on the current items, and score their open items."""
-    current = apply_item_updates(spark, data_dir).drop("updated_at")
+    """Merge the change feed, retrain on the current items, and score their open items.
+
+    The merged items are written once (a snapshot of this job's own) so that training,
+    which reads its input several times, starts from a fixed table.
+    """
+    snapshot = dataset_folder(spark, data_dir, "retrain_current_items")
+    U.current_items(_export(spark, data_dir), _updates(spark, data_dir)).write.mode(
+        "overwrite"
+    ).parquet(snapshot)
+    current = spark.read.parquet(snapshot).drop("updated_at")
     folder = model_folder(spark, data_dir, source="current_items", raw=current)
     scored = score_open(spark, current, folder)
     return write_scored_csv(spark, scored, dataset_folder(spark, data_dir, "rescored_after_updates"))
@@ -81,7 +89,7 @@ def retrain_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescore_changed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score only open items that an applied event touched, with the saved export model."""
     folder: ModelFolder = model_folder(spark, data_dir)
-    current = apply_item_updates(spark, data_dir)
+    current = U.current_items(_export(spark, data_dir), _updates(spark, data_dir))
     touched = current.where(F.col("updated_at").isNotNull())
     scored = score_open(spark, touched.drop("updated_at"), folder)
     return scored.join(touched.select("item_id", "updated_at"), "item_id").select(

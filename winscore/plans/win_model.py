@@ -284,10 +284,15 @@ def train_win_model_capped(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder.metrics).select(*METRIC_COLUMNS)
 
 
+def scored_open_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open items scored by the saved model, as a plan (nothing is written)."""
+    folder = model_folder(spark, data_dir)
+    return score_open(spark, read_table(spark, data_dir, "crm_export"), folder)
+
+
 def score_open_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score open items with the saved model and write them as CSV; returns the written rows."""
-    folder = model_folder(spark, data_dir)
-    scored = score_open(spark, read_table(spark, data_dir, "crm_export"), folder)
+    scored = scored_open_rows(spark, data_dir)
     return write_scored_csv(spark, scored, dataset_folder(spark, data_dir, "scored_open_items"))
 
 
@@ -352,7 +357,7 @@ def model_roundtrip_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expected_won_value_by_org(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open items, open value and probability-weighted value per sales org."""
-    scored = score_open_items(spark, data_dir)
+    scored = scored_open_rows(spark, data_dir)
     value = F.col("expected_value")
     return scored.groupBy("sales_org").agg(
         F.count(F.lit(1)).alias("open_items"),
@@ -363,7 +368,7 @@ def expected_won_value_by_org(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_open_opportunities(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The k open opportunities with the largest expected won value."""
-    scored = score_open_items(spark, data_dir)
+    scored = scored_open_rows(spark, data_dir)
     value = F.col("expected_value")
     per_opp = scored.groupBy("opportunity_id").agg(
         F.count(F.lit(1)).alias("open_items"),
