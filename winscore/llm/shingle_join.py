@@ -33,6 +33,8 @@ PERCENT = 75
 COMMON_TEXTS = 8
 COMMON_TABLE = 200_000
 PARTNERS_PER_TREE = 500
+#: By how much the number of pivots of an unsettled group grows from round to round.
+PIVOTS_STEP = 32
 
 _COMMON = np.int64(1 << 62)
 
@@ -253,8 +255,8 @@ def group_documents(docs: DataFrame) -> DataFrame:
         groups = _unsettled(shared if groups is None else groups, classes, nodes, settled)
         if groups.isEmpty():
             break
-        pairs = _further_pairs(groups, settled, 8 * settled)
-        settled *= 8
+        pairs = _further_pairs(groups, settled, PIVOTS_STEP * settled)
+        settled *= PIVOTS_STEP
     named = sets.select("doc_id", "n_shingles", "set_key").join(classes.withColumnRenamed("set_key", "_key"), F.col("set_key") == F.col("_key"), "left")
     named = named.join(nodes, F.col("id") == F.col("node"), "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "id")).otherwise(F.col("doc_id"))
@@ -264,18 +266,16 @@ def group_documents(docs: DataFrame) -> DataFrame:
 def _unsettled(groups: DataFrame, classes: DataFrame, nodes: DataFrame, settled: int) -> DataFrame:
     """Groups of sets that share a shingle and still lie in several components.
 
-    Groups with the same members are kept once. Members have a number (1 is the pivot);
-    groups whose members up to ``settled`` were compared with all others and that have at
-    most one more are done.
+    Groups with the same members are kept once. Members are numbered; the pivot, number 1,
+    was compared with all others and is left out, and so are all numbers up to ``settled``.
     """
     if "number" not in groups.columns:
-        pivots = groups.groupBy("shingle").agg(F.first("pivot").alias("set_key"), F.first("pivot_n").alias("n"))
-        members = groups.select("shingle", "set_key", "n").union(pivots)
+        members = groups.select("shingle", "set_key", "n")
         alike = members.groupBy("shingle").agg(F.bit_xor(F.xxhash64("set_key")).alias("members"), F.count("*").alias("size"))
-        kept = alike.where("size > 2").groupBy("members", "size").agg(F.min("shingle").alias("_shingle")).select("_shingle")
+        kept = alike.where("size > 1").groupBy("members", "size").agg(F.min("shingle").alias("_shingle")).select("_shingle")
         members = members.join(kept, F.col("shingle") == F.col("_shingle"), "left_semi")
         order = Window.partitionBy("shingle").orderBy("n", "set_key")
-        groups = members.select("shingle", "set_key", "n", F.row_number().over(order).alias("number"))
+        groups = members.select("shingle", "set_key", "n", (F.row_number().over(order) + 1).alias("number"))
     groups = groups.select("shingle", "set_key", "n", "number").join(classes.withColumnRenamed("set_key", "_key"), F.col("set_key") == F.col("_key"))
     groups = groups.join(nodes, F.col("id") == F.col("node"), "left").select(
         "shingle", "set_key", "n", "number", F.coalesce("component", "id").alias("component")
