@@ -1,8 +1,9 @@
 """From raw documents to training sequences, in stages that each keep a Parquet copy.
 
-Documents that fail the quality rules go; what is left is packed into sequences. Every
-stage takes the Spark session, the documents its predecessor kept and the folder with the
-other tables.
+Documents that fail the quality rules go, one document of every group of near copies stays,
+documents with benchmark passages go, personal data is replaced by surrogates, and what is
+left is packed into sequences. Every stage takes the Spark session, the documents its
+predecessor kept and the folder with the other tables.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from winscore.llm import host_rules, sequence_packing
+from winscore.llm import decontamination, host_rules, sequence_packing, shingle_join, surrogates
 from winscore.llm.runtime import written
 
 
@@ -20,6 +21,21 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return host_rules.keep_good_documents(docs)
 
 
+def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of every group whose word n-grams overlap."""
+    return shingle_join.keep_one_of_each_group(docs)
+
+
+def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without a passage of the folder's benchmark."""
+    return decontamination.remove_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents with surrogates for personal data."""
+    return surrogates.without_personal_data(docs)
+
+
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of the documents with their place in training sequences."""
     return sequence_packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
@@ -27,6 +43,9 @@ def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 STAGES = [
     ("quality_rules", quality_rules),
+    ("near_copies", near_copies),
+    ("benchmark_passages", benchmark_passages),
+    ("personal_data", personal_data),
     ("best_fit_packing", best_fit_packing),
 ]
 
