@@ -18,6 +18,8 @@ import regex
 
 NEVER = np.int64(1 << 40)
 CACHED_WORDS = 800_000
+#: A letter beyond the Latin ones handled here; the first of its two bytes marks a border.
+_BREAK = "\u01ff"
 _LATIN = re.compile(r"[\x00-\x1b\x20-\u017f]*")
 
 
@@ -28,6 +30,15 @@ def _byte_symbols() -> list[str]:
     return [chr(b) if b in shown else chr(next(hidden)) for b in range(256)]
 
 
+def _bytes_of(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of Latin strings without gaps, and the number of bytes of each."""
+    data = np.frombuffer("".join([p + _BREAK for p in parts]).encode(), np.uint8)
+    breaks = np.flatnonzero(data == _BREAK.encode()[0])
+    stays = np.ones(len(data), bool)
+    stays[breaks] = stays[breaks + 1] = False
+    return data[stays], np.diff(breaks, prepend=-2) - 2
+
+
 class PairMerger:
     """Applies a vocabulary's merges to byte strings."""
 
@@ -39,23 +50,29 @@ class PairMerger:
         self.merged = np.array([vocab[a + b] for a, b in merges], np.int64)
         self.order = np.argsort(keys, kind="stable")
         self.keys = keys[self.order]
+        left = np.repeat(self.inner, 256)
+        self.first_inner = self.ranks(left, np.tile(self.inner, 256))
+        self.first_final = self.ranks(left, np.tile(self.final, 256))
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left << 32 | right
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.order[at], NEVER)
 
-    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of non-empty words one after another, and the number of ids of each."""
-        lengths = np.array([len(w) for w in words], np.int64)
-        data = np.frombuffer(b"".join(words), np.uint8)
+    def encode(self, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of non-empty words one after another, and the number of ids of each.
+
+        ``data`` holds the words' bytes without gaps, ``lengths`` the bytes of each word.
+        """
         symbols = self.inner[data]
         last = np.cumsum(lengths) - 1
         symbols[last] = self.final[data[last]]
-        ranks = np.full(len(symbols), NEVER)
-        ranks[:-1] = self.ranks(symbols[:-1], symbols[1:])
+        pairs = data[:-1].astype(np.int64) << 8 | data[1:]
+        ranks = np.append(self.first_inner[pairs], NEVER)
+        before_last = last[lengths > 1] - 1
+        ranks[before_last] = self.first_final[pairs[before_last]]
         ranks[last] = NEVER
-        which = np.arange(len(words))
+        which = np.arange(len(lengths))
         done: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         while len(which):
             lowest = np.minimum.reduceat(ranks, np.cumsum(lengths) - lengths)
@@ -131,8 +148,7 @@ class WordEncoder:
         if len(self.seen) + len(new) > CACHED_WORDS:
             self.seen = {"": b""}
             new = words.difference(self.seen)
-        latin = _LATIN.fullmatch
-        plain = [w for w in new if latin(w)]
+        plain = list(new) if _LATIN.fullmatch("".join(new)) else [w for w in new if _LATIN.fullmatch(w)]
         if any(s in "\n".join(plain) for s in self.special):
             plain = [w for w in plain if not any(s in w for s in self.special)]
         parts, owner = [], []
@@ -144,7 +160,7 @@ class WordEncoder:
                 found = self.pretokens.findall(word)
                 parts += found
                 owner += [k] * len(found)
-        ids, lengths = self.merger.encode([p.encode() for p in parts])
+        ids, lengths = self.merger.encode(*_bytes_of(parts))
         per_word = np.bincount(np.array(owner, np.int64), lengths, len(plain)).astype(np.int64)
         raw = ids.astype("<u4").tobytes()
         ends = (4 * np.cumsum(per_word)).tolist()
