@@ -34,7 +34,7 @@ COMMON_TEXTS = 8
 COMMON_TABLE = 200_000
 PARTNERS_PER_TREE = 500
 #: By how much the number of pivots of an unsettled group grows from round to round.
-PIVOTS_STEP = 32
+PIVOTS_STEP = 8
 
 _COMMON = np.int64(1 << 62)
 
@@ -186,6 +186,21 @@ def _sizes_fit(n: str, m: str) -> Column:
     return 100 * F.least(n, m) >= PERCENT * F.greatest(n, m)
 
 
+def plausible_pairs(pairs: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """The pairs whose prefixes share enough for the whole sets to reach the similarity.
+
+    Up to the earlier end of the two prefixes the shared shingles are known; beyond it, at
+    most the rest of the set with that prefix can follow.
+    """
+    for side in ("a", "b"):
+        own = prefixes.select(F.col("set_key").alias(f"_{side}"), F.col("n").alias(f"n_{side}"), F.col("prefix").alias(f"prefix_{side}"))
+        pairs = pairs.join(own, F.col(side) == F.col(f"_{side}"))
+    a_ends_first = F.element_at("prefix_a", -1) <= F.element_at("prefix_b", -1)
+    rest = F.when(a_ends_first, F.col("n_a") - F.size("prefix_a")).otherwise(F.col("n_b") - F.size("prefix_b"))
+    possible = F.size(F.array_intersect("prefix_a", "prefix_b")) + rest
+    return pairs.where((100 + PERCENT) * possible >= PERCENT * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
 def verified_links(pairs: DataFrame, docs: DataFrame, classes: DataFrame, common: Broadcast) -> DataFrame:
     """The pairs (a, b) of set keys that reach the similarity, as pairs of document ids.
 
@@ -242,6 +257,9 @@ def group_documents(docs: DataFrame) -> DataFrame:
     filled = sets.where("n_shingles > 0 and doc_id is not null")
     classes = written(filled.groupBy("set_key").agg(F.min("doc_id").alias("id")), "set-classes")
     shared = written(shared_prefixes(sets), "shared-prefixes")
+    first = sets.where("prefix is not null").groupBy("set_key").agg(F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix"))
+    met = shared.select("set_key").union(shared.select("pivot")).distinct().withColumnRenamed("set_key", "_key")
+    prefixes = written(first.join(met, F.col("set_key") == F.col("_key"), "left_semi"), "prefixes")
 
     by_id = filled.select("doc_id", "set_key").distinct().groupBy("doc_id").agg(F.collect_set("set_key").alias("keys")).where(F.size("keys") > 1)
     by_id = by_id.select("doc_id", F.explode("keys").alias("key")).join(classes, F.col("key") == F.col("set_key"))
@@ -250,8 +268,10 @@ def group_documents(docs: DataFrame) -> DataFrame:
     pairs = shared.where(_sizes_fit("n", "pivot_n")).select(F.col("pivot").alias("a"), F.col("set_key").alias("b")).distinct()
     groups, settled = None, 1
     while True:
-        links = links.union(written(verified_links(written(pairs, "pairs"), docs, classes, common), "verified-links"))
-        nodes = written(connected_components(links), "components")
+        pairs = written(plausible_pairs(pairs, prefixes), "pairs")
+        if groups is None or not pairs.isEmpty():
+            links = links.union(written(verified_links(pairs, docs, classes, common), "verified-links"))
+            nodes = written(connected_components(links), "components")
         groups = _unsettled(shared if groups is None else groups, classes, nodes, settled)
         if groups.isEmpty():
             break
