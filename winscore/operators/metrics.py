@@ -193,8 +193,7 @@ def calibration_bands(
 
 
 def log_loss(df: DataFrame, label: str, probability: Column, by: Sequence[str] = ()) -> DataFrame:
-    """Mean of -ln p(true class) per group, p clipped away from 0 and 1."""
-    eps = 1e-15
-    p = F.least(F.greatest(probability, F.lit(eps)), F.lit(1 - eps))
-    loss = F.when(F.col(label) == 1, -F.log(p)).otherwise(-F.log(1 - p))
+    """Mean of -ln p(true class) per group, infinite when a certain prediction is wrong."""
+    true_class = F.when(F.col(label) == 1, probability).otherwise(1 - probability)
+    loss = F.when(true_class > 0, -F.log(true_class)).otherwise(F.lit(float("inf")))
     return df.groupBy(*by).agg(F.avg(loss).alias("log_loss"))

@@ -132,15 +132,13 @@ def current_view(merged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def current_items(export: DataFrame, updates: DataFrame) -> DataFrame:
     """The current state of every item after applying the change feed to the export."""
-    base = current_export_base(export)
-    changes = item_changes(base_events(base, dedup_events(updates)))
-    return apply_changes(base, changes)
+    changes = item_changes(base_events(export, dedup_events(updates)))
+    return apply_changes(current_export_base(export), changes)
 
 
 def deleted_items(export: DataFrame, updates: DataFrame) -> DataFrame:
     """Base items removed by a delete, with the time and id of the delete that removed them."""
-    base = current_export_base(export)
-    changes = item_changes(base_events(base, dedup_events(updates)))
+    changes = item_changes(base_events(export, dedup_events(updates)))
     gone = changes.where(F.col("_delete").isNotNull())
     return gone.select(
         "item_id",
@@ -151,8 +149,10 @@ def deleted_items(export: DataFrame, updates: DataFrame) -> DataFrame:
 
 def status_as_of(export: DataFrame, updates: DataFrame, moment: Column) -> DataFrame:
     """Each surviving item's collapsed status at ``moment`` and the last event applied by then."""
-    base = current_export_base(export)
-    changes = item_changes(base_events(base, dedup_events(updates), moment))
+    # Of the latest version only the status matters, which the first two order keys decide.
+    version = F.struct(strict_date(F.col("last_modified_date")).alias("modified"), F.col("item_status").alias("status"))
+    base = export.groupBy("item_id").agg(F.max(version).alias("_v")).select("item_id", F.col("_v.status").alias("item_status"))
+    changes = item_changes(base_events(export, dedup_events(updates), moment))
     merged = base.join(changes, "item_id", "left").where(F.col("_delete").isNull())
     status = F.coalesce(F.col("_f_item_status.v"), F.col("item_status"))
     return merged.select(

@@ -66,7 +66,7 @@ def item_status_asof(
     spark: SparkSession, data_dir: str, moment: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Every item's status as it stood at ``moment``."""
-    at = F.lit(moment).cast("timestamp_ntz")
+    at = F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
     return U.status_as_of(_export(spark, data_dir), _updates(spark, data_dir), at)
 
 
@@ -81,7 +81,7 @@ def retrain_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         "overwrite"
     ).parquet(snapshot)
     current = spark.read.parquet(snapshot).drop("updated_at")
-    folder = model_folder(spark, data_dir, source="current_items", raw=current)
+    folder = model_folder(spark, data_dir, source="current_items", raw=current, train=True)
     scored = score_open(spark, current, folder)
     return write_scored_csv(spark, scored, dataset_folder(spark, data_dir, "rescored_after_updates"))
 

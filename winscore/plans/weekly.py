@@ -1,7 +1,7 @@
 """The weekly job: prepare features, train and evaluate, score open items.
 
 Each step writes its output with overwrite and then a step marker, inside a run
-folder named after the input files. Started again after a stop, the job skips the
+folder for the present state of the input files. Started again after a stop, the job skips the
 finished steps and redoes the interrupted one from scratch, so the outputs hold no
 rows of the stopped attempt, none twice and none missing. Scoring uses the model
 saved by the same run folder.
@@ -9,8 +9,6 @@ saved by the same run folder.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from winscore.plans.features import prepare_features, write_feature_table
@@ -21,15 +19,14 @@ from winscore.plans.win_model import (
     train_and_evaluate,
     write_scored_csv,
 )
-from winscore.plans.workspace import dataset_folder, mark_step, step_done
+from winscore.plans.workspace import dataset_folder, input_fingerprint, mark_step, step_done
 from winscore.sources.csv_files import read_csv_table
 from winscore.sources.tables import read_table
 
 
 def run_folder(base: str, raw: DataFrame) -> str:
-    """A run folder per distinct input: the hash of the input's file names."""
-    files = "\n".join(sorted(raw.inputFiles()))
-    return f"{base}/run-{hashlib.sha1(files.encode()).hexdigest()[:12]}"
+    """A run folder per distinct input, told apart by its files' names, sizes and times."""
+    return f"{base}/run-{input_fingerprint(raw)}"
 
 
 def run_weekly(spark: SparkSession, raw: DataFrame, base: str) -> DataFrame:

@@ -14,6 +14,7 @@ Scoring jobs read the saved model and statistics and never train.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -47,7 +48,14 @@ from winscore.operators.segments import (
 )
 from winscore.operators.splits import labeled, open_items, with_split
 from winscore.plans.features import prepare_features
-from winscore.plans.workspace import dataset_folder, mark_step, step_done, step_token
+from winscore.plans.workspace import (
+    dataset_folder,
+    input_fingerprint,
+    latest_run,
+    mark_step,
+    publish_run,
+    step_token,
+)
 from winscore.schema import (
     CATEGORICAL_FEATURES,
     LOST,
@@ -131,12 +139,6 @@ def scored_schema() -> T.StructType:
     return T.StructType(fields)
 
 
-def _parallel(df: DataFrame) -> DataFrame:
-    """Spread a small input over all cores before CPU-heavy work; large inputs stay as they are."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def train_and_evaluate(
     spark: SparkSession,
     raw: DataFrame,
@@ -144,6 +146,7 @@ def train_and_evaluate(
     max_categories: int | None = None,
     params: BoostingParams = BoostingParams(),
     folds: int = 5,
+    fit_partitions: int | None = None,
 ) -> ModelFolder:
     """Train the win model on closed training rows, evaluate it, save it with its statistics.
 
@@ -154,6 +157,9 @@ def train_and_evaluate(
     contain its own outcome; otherwise small segments turn the statistics into the
     label and the trees learn nothing that carries over to new items.
 
+    The fit works on ``fit_partitions`` parts of the rows, dealt by item, by default as many
+    as the session's shuffle partitions; the fitted trees do not depend on the cluster.
+
     The labelled rows are written once and read back, so the fit, the metrics and the
     explanation all start from that table instead of recomputing the cleaning.
     """
@@ -189,7 +195,8 @@ def train_and_evaluate(
     vocab = spark.read.parquet(out.vocabulary)
     labels = labels_by_column(vocab, CATEGORICAL_FEATURES)
 
-    fit_rows = _parallel(train).persist()
+    parts = fit_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fit_rows = train.repartition(parts, "item_id").persist()
     try:
         model = fit_win_model(fit_rows, labels, CATEGORICAL_FEATURES, NUMERIC_FEATURES, params)
     finally:
@@ -221,16 +228,26 @@ def model_folder(
     max_categories: int | None = None,
     source: str = "crm_export",
     raw: DataFrame | None = None,
+    train: bool = False,
 ) -> ModelFolder:
-    """The trained model for a data folder, training it first if no finished one is saved."""
+    """The model trained on a data folder's present rows.
+
+    It is trained first with ``train``, and where no finished model of these very rows is
+    saved; a model of replaced input is never used. Each training run has a folder of its
+    own and is published when it is complete.
+    """
     job = "win_model" if max_categories is None else f"win_model_top{max_categories}"
     if source != "crm_export":
         job = f"{job}_{source}"
     folder = dataset_folder(spark, data_dir, job)
-    if not step_done(spark, folder, "trained"):
-        data = raw if raw is not None else read_table(spark, data_dir, source)
-        train_and_evaluate(spark, data, folder, max_categories)
-    return ModelFolder(folder)
+    data = raw if raw is not None else read_table(spark, data_dir, source)
+    fingerprint = input_fingerprint(data)
+    run = None if train else latest_run(spark, folder, fingerprint)
+    if run is None:
+        run = f"{folder}/run-{uuid.uuid4().hex[:12]}"
+        train_and_evaluate(spark, data, run, max_categories)
+        publish_run(spark, folder, fingerprint, run)
+    return ModelFolder(run)
 
 
 def load_model(spark: SparkSession, folder: ModelFolder) -> PipelineModel:
@@ -275,12 +292,12 @@ def write_scored_csv(spark: SparkSession, scored: DataFrame, path: str) -> DataF
 
 def train_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and evaluate the model; one metrics row per split."""
-    return spark.read.parquet(model_folder(spark, data_dir).metrics).select(*METRIC_COLUMNS)
+    return spark.read.parquet(model_folder(spark, data_dir, train=True).metrics).select(*METRIC_COLUMNS)
 
 
 def train_win_model_capped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train with each category column capped to its 100 most frequent training values."""
-    folder = model_folder(spark, data_dir, max_categories=100)
+    folder = model_folder(spark, data_dir, max_categories=100, train=True)
     return spark.read.parquet(folder.metrics).select(*METRIC_COLUMNS)
 
 
@@ -338,11 +355,10 @@ def score_test_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_roundtrip_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open items scored by the model in memory and by its saved and reloaded copy."""
-    folder_path = dataset_folder(spark, data_dir, "win_model")
-    if folder_path not in _IN_MEMORY:
-        train_and_evaluate(spark, read_table(spark, data_dir, "crm_export"), folder_path)
-    folder = ModelFolder(folder_path)
-    in_memory, reloaded = _IN_MEMORY[folder_path], PipelineModel.load(folder.model)
+    folder = model_folder(spark, data_dir)
+    if folder.root not in _IN_MEMORY:
+        folder = model_folder(spark, data_dir, train=True)
+    in_memory, reloaded = _IN_MEMORY[folder.root], PipelineModel.load(folder.model)
     rows = open_feature_rows(spark, read_table(spark, data_dir, "crm_export"), folder)
     first = score(in_memory, rows).withColumnRenamed("win_probability", "_p_memory").drop(
         "prediction"

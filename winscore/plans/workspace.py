@@ -16,7 +16,8 @@ import re
 import uuid
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from winscore.checkpoints import shared_root
@@ -46,6 +47,36 @@ def dataset_folder(spark: SparkSession, data_dir: str, job: str) -> str:
     return "/".join([shared_root(spark).rstrip("/"), "winscore", code_digest(), key, job])
 
 
+def input_fingerprint(df: DataFrame) -> str:
+    """A digest of path, size and modification time of the files behind ``df``.
+
+    Replaced or changed files give another digest, even under the same names. Only file
+    listings are read. Rows without files get a new digest each time.
+    """
+    files = df.inputFiles()
+    if not files:
+        return uuid.uuid4().hex[:12]
+    listed = df.sparkSession.read.format("binaryFile").load(files)
+    rows = sorted(str(tuple(r)) for r in listed.select("path", "length", "modificationTime").collect())
+    return hashlib.sha1("\n".join(rows).encode()).hexdigest()[:12]
+
+
+def latest_run(spark: SparkSession, folder: str, fingerprint: str) -> str | None:
+    """Where the last finished run over an input with this fingerprint lies, if there is one."""
+    try:
+        runs = spark.read.parquet(f"{folder}/runs").where(F.col("fingerprint") == fingerprint)
+    except AnalysisException:
+        return None
+    rows = runs.orderBy(F.desc("finished_at")).select("run").take(1)
+    return rows[0]["run"] if rows else None
+
+
+def publish_run(spark: SparkSession, folder: str, fingerprint: str, run: str) -> None:
+    """Record a finished run; readers see it from then on, and never one that was stopped."""
+    row = spark.createDataFrame([(fingerprint, run)], "fingerprint string, run string")
+    row.withColumn("finished_at", F.current_timestamp()).write.mode("append").parquet(f"{folder}/runs")
+
+
 def step_done(spark: SparkSession, folder: str, step: str) -> bool:
     """Whether ``step`` finished in ``folder`` (its marker table exists)."""
     try:

@@ -14,18 +14,8 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table, spread over the cluster's cores.
-
-    Filters and projections applied later are pushed into the scan. A table stored as
-    fewer splits than there are cores (a small file of one row group) is spread with a
-    round-robin repartition so the per-row work runs in parallel; a large table already
-    has more splits than cores and is read as it is.
-    """
-    df = spark.read.parquet(table_path(folder, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Read one table; filters and projections applied later are pushed into the scan."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 def with_zoned_timestamps(df: DataFrame) -> DataFrame:
