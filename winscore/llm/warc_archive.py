@@ -57,7 +57,7 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> Da
         .select(F.col("payload_digest").alias("repeated_digest"), "original"),
         "repeated-payloads",
     )
-    same = (F.col("payload_digest") == F.col("repeated_digest")) & (F.col("payload_bytes") >= min_bytes)
+    same = F.col("payload_digest") == F.col("repeated_digest")
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original"))
     return described.join(repeated, same, "left").withColumn("refers_to", refers).drop("repeated_digest", "original")
 
