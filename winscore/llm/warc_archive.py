@@ -47,19 +47,19 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> Da
     payload = F.coalesce("html", F.lit(""))
     described = pages.select(
         "page_id", "url", payload.alias("payload"),
-        F.octet_length(payload).cast("long").alias("payload_bytes"), sha1_base32(payload).alias("payload_digest"),
+        F.octet_length(payload).cast("long").alias("payload_bytes"), F.sha1(payload).alias("sha1"),
     )
     repeated = written(
         described.where(F.col("payload_bytes") >= min_bytes)
-        .groupBy("payload_digest")
+        .groupBy("sha1")
         .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
-        .select(F.col("payload_digest").alias("repeated_digest"), "original"),
+        .select(F.col("sha1").alias("repeated"), "original"),
         "repeated-payloads",
     )
-    same = F.col("payload_digest") == F.col("repeated_digest")
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original"))
-    return described.join(repeated, same, "left").withColumn("refers_to", refers).drop("repeated_digest", "original")
+    resolved = described.join(repeated, F.col("sha1") == F.col("repeated"), "left").withColumn("refers_to", refers)
+    return resolved.withColumn("payload_digest", sha1_base32(F.col("payload"))).drop("sha1", "repeated", "original")
 
 
 def _header_value(value: Column) -> Column:
