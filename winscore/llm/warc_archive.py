@@ -26,14 +26,17 @@ REVISIT_PROFILE = "http://netpreservation.org/warc/1.1/revisit/identical-payload
 
 def sha1_base32(payload: Column) -> Column:
     """The payload's SHA-1 in upper-case base32; five hex digits make four characters."""
-    digest = F.sha1(payload)
 
-    def character(k: Column) -> Column:
-        group = F.conv(F.substring(digest, F.floor(k / 4).cast("int") * 5 + 1, F.lit(5)), 16, 2)
-        bits = F.substring(F.lpad(group, 20, "0"), (k % 4 * 5 + 1).cast("int"), F.lit(5))
-        return F.substring(F.lit(BASE32), F.conv(bits, 2, 10).cast("int") + 1, F.lit(1))
+    def encode(digest: Column) -> Column:
+        def character(k: Column) -> Column:
+            group = F.conv(F.substring(digest, F.floor(k / 4).cast("int") * 5 + 1, F.lit(5)), 16, 2)
+            bits = F.substring(F.lpad(group, 20, "0"), (k % 4 * 5 + 1).cast("int"), F.lit(5))
+            return F.substring(F.lit(BASE32), F.conv(bits, 2, 10).cast("int") + 1, F.lit(1))
 
-    return F.when(digest.isNotNull(), F.array_join(F.transform(F.sequence(F.lit(0), F.lit(31)), character), ""))
+        return F.when(digest.isNotNull(), F.array_join(F.transform(F.sequence(F.lit(0), F.lit(31)), character), ""))
+
+    # Inside the lambda the hash is a value, computed once and not for every character.
+    return F.transform(F.array(F.sha1(payload)), encode)[0]
 
 
 def resolve_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
