@@ -34,7 +34,7 @@ COMMON_TEXTS = 8
 COMMON_TABLE = 200_000
 PARTNERS_PER_TREE = 500
 #: By how much the number of pivots of an unsettled group grows from round to round.
-PIVOTS_STEP = 8
+PIVOTS_STEP = 64
 
 _COMMON = np.int64(1 << 62)
 
@@ -269,8 +269,9 @@ def group_documents(docs: DataFrame) -> DataFrame:
     groups, settled = None, 1
     while True:
         pairs = written(plausible_pairs(pairs, prefixes), "pairs")
-        if groups is None or not pairs.isEmpty():
-            links = links.union(written(verified_links(pairs, docs, classes, common), "verified-links"))
+        found = written(verified_links(pairs, docs, classes, common), "verified-links") if not pairs.isEmpty() else pairs.limit(0)
+        if groups is None or not found.isEmpty():
+            links = links.union(found)
             nodes = written(connected_components(links), "components")
         groups = _unsettled(shared if groups is None else groups, classes, nodes, settled)
         if groups.isEmpty():
