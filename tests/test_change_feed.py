@@ -134,9 +134,14 @@ def test_stream_restart_resumes_from_checkpoint(spark, odd_dir, scratch_dir):
     spark.createDataFrame(pdf.iloc[:half], updates.schema).write.parquet(f"{feed}/a")
     src = f"{feed}/*/*.parquet"
     run_item_updates(spark, export, stream_source(spark, src, 1), f"{scratch_dir}/state", 4)
-    # More deliveries arrive, including copies of events already applied.
-    spark.createDataFrame(pdf.iloc[half - 50:], updates.schema).write.parquet(f"{feed}/b")
-    table = run_item_updates(spark, export, stream_source(spark, src, 1), f"{scratch_dir}/state", 4)
+    # More deliveries arrive, including copies of events already applied, and the cluster's
+    # shuffle setting has changed meanwhile.
+    spark.createDataFrame(pdf.iloc[half - 1:half], updates.schema).write.parquet(f"{feed}/b")
+    table = run_item_updates(spark, export, stream_source(spark, src, 1), f"{scratch_dir}/state", 7)
+    applied = U.dedup_events(spark.createDataFrame(pdf.iloc[:half], updates.schema)).count()
+    assert table.buckets == 4 and table.winners().count() == applied
+    spark.createDataFrame(pdf.iloc[half - 50:], updates.schema).write.parquet(f"{feed}/c")
+    table = run_item_updates(spark, export, stream_source(spark, src, 1), f"{scratch_dir}/state", 5)
     want = U.current_items(export, updates)
     got = table.current()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -34,17 +34,20 @@ def code_digest() -> str:
     return h.hexdigest()[:10]
 
 
-def dataset_folder(spark: SparkSession, data_dir: str, job: str) -> str:
+def dataset_folder(spark: SparkSession, data_dir: str, job: str, layout: int | None = None) -> str:
     """A stable folder for ``job``'s outputs over the tables in ``data_dir``.
 
     Stable for one data folder and one version of the code: a rerun finds the saved
-    model and finished steps again, while changed code starts afresh.
+    model and finished steps again, while changed code starts afresh. Jobs that must
+    resume after a code change, such as streams, name the ``layout`` version of what they
+    store instead, and raise it only when that layout changes.
     """
     norm = os.path.normpath(str(data_dir))
     digest = hashlib.sha1(norm.encode()).hexdigest()[:10]
     label = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(norm)) or "data"
     key = f"{label}-{digest}"
-    return "/".join([shared_root(spark).rstrip("/"), "winscore", code_digest(), key, job])
+    version = code_digest() if layout is None else f"layout-{layout}"
+    return "/".join([shared_root(spark).rstrip("/"), "winscore", version, key, job])
 
 
 def input_fingerprint(df: DataFrame) -> str:

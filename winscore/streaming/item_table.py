@@ -32,6 +32,9 @@ from winscore.operators import updates as U
 from winscore.plans.workspace import mark_step, step_done
 from winscore.schema import EXPORT_COLUMNS, UPDATABLE_FIELDS, UPDATE_COLUMNS
 
+#: Version of the stored tables; streams start afresh in a new folder when it is raised.
+LAYOUT = 1
+
 # Winning copies of events, partitioned by the bucket of their update_id.
 EVENT_SCHEMA = T.StructType(
     [
@@ -78,13 +81,23 @@ def _overwrite_buckets(df: DataFrame, path: str) -> None:
 
 
 class ItemTable:
-    """A bucketed current-items table and its table of winning events under ``folder``."""
+    """A bucketed current-items table and its table of winning events under ``folder``.
+
+    ``buckets`` counts only for a new table. An existing one keeps the number it was
+    created with, as its rows would otherwise be looked for in the wrong buckets.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int):
-        self.spark, self.folder, self.buckets = spark, folder, buckets
+        self.spark, self.folder = spark, folder
+        self.buckets = self._stored_buckets() or buckets
         self.path = f"{folder}/items"
         self.events_path = f"{folder}/events"
 
+    def _stored_buckets(self) -> int | None:
+        if not step_done(self.spark, self.folder, "initialized"):
+            return None
+        return self.spark.read.parquet(f"{self.folder}/bucket_count").first()["buckets"]
+
     def initialize(self, export: DataFrame) -> bool:
         """Write the deduplicated export with empty change summaries, once. True if written now."""
         if step_done(self.spark, self.folder, "initialized"):
@@ -97,6 +110,8 @@ class ItemTable:
         ).parquet(self.path)
         empty = self.spark.createDataFrame([], EVENT_SCHEMA)
         empty.write.mode("overwrite").partitionBy("bucket").parquet(self.events_path)
+        count = self.spark.createDataFrame([(self.buckets,)], "buckets int")
+        count.write.mode("overwrite").parquet(f"{self.folder}/bucket_count")
         mark_step(self.spark, self.folder, "initialized")
         return True
 

@@ -19,7 +19,7 @@ from winscore.operators import updates as U
 from winscore.plans.workspace import dataset_folder, mark_step, step_done
 from winscore.schema import LOST, OPEN, SEGMENT_KEYS, SEGMENT_VALUES, WON
 from winscore.sources.tables import read_table, table_path
-from winscore.streaming.item_table import ItemTable
+from winscore.streaming.item_table import LAYOUT, ItemTable
 from winscore.streaming.item_updates import default_buckets, run_item_updates, stream_source
 
 _PARTS = (("open", OPEN), ("lost", LOST), ("won", WON))
@@ -84,22 +84,21 @@ def run_segment_hit_rates(
     spark: SparkSession, export: DataFrame, events: DataFrame, folder: str, buckets: int | None = None
 ) -> DataFrame:
     """Drain ``events`` while keeping segment partial sums current; return the hit rates."""
-    buckets = buckets or default_buckets(spark)
     partial_path = f"{folder}/segment_partials"
-    table = ItemTable(spark, folder, buckets)
+    table = ItemTable(spark, folder, buckets or default_buckets(spark))
     table.initialize(export)
     if not step_done(spark, folder, "partials"):
-        write_partials(bucket_partials(table.read(), list(range(buckets))), partial_path)
+        write_partials(bucket_partials(table.read(), list(range(table.buckets))), partial_path)
         mark_step(spark, folder, "partials")
 
     def refresh(spark: SparkSession, merged: DataFrame, touched: list[int], epoch: int) -> None:
         write_partials(bucket_partials(merged, touched), partial_path)
 
-    run_item_updates(spark, export, events, folder, buckets, refresh)
+    run_item_updates(spark, export, events, folder, table.buckets, refresh)
     return hit_rates_from_partials(spark.read.parquet(partial_path))
 
 
 def stream_segment_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = dataset_folder(spark, data_dir, "stream_segment_hit_rate")
+    folder = dataset_folder(spark, data_dir, "stream_segment_hit_rate", LAYOUT)
     events = stream_source(spark, table_path(data_dir, "crm_item_updates"))
     return run_segment_hit_rates(spark, read_table(spark, data_dir, "crm_export"), events, folder)
