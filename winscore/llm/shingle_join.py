@@ -2,7 +2,8 @@
 
 A document's set holds its distinct five-word shingles. All sets are sorted in one global
 order, rare shingles first. Two sets can only reach the wanted Jaccard similarity if they
-share a shingle in their first quarter, so documents meet through these prefixes. Where
+share a shingle in their first quarter (first seventh for the smaller one), so documents
+meet through these prefixes. Where
 many meet, they are not paired with each other: each is held against one pivot, and only
 what that leaves unconnected meets further pivots, until every pair is settled.
 
@@ -155,37 +156,50 @@ def document_sets(docs: DataFrame, common: Broadcast) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, schema)
 
 
+def _can_meet(n: str, place: str, m: str, other_place: str) -> Column:
+    """Whether sets of ``n`` and ``m`` shingles can be similar if this shared one is their first.
+
+    ``place`` counts the shingles before it. Similar sets always pass at their first shared
+    shingle, so nothing is lost by asking this of every shared one.
+    """
+    rest = F.least(F.col(n) - F.col(place), F.col(m) - F.col(other_place))
+    return (100 + PERCENT) * rest >= PERCENT * (F.col(n) + F.col(m))
+
+
 def shared_prefixes(sets: DataFrame) -> DataFrame:
-    """(shingle, set_key, n, pivot, pivot_n) for every prefix shingle that different sets share.
+    """(shingle, set_key, n, place, pivot, pivot_n, pivot_place) for prefix shingles that sets share.
 
-    The pivot is the smallest set with that shingle. Rows stream through in order, so a
-    shingle may have any number of sets.
+    The pivot is the smallest set that has the shingle early enough to be similar to a set
+    of its own size or larger; sets before it have no partner here and are left out. Rows
+    stream through in order, so a shingle may have any number of sets.
     """
-    entries = sets.where("prefix is not null").select(F.explode("prefix").alias("shingle"), "set_key", F.col("n_shingles").alias("n"))
+    entries = sets.where("prefix is not null").select("set_key", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("place", "shingle"))
+    entries = entries.select("shingle", "set_key", "n", F.col("place").cast("long").alias("place"))
     entries = entries.repartition("shingle").sortWithinPartitions("shingle", "n", "set_key")
-    names = ["shingle", "set_key", "n", "pivot", "pivot_n"]
+    names = ["shingle", "set_key", "n", "place", "pivot", "pivot_n", "pivot_place"]
 
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = np.zeros((5, 0), np.int64)
+        last = np.zeros((4, 0), np.int64)
         for batch in batches:
-            shingle, key, n = (c.to_numpy() for c in batch.columns)
-            rows = np.stack([shingle, key, n, key, n])
-            rows = np.concatenate((last, rows), axis=1)
-            new = np.concatenate(([True], rows[0, 1:] != rows[0, :-1]))
-            first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-            rows[3:] = rows[3:, first]
-            other = (rows[1] != rows[3]) | (rows[2] != rows[4])
-            other[1:] &= (rows[1, 1:] != rows[1, :-1]) | (rows[2, 1:] != rows[2, :-1])
-            yield pa.RecordBatch.from_arrays([pa.array(r) for r in rows[:, other]], names)
-            last = rows[:, first[-1:]] if len(new) else last
+            if not batch.num_rows:
+                continue
+            rows = np.concatenate((last, np.stack([c.to_numpy() for c in batch.columns])), axis=1)
+            shingle, key, n, place = rows
+            at = np.arange(len(shingle))
+            new = np.concatenate(([True], shingle[1:] != shingle[:-1]))
+            first = np.maximum.accumulate(np.where(new, at, 0))
+            leaders = np.append(np.flatnonzero((100 + PERCENT) * (n - place) >= 2 * PERCENT * n), len(at))
+            pivot = leaders[np.searchsorted(leaders, first)]
+            other = pivot < at
+            other[1:] &= (key[1:] != key[:-1]) | (n[1:] != n[:-1]) | new[1:]
+            other &= (key != key[np.minimum(pivot, at)]) | (n != n[np.minimum(pivot, at)])
+            found = np.concatenate((rows[:, other], rows[1:, pivot[other]]))
+            yield pa.RecordBatch.from_arrays([pa.array(r) for r in found], names)
+            last = rows[:, pivot[-1:]] if pivot[-1] < len(at) else rows[:, :0]
 
     return entries.mapInArrow(pair_up, ", ".join(f"{c} long" for c in names))
 
 
-def _sizes_fit(n: str, m: str) -> Column:
-    return 100 * F.least(n, m) >= PERCENT * F.greatest(n, m)
-
-
 def plausible_pairs(pairs: DataFrame, prefixes: DataFrame) -> DataFrame:
     """The pairs whose prefixes share enough for the whole sets to reach the similarity.
 
@@ -265,7 +279,7 @@ def group_documents(docs: DataFrame) -> DataFrame:
     by_id = by_id.select("doc_id", F.explode("keys").alias("key")).join(classes, F.col("key") == F.col("set_key"))
     links = written(by_id.select(F.col("doc_id").alias("a"), F.col("id").alias("b")), "verified-links")
 
-    pairs = shared.where(_sizes_fit("n", "pivot_n")).select(F.col("pivot").alias("a"), F.col("set_key").alias("b")).distinct()
+    pairs = shared.where(_can_meet("n", "place", "pivot_n", "pivot_place")).select(F.col("pivot").alias("a"), F.col("set_key").alias("b")).distinct()
     groups, settled = None, 1
     while True:
         pairs = written(plausible_pairs(pairs, prefixes), "pairs")
@@ -287,34 +301,35 @@ def group_documents(docs: DataFrame) -> DataFrame:
 def _unsettled(groups: DataFrame, classes: DataFrame, nodes: DataFrame, settled: int) -> DataFrame:
     """Groups of sets that share a shingle and still lie in several components.
 
-    Groups with the same members are kept once. Members are numbered; the pivot, number 1,
+    Groups with the same members are kept once, for their first shingle. Members are numbered; the pivot, number 1,
     was compared with all others and is left out, and so are all numbers up to ``settled``.
+    A group is settled, too, when none of the rest can be a pivot.
     """
     if "number" not in groups.columns:
-        members = groups.select("shingle", "set_key", "n")
+        members = groups.select("shingle", "set_key", "n", "place")
         alike = members.groupBy("shingle").agg(F.bit_xor(F.xxhash64("set_key")).alias("members"), F.count("*").alias("size"))
         kept = alike.where("size > 1").groupBy("members", "size").agg(F.min("shingle").alias("_shingle")).select("_shingle")
         members = members.join(kept, F.col("shingle") == F.col("_shingle"), "left_semi")
         order = Window.partitionBy("shingle").orderBy("n", "set_key")
-        groups = members.select("shingle", "set_key", "n", (F.row_number().over(order) + 1).alias("number"))
-    groups = groups.select("shingle", "set_key", "n", "number").join(classes.withColumnRenamed("set_key", "_key"), F.col("set_key") == F.col("_key"))
+        groups = members.select("shingle", "set_key", "n", "place", (F.row_number().over(order) + 1).alias("number"))
+    groups = groups.select("shingle", "set_key", "n", "place", "number").join(classes.withColumnRenamed("set_key", "_key"), F.col("set_key") == F.col("_key"))
     groups = groups.join(nodes, F.col("id") == F.col("node"), "left").select(
-        "shingle", "set_key", "n", "number", F.coalesce("component", "id").alias("component")
+        "shingle", "set_key", "n", "place", "number", F.coalesce("component", "id").alias("component")
     )
     rest = groups.where(F.col("number") > settled)
-    open_groups = rest.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_groups = open_groups.where("low <> high").select(F.col("shingle").alias("_shingle"))
+    open_groups = rest.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max(_can_meet("n", "place", "n", "place")).alias("has_pivot"))
+    open_groups = open_groups.where("low <> high and has_pivot").select(F.col("shingle").alias("_shingle"))
     return written(rest.join(open_groups, F.col("shingle") == F.col("_shingle"), "left_semi"), "open-groups")
 
 
 def _further_pairs(groups: DataFrame, settled: int, upto: int) -> DataFrame:
     """Members numbered over ``settled`` up to ``upto`` against all later ones of other components."""
-    pivots = groups.where(F.col("number").between(settled + 1, upto)).select(
-        F.col("shingle").alias("_shingle"), F.col("set_key").alias("a"), F.col("n").alias("m"),
+    pivots = groups.where(F.col("number").between(settled + 1, upto) & _can_meet("n", "place", "n", "place")).select(
+        F.col("shingle").alias("_shingle"), F.col("set_key").alias("a"), F.col("n").alias("m"), F.col("place").alias("_place"),
         F.col("number").alias("_number"), F.col("component").alias("_component"),
     )
     met = groups.join(pivots, (F.col("shingle") == F.col("_shingle")) & (F.col("number") > F.col("_number")))
-    met = met.where((F.col("component") != F.col("_component")) & _sizes_fit("n", "m"))
+    met = met.where((F.col("component") != F.col("_component")) & _can_meet("n", "place", "m", "_place"))
     return met.select("a", F.col("set_key").alias("b")).distinct()
 
 
