@@ -63,6 +63,11 @@ def test_components_of_a_long_chain(spark):
     assert found == {**dict.fromkeys(range(61), 0), 100: 100, 101: 100, 102: 100}
 
 
+def test_components_of_nodes_with_two_parents(spark):
+    links = spark.createDataFrame([(1, 3), (3, 4), (4, 5), (5, 2)], "a long, b long")
+    assert {r["node"]: r["component"] for r in connected_components(links).collect()} == dict.fromkeys(range(1, 6), 1)
+
+
 def test_passages_are_found_exact_and_changed(spark):
     item = prose(900, 50)
     changed = item.split()

@@ -35,8 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         moved = small.select("b", "least").union(small.select("a", "least")).toDF("a", "b").where("a <> b")
         links = written(moved.distinct(), "links")
         inner = links.select(F.col("b").alias("_b")).distinct()
-        if links.join(inner, F.col("a") == F.col("_b"), "left_semi").isEmpty():
-            # Stars only: each remaining link leads to a root.
-            return links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")).union(
-                links.select("b", "b").distinct()
-            )
+        split = links.groupBy("a").count().where("count > 1")
+        if split.isEmpty() and links.join(inner, F.col("a") == F.col("_b"), "left_semi").isEmpty():
+            # Stars only: each node has one link left, and it leads to a root.
+            return links.toDF("node", "component").union(links.select("b", "b").distinct())
