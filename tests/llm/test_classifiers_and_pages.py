@@ -70,6 +70,28 @@ def test_surrogates_keep_format_and_identity(spark):
     assert kinds["male"].split()[-1] in done[2]["text"] and kinds["email"] in done[2]["text"].lower()
 
 
+def test_names_are_replaced_wherever_they_stand():
+    # The people here are invented for the test.
+    text = "Smith was late. Mr John Smith came. Smith said John Smith's smithy, not Smithson's, is John's. Mail Smith@mail.example.com"
+    new, n = surrogates.with_surrogates(text, {}, "k")
+    first, last = surrogates.surrogate("male", "John Smith", 0, "k").split()
+    assert new.startswith(f"{last} was late. Mr {first} {last} came. {last} said {first} {last}'s smithy, not Smithson's, is {first}'s. Mail ")
+    assert "Smith@" not in new and n == 6
+    assert surrogates.with_surrogates("Ask Mr Smith\nThe dog is the best. The end.", {}, "k")[0].endswith(" dog is the best. The end.")
+
+
+def test_national_phone_numbers_are_found():
+    # The numbers here are invented for the test.
+    for number in ("555 123 4567", "(555) 123 4567", "030 12345678", "(030) 123456", "0171-2345678", "01712345678", "030/1234567",
+                   "020 7946 0958", "01 23 45 67 89", "01.23.45.67.89", "044 123 45 67", "8 (495) 123-45-67", "555-0123"):
+        text = f"Call {number} in 2020."
+        assert [(k, text[a:b]) for k, a, b in surrogates.find_entities(text)] == [("phone", number)], number
+        new = surrogates.surrogate("phone", number, 0, "k")
+        assert new != number and [len(x) for x in new.split()] == [len(x) for x in number.split()] and (new[0] == "0") == (number[0] == "0")
+    for other in ("01-02-2020", "01.02.2020 15:30", "2020-01-02 03:04:05", "01/02/2020", "pages 123 456", "0.12345678", "1 000 000", "(2020) 12345"):
+        assert surrogates.find_entities(other) == [], other
+
+
 def test_no_two_values_share_a_surrogate(spark, monkeypatch):
     values = spark.createDataFrame([(1, "phone", f"555{k:04d}") for k in range(3000)], "doc_id long, kind string, value string")
     again = {r["value"]: r["attempt"] for r in surrogates.redrawn(values, "k").collect()}

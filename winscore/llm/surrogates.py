@@ -1,7 +1,8 @@
 """Replace personal data by keyed surrogates of the same type and format.
 
 E-mail addresses, phone and card numbers, IP addresses, secrets and names after a title are
-found in whole texts. A surrogate is drawn from a keyed hash of type and value, so the same
+found in whole texts, and so is every other mention of such a name in the same text, with or
+without its first name. A surrogate is drawn from a keyed hash of type and value, so the same
 person or number gets the same surrogate in every document, while nothing leads back
 without the key. It has the original's format: digits stay digits, letters stay letters of
 the same script and case, card numbers keep a valid check digit, names keep their gender.
@@ -29,13 +30,24 @@ _TITLES = {
     "female": r"Mrs\.?|Ms\.?|Miss|Frau|Madame|Mme|Mlle|Señora|Sra\.|Г-жа|Госпожа",
 }
 _NAME = r"[^\W\d_a-zа-яß-ÿ][^\W\d_]+(?:-[^\W\d_]+)?"
+# National numbers: area code in brackets or not, then the subscriber's number in usual groups.
+_AREA = r"(?:\(0[1-9]\d{0,4}\) ?|0[1-9]\d{0,4}(?: ?[/-] ?| ))"
+_NATIONAL = "|".join([
+    r"\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}",
+    r"\d{3}[ .-]\d{3}[ .-]\d{4}",
+    r"\d{3}[.-]\d{4}",
+    r"(?:8[ -]?)?\(\d{3,4}\)[ -]?\d{2,3}-\d\d-\d\d",
+    r"(?<!\d[.,:/-])0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})",
+    rf"(?<!\d[.,:/-]){_AREA}(?:\d{{5,9}}(?:-\d{{1,4}})?|\d{{3,4}}[ -]\d{{3,5}}|\d{{3}} \d\d \d\d|\d\d(?: \d\d){{2,3}})",
+    r"(?<!\d[.,:/-])0[1-9]\d{8,9}",
+])
 _PATTERNS = {
     "email": r"(?P<email>[\w.+%-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,})",
     "secret": r"(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)[\"']?\s*[=:]\s*[\"']?(?P<secret>[\w+/=.-]{6,})",
     "key": r"\b(?P<key>(?:AKIA|ghp_|sk_|sk-)\w{12,})",
     "ip": r"(?<![\d.])(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?![\d.]*\d)",
     "card": r"(?<!\d)(?P<card>\d{4}([ -]?)\d{4}\7\d{4}\7\d{1,7})(?!\d)",
-    "phone": r"(?<![\w.])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|(?:\(\d{3}\)[ .-]?|\d{3}[ .-])?\d{3}[.-]\d{4})(?!\w)",
+    "phone": rf"(?<![\w.])(?P<phone>\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:[ .-]?\d{{2,4}}){{1,3}}|{_NATIONAL})(?!\w)",
     "male": rf"(?<!\w)(?:{_TITLES['male']})\s(?P<male>{_NAME}(?:\s{_NAME})?)",
     "female": rf"(?<!\w)(?:{_TITLES['female']})\s(?P<female>{_NAME}(?:\s{_NAME})?)",
 }
@@ -116,8 +128,8 @@ def surrogate(kind: str, value: str, attempt: int, key: str) -> str:
             digits = digits[:-1] + str((10 - _luhn(digits[:-1] + "0")) % 10)
         return _put_digits(value, digits)
     if kind == "phone":
-        kept = re.match(r"\+\d+(?=\D)", value)
-        country = kept[0][1:] if kept else ""
+        kept = re.match(r"\+\d+(?=\D)|\(?0", value)
+        country = kept[0].lstrip("+(") if kept else ""
         return _put_digits(value, country + "".join(str(2 + draw(8)) if not k else str(draw(10)) for k in range(len(same) - len(country))))
     return _same_format(value, draw)
 
@@ -140,6 +152,45 @@ def find_entities(text: str) -> list[tuple[str, int, int]]:
     return [(k := m.lastgroup if m.lastgroup != "gap" else "card", *m.span(k)) for m in FINDER.finditer(text)]
 
 
+def _bare_names(names: dict[str, str]) -> re.Pattern[str]:
+    """Finds the names as whole words in any case that begin with a capital letter."""
+    longest_first = sorted(names, key=lambda n: (-len(n), n))
+    return re.compile(rf"(?<!\w)(?=[^\W\d_a-zа-яß-ÿ])(?i:{'|'.join(map(re.escape, longest_first))})(?!\w)")
+
+
+def with_surrogates(text: str, attempts: dict[str, int], key: str) -> tuple[str, int]:
+    """The text with surrogates, and their number; ``attempts`` has those of "kind:value" that are not 0.
+
+    Names found after a title are replaced wherever else they stand, by the same surrogate or
+    the part of it that belongs to the first name or surname. A word that is one person's
+    surname and another's first name counts as the surname.
+    """
+    found, surnames, others = [], {}, {}
+    for kind, a, b in find_entities(text):
+        value = text[a:b]
+        new = surrogate(kind, value, attempts.get(f"{kind}:{canonical(kind, value)}", 0), key)
+        found.append((a, b, new))
+        if kind in ("male", "female"):
+            *first, last = value.split()
+            # On the next line, a word that the text also has in lower case may just begin a sentence.
+            if "\n" not in value or not re.search(rf"(?<!\w){re.escape(last.lower())}(?!\w)", text):
+                surnames.setdefault(last, new.split()[-1])
+            if first:
+                others.setdefault(f"{first[0]} {last}", new)
+                others.setdefault(first[0], new.split()[0])
+    names = others | surnames
+    bare = _bare_names(names) if names else None
+    names = {name.lower(): new for name, new in names.items()}
+    parts, at, n = [], 0, len(found)
+    for a, b, new in [*found, (len(text), len(text), "")]:
+        for m in bare.finditer(text, at, a) if bare else ():
+            parts += [text[at : m.start()], names.get(m[0].lower(), m[0])]
+            at, n = m.end(), n + 1
+        parts += [text[at:a], new]
+        at = b
+    return "".join(parts), n
+
+
 def _entities(docs: DataFrame) -> DataFrame:
     """Distinct (doc_id, kind, value) with values in canonical form."""
 
@@ -201,14 +252,10 @@ def replace_personal_data(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
         for batch in batches:
             texts, counts = [], []
             for text, own in zip(batch.column("text"), batch.column("_attempts")):
-                text, own = text.as_py(), dict(own.as_py() or ())
-                parts, at, found = [], 0, find_entities(text or "")
-                for kind, a, b in found:
-                    value = text[a:b]
-                    parts += [text[at:a], surrogate(kind, value, own.get(f"{kind}:{canonical(kind, value)}", 0), key)]
-                    at = b
-                texts.append("".join([*parts, text[at:]]) if found else text)
-                counts.append(len(found))
+                text = text.as_py()
+                new, n = with_surrogates(text or "", dict(own.as_py() or ()), key)
+                texts.append(new if n else text)
+                counts.append(n)
             names = [n for n in batch.schema.names if n != "_attempts"]
             columns = [pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64())], [*names, "n_replaced"])
