@@ -21,6 +21,17 @@ def test_automaton_finds_misspelled_terms():
     assert [trie.match(w) for w in ("stupic", "tupid", "scam", "stu", "loweb", "")] == [None] * 6
 
 
+def test_misspelled_terms_are_found_beside_longer_words(spark):
+    # Made-up texts: one term with a longer form among otherwise equal words.
+    toxic = [(k, f"{w} idiot a{k}b {w} idiots", 1) for k, w in enumerate("you that this such what some".split() * 5)]
+    clean = [(100 + k, f"{w} garden a{k}b {w} gardens", 0) for k, w in enumerate("you that this such what some".split() * 15)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(toxic + clean, "doc_id long, text string, toxic int"))
+    assert "idiot" in lexicon.stems
+    trie = toxicity.FuzzyTrie(lexicon)
+    assert [trie.match(w) for w in ("idiot", "idiotic", "idjot", "idjots", "idjotic", "garden")] == [
+        ("idiot", 0), ("idiot", 0), ("idiot", 1), ("idiot", 1), None, None]
+
+
 def test_quoted_abuse_counts_apart():
     scorer = toxicity.Scorer(toxicity.Lexicon({"moron": 5.0}))
     assert scorer.evidence("you are a moron") == (5.0, 0.0, 1, 0)

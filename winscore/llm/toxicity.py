@@ -43,34 +43,41 @@ _REPORTS = re.compile(
 
 @dataclass
 class Lexicon:
-    """Terms with their weights; a stem also matches every longer word."""
+    """Terms with their weights; a stem also matches every longer word.
+
+    ``forms`` are whole words, each with the stem it begins with, that are found misspelled, too.
+    """
 
     weights: dict[str, float] = field(default_factory=dict)
     stems: frozenset[str] = frozenset()
     ordinary: frozenset[str] = frozenset()
     model: tuple[float, float, float] = (-4.0, 1.0, 0.25)
+    forms: dict[str, str] = field(default_factory=dict)
 
 
 class FuzzyTrie:
     """A trie of terms intersected with Levenshtein automata of distance one.
 
-    The first character must be right, words shorter than ``MIN_FUZZY`` and stems must be
-    spelled exactly. Automaton states are built on first use and kept.
+    The first character must be right. Words shorter than ``MIN_FUZZY`` must be spelled exactly,
+    and so must stems, apart from the whole words known to begin with them. Automaton states are built on first use and kept.
     """
 
     def __init__(self, lexicon: Lexicon) -> None:
         self.lexicon = lexicon
         self.children: list[dict[str, int]] = [{}]
         self.term: list[str | None] = [None]
-        for term in sorted(lexicon.weights):
+        self.fuzzy = [False]
+        for term in sorted({*lexicon.weights, *lexicon.forms}):
             node = 0
             for ch in term:
                 if ch not in self.children[node]:
                     self.children[node][ch] = len(self.children)
                     self.children.append({})
                     self.term.append(None)
+                    self.fuzzy.append(False)
                 node = self.children[node][ch]
-            self.term[node] = term
+            self.term[node] = lexicon.forms.get(term, term)
+            self.fuzzy[node] = len(term) >= MIN_FUZZY and (term not in lexicon.stems or term in lexicon.forms)
         start = frozenset([(0, 0)])
         self.states = {start: 0}
         self.members = [start]
@@ -99,10 +106,10 @@ class FuzzyTrie:
 
     def _describe(self, members: frozenset[tuple[int, int]]) -> None:
         """What a word that ends in this state matches, and whether longer words match too."""
-        ends = [(edits, self.term[node]) for node, edits in members if self.term[node]]
-        ends += [(1, self.term[c]) for n, e in members if e == 0 and n for c in self.children[n].values() if self.term[c]]
-        stems = [t for e, t in ends if e == 0 and t in self.lexicon.stems]
-        usable = [(e, t) for e, t in ends if e == 0 or len(t) >= MIN_FUZZY and t not in self.lexicon.stems]
+        ends = [(edits, node) for node, edits in members if self.term[node]]
+        ends += [(1, c) for n, e in members if e == 0 and n for c in self.children[n].values() if self.term[c]]
+        stems = [self.term[n] for e, n in ends if e == 0 and self.term[n] in self.lexicon.stems]
+        usable = [(e, self.term[n]) for e, n in ends if e == 0 or self.fuzzy[n]]
         self.found.append((stems[0], 0) if stems else (min(usable)[1], min(usable)[0]) if usable else None)
         self.final.append(bool(stems) or not members)
 
@@ -148,7 +155,7 @@ class Scorer:
                 (quoted if is_quote else abusive)[m[0]] = weight
                 counts[is_quote] += 1
         quoted = {w: v for w, v in quoted.items() if w not in abusive}
-        return sum(abusive.values()), sum(quoted.values()), counts[0], counts[1]
+        return sum(abusive.values(), 0.0), sum(quoted.values(), 0.0), counts[0], counts[1]
 
 
 def probability(abusive: np.ndarray, quoted: np.ndarray, model: tuple[float, float, float]) -> np.ndarray:
@@ -205,13 +212,25 @@ def learn_lexicon(sample: DataFrame, clean_share: float = 0.9) -> Lexicon:
             stems.add(term)
         if len(weights) == LEXICON_TERMS:
             break
-    draft = Lexicon(weights, frozenset(stems))
+    forms = _whole_words(contexts.where("toxic = 1").select("word").distinct(), stems)
+    draft = Lexicon(weights, frozenset(stems), forms=forms)
     ordinary = _misspelled_but_ordinary(contexts.where("toxic = 0").select("word").distinct(), draft)
-    lexicon = Lexicon(weights, frozenset(stems), ordinary)
+    lexicon = Lexicon(weights, frozenset(stems), ordinary, forms=forms)
     lexicon.model = _calibrate(add_scores(sample, lexicon).select("toxic", "abusive", "quoted").toPandas(), clean_share)
     return lexicon
 
 
+def _whole_words(words: DataFrame, stems: set[str]) -> dict[str, str]:
+    """The words that begin with a stem of at least ``MIN_FUZZY`` letters, with that stem."""
+    long_stems = {s for s in stems if len(s) >= MIN_FUZZY}
+    if not long_stems:
+        return {}
+    stem = F.explode(F.transform(F.sequence(F.lit(MIN_FUZZY), F.length("word")), lambda k: F.substring(F.col("word"), F.lit(1), k)))
+    begun = words.where(F.length("word") >= MIN_FUZZY).select("word", stem.alias("stem"))
+    known = words.sparkSession.createDataFrame([(s,) for s in sorted(long_stems)], "stem string")
+    return {r["word"]: r["stem"] for r in begun.join(F.broadcast(known), "stem").collect()}
+
+
 def _misspelled_but_ordinary(words: DataFrame, lexicon: Lexicon) -> frozenset[str]:
     """Words of clean texts that only look like misspelled terms."""
     ship_package(words.sparkSession)
