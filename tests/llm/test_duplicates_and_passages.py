@@ -85,6 +85,16 @@ def test_passages_are_found_exact_and_changed(spark):
     assert {r["doc_id"] for r in decontamination.remove_contaminated(docs, benchmark).collect()} == {3, 4, 5, 6}
 
 
+def test_passages_cut_at_their_end_are_found(spark):
+    # Their fingerprints differ from the item's in 17 to 19 bits.
+    rows, items = [], []
+    for seed in (58, 159, 208, 251, 363):
+        items.append((seed, prose(seed, 25)))
+        rows.append((seed, " ".join([*items[-1][1].split()[:-3], prose(seed + 1, 25)]), "a"))
+    found = decontamination.find_passages(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"], r["similarity"]) for r in found.collect()} == {(k, k, 0.75) for k, _ in items}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert shingle_join.group_documents(empty).isEmpty()

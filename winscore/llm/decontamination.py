@@ -18,7 +18,7 @@ from winscore.llm.runtime import read_documents, written
 SHINGLE = 5
 SIMILARITY = 0.75
 #: Fingerprints of 64 bits that differ in at most this many are compared exactly.
-RADIUS = 15
+RADIUS = 20
 BLOCK_BITS = 64 // (RADIUS + 1)
 #: Shingle tables up to this many rows are broadcast; larger ones are joined by a shuffle.
 BROADCAST_SHINGLES = 1_000_000
