@@ -85,6 +85,13 @@ def test_passages_are_found_exact_and_changed(spark):
     assert {r["doc_id"] for r in decontamination.remove_contaminated(docs, benchmark).collect()} == {3, 4, 5, 6}
 
 
+def test_clean_rows_stay_beside_contaminated_ones_without_id(spark):
+    item = prose(900, 50)
+    docs = spark.createDataFrame([(None, item, "a"), (None, prose(31, 90), "b"), (None, None, "c"), (1, item, "d"), (1, prose(32, 90), "e")], SCHEMA)
+    kept = decontamination.remove_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {r["source"] for r in kept.collect()} == {"b", "c", "e"}
+
+
 def test_passages_cut_at_their_end_are_found(spark):
     # Their fingerprints differ from the item's in 17 to 19 bits.
     rows, items = [], []

@@ -105,9 +105,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark passage, unchanged."""
-    found = written(find_passages(docs, benchmark).select(F.col("doc_id").alias("_found")).distinct(), "contaminated")
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["_found"]), "left_anti")
+    """The documents without any benchmark passage, unchanged.
+
+    Each row is judged by its own text, also where several have the same doc_id or none.
+    """
+    row = F.struct(docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("text"))
+    found = find_passages(docs.select(row.alias("doc_id"), "text"), benchmark)
+    found = written(found.select(F.col("doc_id").alias("_found")).distinct(), "contaminated")
+    return docs.join(found, row.eqNullSafe(found["_found"]), "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
