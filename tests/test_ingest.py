@@ -49,6 +49,21 @@ def test_parse_lines_binds_by_header_and_quarantines(spark):
     assert (a.lines, a.data_rows, a.skipped_lines, a.malformed_lines) == (7, 2, 3, 2)
 
 
+def test_stray_quotes_and_spaces_are_kept(spark):
+    good = [f"v{i}" for i in range(46)]
+    odd = ['12" pipe', " spaced ", '""', "", '6" and 8"', 'a "b" c', "\\"]
+    lines = [("a.csv", 1, _line(EXPORT_HEADERS)), ("a.csv", 2, _line(odd + good[7:])), ("a.csv", 3, _line(['12" pipe'] + good[1:])),
+             ("c.csv", 1, _line(EXPORT_HEADERS[:3])), ("c.csv", 2, 'a;12" pipe;b')]
+    parsed = parse_export_lines(spark.createDataFrame(lines, "file_name string, line_no bigint, line string"))
+    rows = {(r.file_name, r.line_no): [r[c] for c in EXPORT_COLUMNS] for r in parsed.rows.collect()}
+    assert rows == {
+        ("a.csv", 2): ['12" pipe', " spaced ", "", None, *odd[4:], *good[7:]],
+        ("a.csv", 3): ['12" pipe', *good[1:]],
+        ("c.csv", 2): ["a", '12" pipe', "b", *[None] * 43],
+    }
+    assert parsed.quarantine.isEmpty()
+
+
 def test_ingest_accounts_for_every_line(spark, odd_dir):
     lines = read_table(spark, odd_dir, "crm_export_lines")
     parsed = parse_export_lines(lines)

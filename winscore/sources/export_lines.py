@@ -1,16 +1,18 @@
 """Parse raw export text, one table row per physical line, into named export rows.
 
 Lines arrive as ``(file_name, line_no, line)``. Line 1 of each file is its header;
-a data line is split on ``;`` outside double quotes, wrapping quotes are removed and
-doubled quotes inside them become one. Values are bound to columns through the file's
+a data line is read by Spark's CSV parser, where wrapping quotes are removed, doubled quotes
+inside them become one and a quote within plain text is kept. Values are bound to columns through the file's
 own header names, so files may order their columns differently. Blank lines and
 repeated header lines are skipped; a line whose field count differs from its
 header's is quarantined. The work is a projection per line plus a join with a table
-of one header per file, so no file is ever gathered into a single task.
+of one header per file, so no file is ever gathered into a single task. Only the distinct
+header lines are collected, since the parser must know how many fields to expect.
 """
 
 from __future__ import annotations
 
+import csv
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,10 +20,9 @@ from pyspark.sql import functions as F
 
 from winscore.schema import EXPORT_COLUMNS, HEADER_TO_COLUMN
 
-# A ';' followed by an even number of quotes up to the end of the line is a separator.
-_SEPARATOR = r';(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
-# A whole field in quotes: quote, then runs of non-quotes or doubled quotes, then quote.
-_QUOTED = r'^"(?:[^"]++|"")*+"$'
+_BAD = "_wrong_field_count"
+# Empty fields become NULL, while "" in quotes stays an empty text.
+_CSV = {"sep": ";", "quote": '"', "escape": '"', "nullValue": "\0", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD}
 
 
 @dataclass(frozen=True)
@@ -33,42 +34,37 @@ class ParsedLines:
     classified: DataFrame
 
 
-def split_fields(line: Column) -> Column:
-    """Fields of a line: split on separators outside quotes, then unquote and map '' to NULL."""
-    tokens = F.split(line, _SEPARATOR, -1)
+def _fields_of_width(line: Column, width: int) -> Column:
+    """The fields of a line as an array, or NULL if there are more or fewer than ``width``."""
+    names = [f"f{i}" for i in range(width)]
+    record = F.from_csv(line, ", ".join(f"{n} string" for n in [*names, _BAD]), _CSV)
+    # Inside transform, the record is parsed once for all its fields.
+    return F.transform(F.array(record), lambda r: F.when(r[_BAD].isNull(), F.array(*[r[n] for n in names])))[0]
 
-    def unquote(tok: Column) -> Column:
-        inner = F.regexp_replace(F.substring(tok, 2, F.length(tok) - 2), '""', '"')
-        return (
-            F.when(tok == "", F.lit(None).cast("string"))
-            .when(tok.rlike(_QUOTED), inner)
-            .otherwise(tok)
-        )
 
-    return F.transform(tokens, unquote)
-
-
-def _header_names(fields: Column) -> Column:
+def _header_columns(header: str) -> list[str]:
     """Header fields mapped to column names; unknown headers keep their own text."""
-    names = F.create_map(*[x for h, c in HEADER_TO_COLUMN.items() for x in (F.lit(h), F.lit(c))])
-    return F.transform(fields, lambda h: F.coalesce(F.try_element_at(names, h), h))
+    fields = next(csv.reader([header], delimiter=";"), None) or [""]
+    return [HEADER_TO_COLUMN.get(h, h) for h in fields]
 
 
 def parse_export_lines(lines: DataFrame) -> ParsedLines:
     """Classify every line and bind data lines to export columns by header name."""
-    headers = lines.where(F.col("line_no") == 1).select(
-        F.col("file_name").alias("_h_file"),
-        F.col("line").alias("_header_line"),
-        _header_names(split_fields(F.col("line"))).alias("_columns"),
-    )
+    first = lines.where((F.col("line_no") == 1) & F.col("line").isNotNull())
+    layouts = [(r["line"], _header_columns(r["line"])) for r in first.select("line").distinct().collect()]
+    known = lines.sparkSession.createDataFrame(layouts, "_header_line string, _columns array<string>")
+    headers = first.select(F.col("file_name").alias("_h_file"), F.col("line").alias("_header_line"))
+    headers = headers.join(F.broadcast(known), "_header_line")
     joined = lines.join(headers, lines["file_name"] == headers["_h_file"], "left")
-    fields = split_fields(F.col("line"))
+    fields = F.lit(None).cast("array<string>")
+    for width in sorted({len(columns) for _, columns in layouts}):
+        fields = F.when(F.size("_columns") == width, _fields_of_width(F.col("line"), width)).otherwise(fields)
     blank = F.regexp_replace(F.col("line"), r"\s", "") == ""
     header = (F.col("line_no") == 1) | (F.col("line") == F.col("_header_line"))
     kind = (
         F.when(header, F.lit("header"))
         .when(blank, F.lit("blank"))
-        .when(F.size(fields) != F.size(F.col("_columns")), F.lit("malformed"))
+        .when(fields.isNull(), F.lit("malformed"))
         .otherwise(F.lit("data"))
     )
     classified = joined.select(
@@ -83,9 +79,7 @@ def parse_export_lines(lines: DataFrame) -> ParsedLines:
     rows = data.select(
         *[value(c).alias(c) for c in EXPORT_COLUMNS], F.col("file_name"), F.col("line_no")
     )
-    quarantine = classified.where(F.col("kind") == "malformed").select(
-        "file_name", "line_no", "line", F.size("_fields").alias("fields")
-    )
+    quarantine = classified.where(F.col("kind") == "malformed").select("file_name", "line_no", "line")
     return ParsedLines(rows, quarantine, classified.select("file_name", "line_no", "kind"))
 
 
