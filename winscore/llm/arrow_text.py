@@ -62,9 +62,9 @@ class Texts:
         value = (sums[ends] - sums[starts]) * inverse[starts]
         return mix(value + (ends - starts).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
-    def word_spans(self) -> tuple[np.ndarray, np.ndarray]:
-        """Start and end of every word; words never cross texts."""
-        inside = ~IS_SPACE[self.data]
+    def word_spans(self, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+        """Start and end of every word; words never cross texts, nor bytes flagged in ``between``."""
+        inside = ~between[self.data]
         edge = np.zeros(len(self.data) + 1, bool)
         edge[self.offsets] = True
         before = np.concatenate(([False], inside))[:-1] & ~edge[:-1]
