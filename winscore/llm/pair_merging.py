@@ -23,7 +23,7 @@ _BREAK = "\u01ff"
 _LATIN = re.compile(r"[\x00-\x1b\x20-\u017f]*")
 
 
-def _byte_symbols() -> list[str]:
+def byte_symbols() -> list[str]:
     """The printable character that byte-level vocabularies write for each byte."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
     hidden = iter(range(256, 512))
@@ -43,7 +43,7 @@ class PairMerger:
     """Applies a vocabulary's merges to byte strings."""
 
     def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], suffix: str = "") -> None:
-        symbols = _byte_symbols()
+        symbols = byte_symbols()
         self.inner = np.array([vocab[s] for s in symbols], np.int64)
         self.final = np.array([vocab[s + suffix] for s in symbols], np.int64)
         keys = np.array([vocab[a] << 32 | vocab[b] for a, b in merges], np.int64)
