@@ -7,6 +7,7 @@ import hashlib
 import os
 from collections import Counter
 
+import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tests.llm.rows import SCHEMA, odd_documents, prose
 from tokenizers import Tokenizer
@@ -57,8 +58,7 @@ def expected(texts: list[str | None]) -> list[tuple]:
     return [(0, 0, 0, 0, 0, 0, "") if r is None else (*r[:3], len(r[3]), sum(counts[x] == best[x[1]] for x in r[3]), sum(counts[x] for x in r[3]), r[4]) for r in rows]
 
 
-def test_alignment_equals_byte_by_byte_search(spark, monkeypatch):
-    monkeypatch.setattr(token_alignment, "STRETCH", 7)
+def test_alignment_equals_byte_by_byte_search(spark):
     rows = [r for r in odd_documents() if len(r[1] or "") < 2000]
     rows += [(50 + k, t, "a") for k, t in enumerate(("a▁b", " ", "  two  gaps ", "<|endoftext|> <s> <0x41>", "naïve Ünïcode 日本 \x00 🙂́", "word" * 60))]
     rows += [(70 + k, f"{prose(k % 4, 30)} {k}", "a") for k in range(8)]
@@ -68,6 +68,19 @@ def test_alignment_equals_byte_by_byte_search(spark, monkeypatch):
     assert sorted(map(str, got.collect())) == sorted(map(str, (type(got.first())(doc_id=r[0], **dict(zip(got.columns[1:], e))) for r, e in zip(rows, expected([r[1] for r in rows])))))
 
 
+def test_walkers_in_stretches_find_every_link_once(monkeypatch):
+    monkeypatch.setattr(token_alignment, "STRETCH", 3)
+    draw = np.random.default_rng(1)
+    texts = [(np.unique(np.append(draw.integers(1, n, n // 3), n)), np.unique(np.append(draw.integers(1, n, n // 2), n))) for n in (2, 40, 90, 7)]
+    shift = np.cumsum([0, 2, 40, 90])
+    a, b = (np.concatenate([t[k] + s for t, s in zip(texts, shift)]) for k in (0, 1))
+    link_a, link_b, cut_a, cut_b = token_alignment.walk(a, b, np.array([len(t[0]) for t in texts]))
+    starts = [np.concatenate(([0], x[:-1])) for x in (a, b)]
+    links = [(i, j) for i in range(len(a)) for j in range(len(b)) if starts[0][i] < b[j] and starts[1][j] < a[i]]
+    assert sorted(zip(link_a, link_b)) == links
+    assert a[cut_a].tolist() == b[cut_b].tolist() == sorted(set(a) & set(b))
+
+
 def test_long_runs_of_one_kind():
     with open(FILES[0], encoding="utf-8") as a, open(FILES[1], "rb") as b:
         pair = token_alignment.TokenizerPair(a.read(), b.read())
