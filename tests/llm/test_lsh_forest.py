@@ -48,17 +48,17 @@ def test_rows_without_id_follow_an_equal_text(spark):
 
 def test_neighbours_are_the_same_for_a_table_in_many_ranges(spark):
     draw = np.random.default_rng(3)
-    rows = [(k, 100, bytes(draw.integers(0, 3, 2 * lsh_forest.HASHES, np.uint8) * (k % 4 == 0))) for k in range(60)]
-    classes = spark.createDataFrame(rows, "set_key long, n long, signature binary")
+    rows = [(k, 100, k, bytes(draw.integers(0, 3, 2 * lsh_forest.HASHES, np.uint8) * (k % 4 == 0))) for k in range(60)]
+    sets = spark.createDataFrame(rows, "set_key long, n long, group long, signature binary")
     before = spark.conf.get("spark.sql.shuffle.partitions")
     found = []
     try:
         for parts in ("1", "40"):
             spark.conf.set("spark.sql.shuffle.partitions", parts)
-            found.append({tuple(r) for r in lsh_forest.candidates(classes).collect()})
+            found.append({tuple(r) for r in lsh_forest.candidates(sets, 5).collect()})
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-    assert found[0] and found[0] <= found[1]
+    assert found[0] and found[0] == found[1]
 
 
 def test_no_documents(spark):

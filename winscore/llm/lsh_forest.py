@@ -31,15 +31,14 @@ TREES = 16
 DEPTH = 3
 HASHES = TREES * DEPTH
 #: Agreeing hashes of a candidate pair. Sets at the limit agree in 38 on average, and in fewer
-#: than 24 once in a million.
-AGREEING = HASHES // 2
-#: Neighbours before a signature that are looked at. Within a run of signatures that each agree
-#: with the one before in almost all hashes, only the nearest counts.
-NEIGHBOURS = 12
-ALMOST_ALL = HASHES - 1
+#: than 27 about once in ten thousand times.
+AGREEING = 27
+#: Neighbours before a signature that are looked at once the nearest ones have formed groups.
+NEIGHBOURS = 16
 
 _SALTS = mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64)) | np.uint64(1)
-_PAIR = "a long, b long, agreeing long"
+_PAIR = ["a", "b", "in_a", "in_b", "agreeing"]
+_ROW = ["tree", "signed", "n"]
 
 
 def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -104,64 +103,64 @@ def describe_documents(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, schema)
 
 
-def neighbours(tree: np.ndarray, key: np.ndarray, n: np.ndarray, signed: np.ndarray, new: int) -> list[np.ndarray]:
-    """Candidate pairs (a, b, agreeing) among sorted signatures, b from place ``new`` on."""
-    found = [np.zeros((3, 0), np.int64)]
+def neighbours(rows: pa.RecordBatch, new: int, reach: int) -> np.ndarray:
+    """Pairs (a, b, in_a, in_b, agreeing) of sorted signatures in different groups that begin
+    alike, b from row ``new`` on. Pairs that cannot be similar have 0 agreeing hashes."""
+    tree, key, n, group = (rows.column(c).to_numpy() for c in ("tree", "set_key", "n", "group"))
+    signed = np.frombuffer(b"".join(rows.column("signed").to_pylist()), ">u2").reshape(-1, HASHES)
+    found = [np.zeros((len(_PAIR), 0), np.int64)]
     at = np.arange(new, len(key))
-    run = np.cumsum(np.concatenate(([0], (signed[1:] == signed[:-1]).sum(axis=1) < ALMOST_ALL)))
-    for back in range(1, NEIGHBOURS + 1):
+    for back in range(1, reach + 1):
         at = at[at >= back]
-        same = (tree[at] == tree[at - back]) & (signed[at, :DEPTH] == signed[at - back, :DEPTH]).all(axis=1)
-        at = at[same]
-        near = at if back == 1 else at[run[at] != run[at - back]]
-        agreeing = (signed[near] == signed[near - back]).sum(axis=1)
-        small, large = np.minimum(n[near], n[near - back]), np.maximum(n[near], n[near - back])
-        fits = (agreeing >= AGREEING) & (100 * small >= PERCENT * large)
-        pair = key[near[fits]], key[near[fits] - back]
-        found.append(np.stack([np.minimum(*pair), np.maximum(*pair), agreeing[fits]]))
-    return found
+        at = at[(tree[at] == tree[at - back]) & (signed[at, :DEPTH] == signed[at - back, :DEPTH]).all(axis=1)]
+        later = at[group[at] != group[at - back]]
+        earlier = later - back
+        agreeing = (signed[later] == signed[earlier]).sum(axis=1)
+        fits = (agreeing >= AGREEING) & (100 * np.minimum(n[later], n[earlier]) >= PERCENT * np.maximum(n[later], n[earlier]))
+        ordered = key[earlier] < key[later]
+        first, second = np.where(ordered, earlier, later), np.where(ordered, later, earlier)
+        found.append(np.stack([key[first], key[second], group[first], group[second], np.where(fits, agreeing, 0)]))
+    return np.concatenate(found, axis=1)
 
 
-def candidates(classes: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of set keys that are neighbours in some tree, with agreeing hashes.
+def candidates(sets: DataFrame, reach: int) -> DataFrame:
+    """Distinct pairs of sets in different groups that are at most ``reach`` places apart in some tree.
 
     Trees are cut into ranges, so a crowded region is spread over tasks. The signatures next
     to a cut are compared once more across it.
     """
     order = f"concat(substring(signature, {2 * DEPTH} * tree + 1), substring(signature, 1, {2 * DEPTH} * tree))"
-    trees = classes.select("set_key", "n", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    rows = trees.select("tree", F.expr(order).alias("signed"), "set_key", "n")
-    names = ["a", "b", "agreeing", "tree", "signed", "n"]
+    trees = sets.select("set_key", "n", "group", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+    rows = trees.select("tree", F.expr(order).alias("signed"), "n", "set_key", "group")
 
     def compare(batches: Iterator[pa.RecordBatch], edges: bool = True) -> Iterator[pa.RecordBatch]:
-        last, begun = None, False
+        last = None
         for batch in batches:
             if not batch.num_rows:
                 continue
+            if edges and last is None:
+                yield edge(batch.slice(0, reach))
             rows = pa.Table.from_batches([last, batch] if last else [batch]).combine_chunks().to_batches()[0]
-            tree, key, n = (rows.column(c).to_numpy() for c in ("tree", "set_key", "n"))
-            signed = np.frombuffer(b"".join(rows.column("signed").to_pylist()), ">u2").reshape(-1, HASHES)
-            pairs = np.concatenate(neighbours(tree, key, n, signed, len(last) if last else 0), axis=1)
-            none = [pa.nulls(pairs.shape[1], t) for t in (pa.int32(), pa.binary(), pa.int64())]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, pairs), *none], names)
-            if edges and not begun:
-                yield edge(batch.slice(0, NEIGHBOURS))
-            begun, last = True, rows.slice(max(len(rows) - NEIGHBOURS, 0))
+            pairs = neighbours(rows, len(last) if last else 0, reach)
+            none = [pa.nulls(pairs.shape[1], rows.column(c).type) for c in _ROW]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, pairs), *none], _PAIR + _ROW)
+            last = rows.slice(max(len(rows) - reach, 0))
         if edges and last:
             yield edge(last)
 
     def edge(rows: pa.RecordBatch) -> pa.RecordBatch:
         none = pa.nulls(len(rows), pa.int64())
-        return pa.RecordBatch.from_arrays([rows.column("set_key"), none, none, *[rows.column(c) for c in names[3:]]], names)
+        own = [rows.column("set_key"), none, rows.column("group"), none, none]
+        return pa.RecordBatch.from_arrays([*own, *[rows.column(c) for c in _ROW]], _PAIR + _ROW)
 
+    pair = ", ".join(f"{c} long" for c in _PAIR)
     ranged = rows.repartitionByRange("tree", "signed", "set_key").sortWithinPartitions("tree", "signed", "set_key")
-    found = written(ranged.mapInArrow(compare, f"{_PAIR}, tree int, signed binary, n long"), "neighbours")
+    found = written(ranged.mapInArrow(compare, f"{pair}, tree int, signed binary, n long"), "neighbours")
     # A few rows for each range.
-    edges = found.where("signed is not null").select("tree", "signed", F.col("a").alias("set_key"), "n").distinct()
+    edges = found.where("signed is not null").select("tree", "signed", "n", F.col("a").alias("set_key"), F.col("in_a").alias("group")).distinct()
     edges = edges.coalesce(1).sortWithinPartitions("tree", "signed", "set_key")
-    across = edges.mapInArrow(lambda batches: (b.select(names[:3]) for b in compare(batches, edges=False)), _PAIR)
-    pairs = found.where("signed is null").select("a", "b", "agreeing").union(across)
-    return pairs.where("a <> b").groupBy("a", "b").agg(F.max("agreeing").alias("agreeing"))
+    across = edges.mapInArrow(lambda batches: (b.select(_PAIR) for b in compare(batches, edges=False)), pair)
+    return found.where("signed is null").select(*_PAIR).union(across).distinct()
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -179,14 +178,16 @@ def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.mapInArrow(describe, "set_key long, shingles array<long>")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose full sets reach the similarity."""
+def merged(groups: DataFrame, pairs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The sets with their groups joined where a pair (a, b, in_a, in_b) reaches the similarity."""
     for side in ("a", "b"):
-        own = sets.select(F.col("set_key").alias(f"_{side}"), F.col("shingles").alias(f"set_{side}"))
+        own = shingles.select(F.col("set_key").alias(f"_{side}"), F.col("shingles").alias(f"set_{side}"))
         pairs = pairs.join(own, F.col(side) == F.col(f"_{side}"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - shared
-    return pairs.where(100 * shared >= PERCENT * union).select("a", "b")
+    links = pairs.where(100 * shared >= PERCENT * union).select(F.col("in_a").alias("a"), F.col("in_b").alias("b"))
+    joined = groups.join(connected_components(links), F.col("group") == F.col("node"), "left")
+    return written(joined.select("set_key", "id", "n", "signature", F.coalesce("component", "group").alias("group")), "groups")
 
 
 def group_near_copies(docs: DataFrame) -> DataFrame:
@@ -201,28 +202,28 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     described = written(describe_documents(docs), "signatures")
     known = described.where("n_shingles > 0 and doc_id is not null")
-    classes = known.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature"))
-    classes = written(classes, "signature-classes")
-    pairs = written(candidates(classes), "candidates")
-
-    ids = classes.select("set_key", "id")
-    paired = pairs.select("a").union(pairs.select("b")).distinct()
-    sets = written(full_sets(docs, ids.join(paired, F.col("set_key") == F.col("a"), "left_semi").select("id")).dropDuplicates(["set_key"]), "full-sets")
-    # The most alike partner of each set connects most of a group; other pairs matter only between components.
-    closest = pairs.groupBy("b").agg(F.max_by("a", F.struct("agreeing", "a")).alias("a"))
-    links = written(confirmed(closest.select("a", "b"), sets), "links")
-    joined = written(connected_components(links), "components")
+    groups = known.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature"))
+    groups = written(groups.withColumn("group", F.col("set_key")), "groups")
+
+    # Next neighbours first: the most alike partner of each set, then one pair for every two groups.
+    near = written(candidates(groups, 1), "candidates")
+    crowded = near.select("a").union(near.select("b")).distinct()
+    wanted = groups.join(crowded, F.col("set_key") == F.col("a"), "left_semi")
+    shingles = written(full_sets(docs, wanted.select("id")).dropDuplicates(["set_key"]), "full-sets")
+    near = near.where("agreeing > 0")
+    best = F.max(F.struct("agreeing", "a", "b", "in_a", "in_b")).alias("best")
+    groups = merged(groups, near.groupBy("b").agg(best).select("best.*"), shingles)
+    near = near.select("agreeing", "a", "b")
     for side in ("a", "b"):
-        own = joined.select(F.col("node").alias(f"_{side}"), F.col("component").alias(f"in_{side}"))
-        pairs = pairs.join(own, F.col(side) == F.col(f"_{side}"), "left")
-    apart = pairs.where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b")
-    links = links.union(written(confirmed(apart, sets), "links"))
-
-    for side in ("a", "b"):
-        own = ids.select(F.col("set_key").alias(f"_{side}"), F.col("id").alias(f"id_{side}"))
-        links = links.join(own, F.col(side) == F.col(f"_{side}"))
-    nodes = connected_components(links.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
-    named = ids.join(nodes, F.col("id") == F.col("node"), "left").select(F.col("set_key").alias("_key"), F.coalesce("component", "id").alias("component"))
+        own = groups.select(F.col("set_key").alias(f"_{side}"), F.col("group").alias(f"in_{side}"))
+        near = near.join(own, F.col(side) == F.col(f"_{side}"))
+    groups = merged(groups, near.where("in_a <> in_b").groupBy("in_a", "in_b").agg(best).select("best.*"), shingles)
+    # Then every pair of farther neighbours that lie in different groups still.
+    wanted = groups.join(crowded, F.col("set_key") == F.col("a"), "left_semi")
+    groups = merged(groups, candidates(wanted, NEIGHBOURS).where("agreeing > 0"), shingles)
+
+    smallest = groups.groupBy("group").agg(F.min("id").alias("component")).withColumnRenamed("group", "_group")
+    named = groups.join(smallest, F.col("group") == F.col("_group")).select(F.col("set_key").alias("_key"), "component")
     out = described.join(named, F.col("set_key") == F.col("_key"), "left")
     component = F.coalesce("component", "doc_id")
     kept = F.coalesce(F.col("doc_id") == component, component.isNull())
