@@ -8,8 +8,9 @@ from pyspark.sql import types as T
 from winscore.operators.clean import clean_export
 from winscore.plans.features import prepare_features, write_feature_table
 from winscore.plans.workspace import dataset_folder
-from winscore.schema import EXPORT_COLUMNS
+from winscore.schema import EXPORT_COLUMNS, UNUSED_COLUMNS
 from winscore.sources.csv_files import read_csv_table, write_csv_table
+from winscore.sources.export_files import read_export_files
 from winscore.sources.export_lines import line_report, parse_export_lines
 from winscore.sources.tables import read_table
 
@@ -49,3 +50,15 @@ def feature_table_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame
     write_csv_table(clean, path)
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in clean.schema.fields])
     return read_csv_table(spark, path, schema)
+
+
+def prepare_features_from_files(spark: SparkSession, files: str, out: str) -> DataFrame:
+    """Build the feature table at ``out`` from a folder of export files, replacing an earlier one.
+
+    The parsed rows are kept beside it. A file without a column that the features need stops
+    the job before anything is written.
+    """
+    rows = read_export_files(spark, files, needed=[c for c in EXPORT_COLUMNS if c not in UNUSED_COLUMNS])
+    rows.write.mode("overwrite").parquet(f"{out}/rows")
+    write_feature_table(prepare_features(spark.read.parquet(f"{out}/rows")), f"{out}/features")
+    return spark.read.parquet(f"{out}/features")

@@ -54,6 +54,9 @@ CLEAN_DROPPED = [
     "item_status", "status_reason", "sales_stage", "days_order_received",
 ]
 
+# Those of them that no derived column is made from.
+UNUSED_COLUMNS = ["pipeline_group", "active_pipeline_date", "status_reason", "sales_stage", "days_order_received"]
+
 # Status values after collapsing.
 WON, LOST, OPEN = "Won", "Lost", "In Progress"
 

@@ -1,6 +1,7 @@
 """Readers and writers: parquet tables, the raw export text, and lossless CSV."""
 
-from winscore.sources.csv_files import read_csv_table, read_export_csv, write_csv_table
+from winscore.sources.csv_files import read_csv_table, write_csv_table
+from winscore.sources.export_files import read_export_files
 from winscore.sources.tables import read_table
 
-__all__ = ["read_csv_table", "read_export_csv", "read_table", "write_csv_table"]
+__all__ = ["read_csv_table", "read_export_files", "read_table", "write_csv_table"]
