@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winscore.functions import (
@@ -30,12 +30,8 @@ CLEAN_COLUMNS = [
 ] + _DERIVED
 
 
-def type_export(raw: DataFrame) -> DataFrame:
-    """Cast the export's columns by name: ints, doubles and day-first dates, leniently.
-
-    One projection over the whole table; unreadable text becomes NULL. Columns are
-    found by name, so the input's column order does not matter.
-    """
+def typed_columns() -> list[Column]:
+    """The export's columns by name, cast leniently: ints, doubles and day-first dates."""
     typed = []
     for c in EXPORT_COLUMNS:
         if c in INT_COLUMNS:
@@ -46,7 +42,15 @@ def type_export(raw: DataFrame) -> DataFrame:
             typed.append(strict_date(F.col(c)).alias(c))
         else:
             typed.append(F.col(c).cast("string").alias(c))
-    return raw.select(*typed)
+    return typed
+
+
+def type_export(raw: DataFrame) -> DataFrame:
+    """Type a raw export in one projection; unreadable text becomes NULL.
+
+    Columns are found by name, so the input's column order does not matter.
+    """
+    return raw.select(*typed_columns())
 
 
 def clean_typed(typed: DataFrame) -> DataFrame:
