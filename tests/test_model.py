@@ -6,8 +6,9 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from winscore.operators.encode import labels_by_column, sanitizer
-from winscore.operators.model import fit_win_model, round_margins, score, tree_nodes
+from winscore.operators.encode import sanitizer
+from winscore.operators.model import fit_win_model, round_margins, score
+from winscore.plans import training
 from winscore.plans import win_model as W
 from winscore.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from winscore.sources.tables import read_table
@@ -19,7 +20,7 @@ def trained(spark, tiny_dir):
 
     folder = tempfile.mkdtemp(prefix="winscore-model-")
     raw = read_table(spark, tiny_dir, "crm_export")
-    return W.train_and_evaluate(spark, raw, folder), raw
+    return training.train_and_evaluate(spark, raw, folder), raw
 
 
 def test_metrics_and_trees(spark, trained):
@@ -57,7 +58,7 @@ def test_scoring_keeps_every_open_row(spark, trained):
 def test_reloaded_model_scores_identically(spark, trained):
     folder, _ = trained
     rows = spark.read.parquet(folder.closed)
-    fresh = W._IN_MEMORY[folder.root]
+    fresh = training.IN_MEMORY[folder.root]
     a = score(fresh, rows).select("item_id", F.col("win_probability").alias("a"))
     b = score(PipelineModel.load(folder.model), rows).select("item_id", F.col("win_probability").alias("b"))
     assert a.join(b, "item_id").where("a != b").count() == 0
@@ -65,8 +66,7 @@ def test_reloaded_model_scores_identically(spark, trained):
 
 def test_round_margins_reproduce_model(spark, trained):
     folder, _ = trained
-    labels = labels_by_column(spark.read.parquet(folder.vocabulary), CATEGORICAL_FEATURES)
-    margins = round_margins(tree_nodes(spark, folder.model), labels, CATEGORICAL_FEATURES, NUMERIC_FEATURES)
+    margins = round_margins(W.named_trees(spark, folder))
     rows = spark.read.parquet(folder.closed)
     mine = sanitizer(CATEGORICAL_FEATURES, NUMERIC_FEATURES).transform(rows).select(
         "item_id", (1 / (1 + F.exp(-2 * margins[-1]))).alias("p")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from winscore.plans.monitoring import category_mix_shift
-from winscore.plans.win_model import model_folder
+from winscore.plans.win_model import NoModel, model_folder
 from winscore.plans.workspace import input_fingerprint, latest_run, publish_run
 from winscore.sources.tables import read_table
 
@@ -12,10 +14,12 @@ def test_a_replaced_export_gets_a_new_model(spark, tiny_dir, scratch_dir):
     export = read_table(spark, tiny_dir, "crm_export")
     target = f"{scratch_dir}/crm_export.parquet"
     export.where("crc32(opportunity_id) % 4 <> 0").write.parquet(target)
-    first = model_folder(spark, scratch_dir, max_categories=5)
+    with pytest.raises(NoModel):
+        model_folder(spark, scratch_dir, max_categories=5)
+    first = model_folder(spark, scratch_dir, max_categories=5, train=True)
     assert model_folder(spark, scratch_dir, max_categories=5) == first
     export.write.mode("overwrite").parquet(target)
-    second = model_folder(spark, scratch_dir, max_categories=5)
+    second = model_folder(spark, scratch_dir, max_categories=5, train=True)
     rows = [spark.read.parquet(f.closed).count() for f in (first, second)]
     assert second != first and rows[0] < rows[1]
 

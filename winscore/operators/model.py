@@ -7,15 +7,14 @@ always class 1, whatever the class balance, and ``win_probability`` is P(Won).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from winscore.operators.encode import CLEAN, NUMBER, encoding_stages
 
@@ -85,15 +84,12 @@ def boosted_trees(model: PipelineModel) -> GBTClassificationModel:
 def importances(spark: SparkSession, model: PipelineModel, slots: DataFrame) -> DataFrame:
     """Impurity importance of every slot (0 for unused ones), named from ``slots``.
 
-    The importance vector is model metadata of one number per slot; it becomes a
-    DataFrame joined to the slot names.
+    The trees use few slots, and only those have an entry in the importance vector; they
+    become a DataFrame joined to the slot names.
     """
     vec = boosted_trees(model).featureImportances
-    dense = vec.toArray().tolist()
-    schema = T.StructType(
-        [T.StructField("slot", T.IntegerType()), T.StructField("importance", T.DoubleType())]
-    )
-    imp = spark.createDataFrame(list(enumerate(dense)), schema)
+    used = [(int(slot), float(value)) for slot, value in zip(vec.indices, vec.values)]
+    imp = spark.createDataFrame(used, "slot int, importance double")
     return slots.join(imp, "slot", "left").select(
         "slot", "feature", "kind", F.coalesce(F.col("importance"), F.lit(0.0)).alias("importance")
     )
@@ -144,51 +140,87 @@ def tree_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     )
 
 
-def _tree_expression(nodes: dict[int, dict], node_id: int, feature: dict[int, Column]) -> Column:
-    n = nodes[node_id]
-    if n["is_leaf"]:
-        return F.lit(float(n["prediction"]))
-    value = feature[n["slot"]]
-    if n["left_categories"] is not None:
-        goes_left = value.isin(*[float(x) for x in n["left_categories"]])
+def named_tree_nodes(spark: SparkSession, model_path: str, slots: DataFrame) -> DataFrame:
+    """The nodes of :func:`tree_nodes` with the name, kind and source column of their split's slot."""
+    return tree_nodes(spark, model_path).join(slots.select("slot", "feature", "kind", "source_column"), "slot", "left")
+
+
+def _collected_trees(nodes: DataFrame) -> tuple[list[dict[int, Row]], list[float]]:
+    """Nodes by number and weight of every tree; trees have at most 2^(depth + 1) nodes each."""
+    trees: dict[int, dict[int, Row]] = {}
+    weights: dict[int, float] = {}
+    for r in nodes.collect():
+        trees.setdefault(r["tree"], {})[r["node"]] = r
+        weights[r["tree"]] = r["tree_weight"]
+    return [trees[t] for t in sorted(trees)], [weights[t] for t in sorted(trees)]
+
+
+def _goes_left(node: Row) -> Column:
+    """Whether a row takes the left branch, from its sanitized input columns.
+
+    A category slot is 1.0 when the column holds that slot's value.
+    """
+    column = node["source_column"]
+    if node["kind"] == "binary":
+        value = F.when(F.col(f"{column}{CLEAN}") == node["feature"][len(column) + 1 :], 1.0).otherwise(0.0)
     else:
-        goes_left = value <= float(n["threshold"])
-    return F.when(
-        goes_left, _tree_expression(nodes, n["left_child"], feature)
-    ).otherwise(_tree_expression(nodes, n["right_child"], feature))
+        value = F.col(f"{column}{NUMBER}")
+    if node["left_categories"] is not None:
+        return value.isin(*[float(x) for x in node["left_categories"]])
+    return value <= float(node["threshold"])
 
 
-def round_margins(
-    tree_table: DataFrame,
-    labels: dict[str, list[str]],
-    categorical: Sequence[str],
-    numeric: Sequence[str],
-) -> list[Column]:
+def _by_leaf(tree: dict[int, Row], result: Callable[[list[Row]], Column], above: Sequence[Row] = (), at: int = 0) -> Column:
+    """A nested CASE over the tree that gives ``result`` of the nodes from the root to the row's leaf."""
+    node = tree[at]
+    path = [*above, node]
+    if node["is_leaf"]:
+        return result(path)
+    left, right = (_by_leaf(tree, result, path, node[side]) for side in ("left_child", "right_child"))
+    return F.when(_goes_left(node), left).otherwise(right)
+
+
+def round_margins(nodes: DataFrame) -> list[Column]:
     """Margin of the model made of the first r trees, for r = 1..rounds, as columns.
 
-    Each tree becomes a nested CASE expression over the sanitized input columns (a
-    category slot is 1.0 when the column holds that slot's value), so every round is
-    scored in one JVM projection. Trees are small (at most 2^(depth+1) nodes), so they
-    are collected to build the expressions. The probability is 1 / (1 + exp(-2 m)).
+    ``nodes`` are those of :func:`named_tree_nodes`. Every round is scored in one projection
+    over the sanitized input columns. The probability is 1 / (1 + exp(-2 m)).
     """
-    trees: dict[int, dict[int, dict]] = {}
-    weights: dict[int, float] = {}
-    for r in tree_table.collect():
-        trees.setdefault(r["tree"], {})[r["node"]] = r.asDict()
-        weights[r["tree"]] = r["tree_weight"]
-    used = {n["slot"] for nodes in trees.values() for n in nodes.values() if not n["is_leaf"]}
-    slot_value: dict[int, Column] = {}
-    offset = 0
-    for c in categorical:
-        for i, v in enumerate(labels[c]):
-            if offset + i in used:
-                slot_value[offset + i] = F.when(F.col(f"{c}{CLEAN}") == v, 1.0).otherwise(0.0)
-        offset += len(labels[c])
-    for i, c in enumerate(numeric):
-        slot_value[offset + i] = F.col(f"{c}{NUMBER}")
-    margins, total = [], None
-    for t in sorted(trees):
-        term = _tree_expression(trees[t], 0, slot_value) * F.lit(weights[t])
-        total = term if total is None else total + term
+    margins, total = [], F.lit(0.0)
+    for tree, weight in zip(*_collected_trees(nodes)):
+        total = total + _by_leaf(tree, lambda path: F.lit(float(path[-1]["prediction"]))) * F.lit(weight)
         margins.append(total)
     return margins
+
+
+def log_odds_parts(nodes: DataFrame) -> tuple[float, Column]:
+    """The base log-odds of a model, and each row's parts by source column.
+
+    A node's value is the tree's mean prediction there. Along a row's path, each split changes
+    the value, and the change belongs to the column that the split tests. The base is the sum
+    of the roots' values. The second result is an array of (feature, contribution) over all
+    columns the trees use, 0 for those without a split on the row's paths.
+    """
+    trees, weights = _collected_trees(nodes)
+    features = sorted({n["source_column"] for tree in trees for n in tree.values() if not n["is_leaf"]})
+    paths = []
+    for tree, weight in zip(trees, weights):
+
+        def parts(path: list[Row], scale: float = 2 * weight) -> Column:
+            sums = dict.fromkeys(features, 0.0)
+            for node, child in zip(path, path[1:]):
+                sums[node["source_column"]] += scale * (child["prediction"] - node["prediction"])
+            return F.array(*[F.lit(v) for v in sums.values()]).cast("array<double>")
+
+        paths.append(_by_leaf(tree, parts))
+    names = F.array(*[F.lit(f) for f in features]).cast("array<string>")
+
+    def added(own: Column) -> Column:
+        def total(i: Column) -> Column:
+            return F.aggregate(own, F.lit(0.0), lambda sofar, path: sofar + path[i])
+
+        return F.transform(names, lambda name, i: F.struct(name.alias("feature"), total(i).alias("contribution")))
+
+    # Inside transform, the paths are followed once for all columns.
+    base = sum(2 * weight * tree[0]["prediction"] for tree, weight in zip(trees, weights))
+    return float(base), F.transform(F.array(F.array(*paths)), added)[0]

@@ -134,6 +134,8 @@ def out_of_fold_stats(
         rest = F.coalesce(F.col(f"_t_sum_{name}"), F.lit(0.0)) - F.coalesce(
             F.col(f"_sum_{name}"), F.lit(0.0)
         )
+        # Money has two decimals; what is left beyond them is a residue of the subtraction.
+        rest = F.round(rest, 2)
         out.append(F.when(left > 0, rest).otherwise(F.lit(float(fill))).alias(target))
     stats = joined.select(*out)
     return stats.withColumn("hit_rate", rounded_share(F.col("value_won"), F.col("value_lost"), scale))

@@ -12,13 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from winscore.plans.features import prepare_features, write_feature_table
-from winscore.plans.win_model import (
-    ModelFolder,
-    score_open,
-    scored_schema,
-    train_and_evaluate,
-    write_scored_csv,
-)
+from winscore.plans.training import ModelFolder, train_and_evaluate
+from winscore.plans.win_model import score_open, scored_schema, write_scored_csv
 from winscore.plans.workspace import dataset_folder, input_fingerprint, mark_step, step_done
 from winscore.sources.csv_files import read_csv_table
 from winscore.sources.tables import read_table

@@ -1,21 +1,12 @@
 """Jobs of the win model: train and evaluate, score open items, explain the model.
 
-A trained model lives in one folder with everything needed to use it again:
-
-* ``model``          - the fitted ``PipelineModel`` (encoders and boosted trees)
-* ``segment_stats``  - the leak-free segment statistics the model was trained with
-* ``vocabulary``     - the category indexes behind the one-hot slots
-* ``closed``         - the labelled closed rows with their split (lineage cut here)
-* ``closed_scores``  - the model's scores of those rows
-* ``metrics``, ``importance``, ``top_features`` - the evaluation and explanation
-
-Scoring jobs read the saved model and statistics and never train.
+Only the training jobs train. All others read the last model saved for the present rows
+(see :mod:`winscore.plans.training`) and stop with :class:`NoModel` where there is none.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,40 +22,13 @@ from winscore.operators.encode import (
     sanitizer,
     sparse_entries,
 )
-from winscore.operators.model import (
-    BoostingParams,
-    fit_win_model,
-    importances,
-    round_margins,
-    score,
-    top_features,
-    tree_nodes,
-)
-from winscore.operators.segments import (
-    EMPTY_SEGMENT,
-    attach_segment_stats,
-    hit_rate_by,
-    out_of_fold_stats,
-)
+from winscore.operators.model import named_tree_nodes, round_margins, score
+from winscore.operators.segments import EMPTY_SEGMENT, attach_segment_stats
 from winscore.operators.splits import labeled, open_items, with_split
 from winscore.plans.features import prepare_features
-from winscore.plans.workspace import (
-    dataset_folder,
-    input_fingerprint,
-    latest_run,
-    mark_step,
-    publish_run,
-    step_token,
-)
-from winscore.schema import (
-    CATEGORICAL_FEATURES,
-    LOST,
-    NUMERIC_FEATURES,
-    OPEN,
-    SEGMENT_KEYS,
-    SEGMENT_VALUES,
-    WON,
-)
+from winscore.plans.training import IN_MEMORY, METRIC_COLUMNS, ModelFolder, train_and_evaluate
+from winscore.plans.workspace import dataset_folder, input_fingerprint, latest_run, publish_run, step_token
+from winscore.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES, OPEN, SEGMENT_KEYS, SEGMENT_VALUES
 from winscore.sources.csv_files import read_csv_table, write_csv_table
 from winscore.sources.tables import read_table
 
@@ -72,51 +36,12 @@ from winscore.sources.tables import read_table
 SCORED_COLUMNS = [c for c in CLEAN_COLUMNS if c != "status"] + SEGMENT_VALUES + [
     "prediction", "win_probability",
 ]
-METRIC_COLUMNS = ["split", "rows", "auc", "accuracy", "precision", "recall", "weighted_f1"]
-
-# Fitted models of this process, by folder, so a check can compare with the saved copy.
-_IN_MEMORY: dict[str, PipelineModel] = {}
 # Models loaded from storage, by (path, training token).
 _LOADED: dict[tuple[str, str | None], PipelineModel] = {}
 
 
-@dataclass(frozen=True)
-class ModelFolder:
-    """Paths of one trained model's artifacts."""
-
-    root: str
-
-    @property
-    def model(self) -> str:
-        return f"{self.root}/model"
-
-    @property
-    def segment_stats(self) -> str:
-        return f"{self.root}/segment_stats"
-
-    @property
-    def vocabulary(self) -> str:
-        return f"{self.root}/vocabulary"
-
-    @property
-    def closed(self) -> str:
-        return f"{self.root}/closed"
-
-    @property
-    def closed_scores(self) -> str:
-        return f"{self.root}/closed_scores"
-
-    @property
-    def metrics(self) -> str:
-        return f"{self.root}/metrics"
-
-    @property
-    def importance(self) -> str:
-        return f"{self.root}/importance"
-
-    @property
-    def top_features(self) -> str:
-        return f"{self.root}/top_features"
+class NoModel(LookupError):
+    """No win model has been trained on the present rows."""
 
 
 def scored_schema() -> T.StructType:
@@ -139,89 +64,6 @@ def scored_schema() -> T.StructType:
     return T.StructType(fields)
 
 
-def train_and_evaluate(
-    spark: SparkSession,
-    raw: DataFrame,
-    folder: str,
-    max_categories: int | None = None,
-    params: BoostingParams = BoostingParams(),
-    folds: int = 5,
-    fit_partitions: int | None = None,
-) -> ModelFolder:
-    """Train the win model on closed training rows, evaluate it, save it with its statistics.
-
-    Segment statistics come from open and training rows only; they are saved with the
-    model and give the features of held-out and open rows (a segment the training data
-    never saw counts as an empty one). A training row's own statistics leave out its
-    fold of opportunities (``folds`` folds of the split hash), so no row's features
-    contain its own outcome; otherwise small segments turn the statistics into the
-    label and the trees learn nothing that carries over to new items.
-
-    The fit works on ``fit_partitions`` parts of the rows, dealt by item, by default as many
-    as the session's shuffle partitions; the fitted trees do not depend on the cluster.
-
-    The labelled rows are written once and read back, so the fit, the metrics and the
-    explanation all start from that table instead of recomputing the cleaning.
-    """
-    out = ModelFolder(folder)
-    clean = with_split(clean_export(raw))
-    closed_train = F.col("status").isin(WON, LOST) & (F.col("split") == "train")
-    feeding = clean.where((F.col("status") == OPEN) | closed_train).withColumn(
-        "fold", F.when(closed_train, F.col("bucket") % folds)
-    )
-    hit_rate_by(feeding, SEGMENT_KEYS).write.mode("overwrite").parquet(out.segment_stats)
-    stats = spark.read.parquet(out.segment_stats)
-    fold_stats = out_of_fold_stats(feeding, "fold", SEGMENT_KEYS)
-
-    labelled = labeled(clean)
-    train_rows = attach_segment_stats(
-        labelled.where(F.col("split") == "train").withColumn("fold", F.col("bucket") % folds),
-        fold_stats,
-        [*SEGMENT_KEYS, "fold"],
-    ).drop("fold")
-    test_rows = attach_segment_stats(
-        labelled.where(F.col("split") == "test"), stats, SEGMENT_KEYS, unseen_fill=EMPTY_SEGMENT
-    )
-    columns = [c for c in CLEAN_COLUMNS if c != "status"] + SEGMENT_VALUES + ["won", "bucket", "split"]
-    train_rows.select(*columns).unionByName(test_rows.select(*columns)).write.mode(
-        "overwrite"
-    ).parquet(out.closed)
-    closed = spark.read.parquet(out.closed)
-    train = closed.where(F.col("split") == "train")
-
-    category_vocabulary(train, CATEGORICAL_FEATURES, max_categories).write.mode(
-        "overwrite"
-    ).parquet(out.vocabulary)
-    vocab = spark.read.parquet(out.vocabulary)
-    labels = labels_by_column(vocab, CATEGORICAL_FEATURES)
-
-    parts = fit_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fit_rows = train.repartition(parts, "item_id").persist()
-    try:
-        model = fit_win_model(fit_rows, labels, CATEGORICAL_FEATURES, NUMERIC_FEATURES, params)
-    finally:
-        fit_rows.unpersist()
-    model.write().overwrite().save(out.model)
-    _IN_MEMORY[folder] = model
-
-    score(model, closed).select(
-        "item_id", "opportunity_id", "sales_org", "split", "won", "win_probability", "prediction"
-    ).write.mode("overwrite").parquet(out.closed_scores)
-    scored = spark.read.parquet(out.closed_scores)
-    counted = metrics.count_metrics(scored, "won", "prediction", ["split"])
-    auc = metrics.roc_auc_exact(scored, "won", "win_probability", ["split"]).select("split", "auc")
-    counted.join(auc, "split", "left").select(*METRIC_COLUMNS).write.mode("overwrite").parquet(
-        out.metrics
-    )
-    slots = feature_slots(spark, vocab, CATEGORICAL_FEATURES, NUMERIC_FEATURES)
-    importances(spark, model, slots).write.mode("overwrite").parquet(out.importance)
-    top_features(spark.read.parquet(out.importance), 15).write.mode("overwrite").parquet(
-        out.top_features
-    )
-    mark_step(spark, folder, "trained")
-    return out
-
-
 def model_folder(
     spark: SparkSession,
     data_dir: str,
@@ -230,11 +72,10 @@ def model_folder(
     raw: DataFrame | None = None,
     train: bool = False,
 ) -> ModelFolder:
-    """The model trained on a data folder's present rows.
+    """The last model trained on a data folder's present rows, or with ``train`` a new one.
 
-    It is trained first with ``train``, and where no finished model of these very rows is
-    saved; a model of replaced input is never used. Each training run has a folder of its
-    own and is published when it is complete.
+    A model of replaced input is never used. Each training run has a folder of its own and is
+    published when it is complete.
     """
     job = "win_model" if max_categories is None else f"win_model_top{max_categories}"
     if source != "crm_export":
@@ -242,11 +83,12 @@ def model_folder(
     folder = dataset_folder(spark, data_dir, job)
     data = raw if raw is not None else read_table(spark, data_dir, source)
     fingerprint = input_fingerprint(data)
-    run = None if train else latest_run(spark, folder, fingerprint)
-    if run is None:
+    if train:
         run = f"{folder}/run-{uuid.uuid4().hex[:12]}"
         train_and_evaluate(spark, data, run, max_categories)
         publish_run(spark, folder, fingerprint, run)
+    elif (run := latest_run(spark, folder, fingerprint)) is None:
+        raise NoModel(f"no win model for the present rows of {source} in {data_dir}: train one first")
     return ModelFolder(run)
 
 
@@ -262,23 +104,26 @@ def load_model(spark: SparkSession, folder: ModelFolder) -> PipelineModel:
     return _LOADED[key]
 
 
-def open_feature_rows(spark: SparkSession, raw: DataFrame, folder: ModelFolder) -> DataFrame:
-    """Open rows of an export with the statistics saved beside the model.
+def with_saved_statistics(clean: DataFrame, folder: ModelFolder) -> DataFrame:
+    """Cleaned rows with the segment statistics saved beside the model.
 
     A row whose four segment keys are present but whose segment is not in the saved
     statistics counts as an empty segment; a row with a NULL key gets NULL statistics.
     """
-    stats = raw.sparkSession.read.parquet(folder.segment_stats)
+    stats = clean.sparkSession.read.parquet(folder.segment_stats)
+    return attach_segment_stats(clean, stats, SEGMENT_KEYS, unseen_fill=EMPTY_SEGMENT)
+
+
+def open_feature_rows(raw: DataFrame, folder: ModelFolder) -> DataFrame:
+    """Open rows of an export with the features the saved model needs."""
     # A collapsed status is 'In Progress' exactly when the raw one is, and a filter on the
     # raw column reaches the parquet scan; the cleaning then runs on open rows only.
-    rows = open_items(clean_export(raw.where(F.col("item_status") == OPEN)))
-    return attach_segment_stats(rows, stats, SEGMENT_KEYS, unseen_fill=EMPTY_SEGMENT)
+    return with_saved_statistics(open_items(clean_export(raw.where(F.col("item_status") == OPEN))), folder)
 
 
 def score_open(spark: SparkSession, raw: DataFrame, folder: ModelFolder) -> DataFrame:
     """Score every open item of ``raw`` with the saved model; one row per open row."""
-    model = load_model(spark, folder)
-    return score(model, open_feature_rows(spark, raw, folder)).select(*SCORED_COLUMNS)
+    return score(load_model(spark, folder), open_feature_rows(raw, folder)).select(*SCORED_COLUMNS)
 
 
 def write_scored_csv(spark: SparkSession, scored: DataFrame, path: str) -> DataFrame:
@@ -354,12 +199,10 @@ def score_test_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open items scored by the model in memory and by its saved and reloaded copy."""
-    folder = model_folder(spark, data_dir)
-    if folder.root not in _IN_MEMORY:
-        folder = model_folder(spark, data_dir, train=True)
-    in_memory, reloaded = _IN_MEMORY[folder.root], PipelineModel.load(folder.model)
-    rows = open_feature_rows(spark, read_table(spark, data_dir, "crm_export"), folder)
+    """Train the model, then score open items by it in memory and by its saved and reloaded copy."""
+    folder = model_folder(spark, data_dir, train=True)
+    in_memory, reloaded = IN_MEMORY[folder.root], PipelineModel.load(folder.model)
+    rows = open_feature_rows(read_table(spark, data_dir, "crm_export"), folder)
     first = score(in_memory, rows).withColumnRenamed("win_probability", "_p_memory").drop(
         "prediction"
     )
@@ -442,13 +285,15 @@ def sparse_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return sparse_entries(rows, labels, CATEGORICAL_FEATURES, NUMERIC_FEATURES, "item_id")
 
 
+def named_trees(spark: SparkSession, folder: ModelFolder) -> DataFrame:
+    """The saved model's tree nodes, each split named by the feature it tests."""
+    slots = feature_slots(spark, spark.read.parquet(folder.vocabulary), CATEGORICAL_FEATURES, NUMERIC_FEATURES)
+    return named_tree_nodes(spark, folder.model, slots)
+
+
 def gbt_model_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node of the fitted trees, with its split feature named, threshold and leaf value."""
-    folder = model_folder(spark, data_dir)
-    vocab = spark.read.parquet(folder.vocabulary)
-    slots = feature_slots(spark, vocab, CATEGORICAL_FEATURES, NUMERIC_FEATURES)
-    nodes = tree_nodes(spark, folder.model)
-    return nodes.join(slots.select("slot", "feature"), "slot", "left").select(
+    return named_trees(spark, model_folder(spark, data_dir)).select(
         "tree", "tree_weight", "node", "is_leaf", "slot", "feature", "threshold",
         "left_categories", "left_child", "right_child", "prediction", "gain", "rows",
     )
@@ -457,17 +302,13 @@ def gbt_model_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def gbt_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area and log loss per split after each boosting round of the trained model."""
     folder = model_folder(spark, data_dir)
-    labels = labels_by_column(spark.read.parquet(folder.vocabulary), CATEGORICAL_FEATURES)
-    margins = round_margins(
-        tree_nodes(spark, folder.model), labels, CATEGORICAL_FEATURES, NUMERIC_FEATURES
-    )
     rows = sanitizer(CATEGORICAL_FEATURES, NUMERIC_FEATURES).transform(
         spark.read.parquet(folder.closed)
     )
     per_round = F.array(
         *[
             F.struct(F.lit(r + 1).alias("round"), m.alias("margin"))
-            for r, m in enumerate(margins)
+            for r, m in enumerate(round_margins(named_trees(spark, folder)))
         ]
     )
     long = rows.select("split", "won", F.explode(per_round).alias("r")).select(
@@ -478,4 +319,3 @@ def gbt_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return auc.join(loss, ["split", "round"]).select(
         "split", F.col("round").cast("int").alias("round"), "rows", "auc", "log_loss"
     )
-
