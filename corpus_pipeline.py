@@ -32,8 +32,8 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with surrogates for personal data."""
-    return surrogates.without_personal_data(docs)
+    """Documents with surrogates for personal data, by a key of this run."""
+    return surrogates.without_personal_data(docs, surrogates.new_key())
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -71,7 +72,7 @@ def test_surrogates_keep_format_and_identity(spark):
     # The people, addresses and numbers here are invented for the test.
     text = "Mr John Smith (j.smith@mail.example.com, +1 (555) 555-0123) paid 4111111111111111 from 10.0.0.7"
     rows = [(1, text), (2, "Ask Mr Smith or J.Smith@mail.example.com"), (3, "nothing here in 2020"), (4, None), (5, "")]
-    done = {r["doc_id"]: r for r in surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    done = {r["doc_id"]: r for r in surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
     new = done[1]["text"]
     assert not any(x in new for x in ("Smith", "j.smith", "555-0123", "4111111111111111", "10.0.0.7"))
     assert [done[k]["text"] for k in (3, 4, 5)] == ["nothing here in 2020", None, ""]
@@ -85,7 +86,7 @@ def test_names_are_replaced_wherever_they_stand():
     # The people here are invented for the test.
     text = "Smith was late. Mr John Smith came. Smith said John Smith's smithy, not Smithson's, is John's. Mail Smith@mail.example.com"
     new, n = surrogates.with_surrogates(text, {}, "k")
-    first, last = surrogates.surrogate("male", "John Smith", 0, "k").split()
+    first, last = surrogates.replacement("male", "John Smith", {}, "k").split()
     assert new.startswith(f"{last} was late. Mr {first} {last} came. {last} said {first} {last}'s smithy, not Smithson's, is {first}'s. Mail ")
     assert "Smith@" not in new and n == 6
     assert surrogates.with_surrogates("Ask Mr Smith\nThe dog is the best. The end.", {}, "k")[0].endswith(" dog is the best. The end.")
@@ -99,10 +100,32 @@ def test_national_phone_numbers_are_found():
         assert [(k, text[a:b]) for k, a, b in surrogates.find_entities(text)] == [("phone", number)], number
         new = surrogates.surrogate("phone", number, 0, "k")
         assert new != number and [len(x) for x in new.split()] == [len(x) for x in number.split()] and (new[0] == "0") == (number[0] == "0")
-    for other in ("01-02-2020", "01.02.2020 15:30", "2020-01-02 03:04:05", "01/02/2020", "pages 123 456", "0.12345678", "1 000 000", "(2020) 12345"):
+    for other in ("01-02-2020", "01.02.2020 15:30", "2020-01-02 03:04:05", "01/02/2020", "pages 123 456", "0.12345678", "1 000 000", "(2020) 12345", "pages 100-1200", "part 555.1234", "token: required"):
         assert surrogates.find_entities(other) == [], other
 
 
+def test_one_person_keeps_one_surrogate_after_a_collision():
+    # The people here are invented for the test.
+    text = "Mr Smith met Mr John Smith and Mr Kevin Smith. Smith left."
+    new, _ = surrogates.with_surrogates(text, {"surname:smith": 2, "male:kevin": 1}, "k")
+    last = surrogates.surrogate("surname", "Smith", 2, "k")
+    john, kevin = surrogates.surrogate("male", "John", 0, "k"), surrogates.surrogate("male", "Kevin", 1, "k")
+    assert new == f"Mr {last} met Mr {john} {last} and Mr {kevin} {last}. {last} left." and john != kevin
+
+
+def test_first_names_stay_apart(spark):
+    names = [f"name{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(100)]
+    again = {r["value"]: r["attempt"] for r in surrogates.redrawn(spark.createDataFrame([(1, "male", n) for n in names], "doc_id long, kind string, value string"), "k").collect()}
+    assert len({surrogates.surrogate("male", n, again.get(n, 0), "k") for n in names}) == 100
+
+
+def test_long_words_take_little_time():
+    start = time.monotonic()
+    for text in ("x1" * 500_000, "a.b-" * 250_000, "password=" + "x" * 1_000_000, "1" * 1_000_000):
+        surrogates.find_entities(f"{text} 2020")
+    assert time.monotonic() - start < 8
+
+
 def test_no_two_values_share_a_surrogate(spark, monkeypatch):
     values = spark.createDataFrame([(1, "phone", f"555{k:04d}") for k in range(3000)], "doc_id long, kind string, value string")
     again = {r["value"]: r["attempt"] for r in surrogates.redrawn(values, "k").collect()}
@@ -148,6 +171,6 @@ def test_archive_round_trip(spark):
 
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
-    assert surrogates.replace_personal_data(empty).isEmpty()
+    assert surrogates.replace_personal_data(empty, "k").isEmpty()
     assert language_id.add_languages(empty, language_id.learn_languages(empty.selectExpr("text", "source as lang"))).isEmpty()
     assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string")).isEmpty()

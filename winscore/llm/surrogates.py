@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -23,8 +24,6 @@ from pyspark.sql import functions as F
 
 from winscore.llm.runtime import put_back, read_documents, set_aside, ship_package, with_fields, written
 
-DEFAULT_KEY = "winscore"
-
 _TITLES = {
     "male": r"Mr\.?|Sir|Herr|Monsieur|Señor|Sr\.|Г-н|Господин",
     "female": r"Mrs\.?|Ms\.?|Miss|Frau|Madame|Mme|Mlle|Señora|Sra\.|Г-жа|Госпожа",
@@ -32,18 +31,20 @@ _TITLES = {
 _NAME = r"[^\W\d_a-zа-яß-ÿ][^\W\d_]+(?:-[^\W\d_]+)?"
 # National numbers: area code in brackets or not, then the subscriber's number in usual groups.
 _AREA = r"(?:\(0[1-9]\d{0,4}\) ?|0[1-9]\d{0,4}(?: ?[/-] ?| ))"
+# A subscriber's number alone is one only after such a word.
+_CALLED = "|".join(f"(?<=[{w[0]}{w[0].lower()}]{w[1:]}{end})" for w in ("Call", "Phone", "Tel", "Fax", "Mobile") for end in (" ", ": ", r"\. "))
 _NATIONAL = "|".join([
     r"\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}",
     r"\d{3}[ .-]\d{3}[ .-]\d{4}",
-    r"\d{3}[.-]\d{4}",
+    rf"(?:{_CALLED})\d{{3}}[.-]\d{{4}}",
     r"(?:8[ -]?)?\(\d{3,4}\)[ -]?\d{2,3}-\d\d-\d\d",
     r"(?<!\d[.,:/-])0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})",
     rf"(?<!\d[.,:/-]){_AREA}(?:\d{{5,9}}(?:-\d{{1,4}})?|\d{{3,4}}[ -]\d{{3,5}}|\d{{3}} \d\d \d\d|\d\d(?: \d\d){{2,3}})",
     r"(?<!\d[.,:/-])0[1-9]\d{8,9}",
 ])
 _PATTERNS = {
-    "email": r"(?P<email>[\w.+%-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,})",
-    "secret": r"(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)[\"']?\s*[=:]\s*[\"']?(?P<secret>[\w+/=.-]{6,})",
+    "email": r"(?<![\w.+%-])(?P<email>[\w.+%-]++@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,})",
+    "secret": r"(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)[\"']?\s*[=:]\s*[\"']?(?P<secret>(?=[+/=.a-zA-Z_-]*\d)[\w+/=.-]{6,})",
     "key": r"\b(?P<key>(?:AKIA|ghp_|sk_|sk-)\w{12,})",
     "ip": r"(?<![\d.])(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?![\d.]*\d)",
     "card": r"(?<!\d)(?P<card>\d{4}([ -]?)\d{4}\7\d{4}\7\d{1,7})(?!\d)",
@@ -69,7 +70,15 @@ _LETTERS = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдежз
 
 def canonical(kind: str, value: str) -> str:
     """What makes two mentions the same entity: digits of numbers, lower-cased words otherwise."""
-    return re.sub(r"\D", "", value) if kind in ("card", "phone") else value.lower() if kind in ("email", "male", "female") else value
+    return re.sub(r"\D", "", value) if kind in ("card", "phone") else value.lower() if kind in ("email", "male", "female", "surname") else value
+
+
+def entity_parts(kind: str, value: str) -> list[tuple[str, str]]:
+    """What of a mention has a surrogate of its own: first names and the surname of a person, else all of it."""
+    if kind not in ("male", "female"):
+        return [(kind, value)]
+    *first, last = value.split()
+    return [*[(kind, f) for f in first], ("surname", last)]
 
 
 def _draws(key: str, *parts: object) -> Callable[[int], int]:
@@ -111,10 +120,10 @@ def _put_digits(value: str, digits: str) -> str:
 
 
 def surrogate(kind: str, value: str, attempt: int, key: str) -> str:
-    """The ``attempt``-th surrogate of a value, in the format of this mention."""
+    """The ``attempt``-th surrogate of a value (a part of a mention), in its format."""
     same = canonical(kind, value)
-    if kind in ("male", "female"):
-        return _other_name(kind, value, attempt, key)
+    if kind in ("male", "female", "surname"):
+        return _other_name(kind, same, _script(value), attempt, key)
     draw = _draws(key, kind, same, attempt)
     if kind == "email":
         name, _, domain = value.partition("@")
@@ -134,15 +143,18 @@ def surrogate(kind: str, value: str, attempt: int, key: str) -> str:
     return _same_format(value, draw)
 
 
-def _other_name(gender: str, value: str, attempt: int, key: str) -> str:
-    """First name of the same gender, surname of the same script; equal surnames stay equal."""
-    *first, last = value.split()
-    script = _script(value)
-    draw = _draws(key, "surname", last.lower(), attempt)
-    syllables = _SYLLABLES[script]
-    family = "".join(syllables[draw(len(syllables))] for _ in range(3 + attempt)).capitalize()
-    names = FIRST_NAMES[gender, script].split()
-    return " ".join([*[names[_draws(key, gender, f.lower(), attempt)(len(names))] for f in first], family])
+def _other_name(kind: str, name: str, script: str, attempt: int, key: str) -> str:
+    """A first name of the same gender, or a surname, in the same script; later attempts are longer."""
+    draw = _draws(key, kind, name, attempt)
+    if kind == "surname":
+        return "".join(_SYLLABLES[script][draw(len(_SYLLABLES[script]))] for _ in range(3 + attempt)).capitalize()
+    names = FIRST_NAMES[kind, script].split()
+    return "-".join(names[draw(len(names))] for _ in range(1 + attempt))
+
+
+def replacement(kind: str, value: str, attempts: dict[str, int], key: str) -> str:
+    """What a mention becomes; ``attempts`` has those of "kind:value" parts that are not 0."""
+    return " ".join(surrogate(k, v, attempts.get(f"{k}:{canonical(k, v)}", 0), key) for k, v in entity_parts(kind, value))
 
 
 def find_entities(text: str) -> list[tuple[str, int, int]]:
@@ -168,7 +180,7 @@ def with_surrogates(text: str, attempts: dict[str, int], key: str) -> tuple[str,
     found, surnames, others = [], {}, {}
     for kind, a, b in find_entities(text):
         value = text[a:b]
-        new = surrogate(kind, value, attempts.get(f"{kind}:{canonical(kind, value)}", 0), key)
+        new = replacement(kind, value, attempts, key)
         found.append((a, b, new))
         if kind in ("male", "female"):
             *first, last = value.split()
@@ -199,7 +211,8 @@ def _entities(docs: DataFrame) -> DataFrame:
             rows = set()
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py() or ""
-                rows.update((doc_id, kind, canonical(kind, text[a:b])) for kind, a, b in find_entities(text))
+                parts = (part for kind, a, b in find_entities(text) for part in entity_parts(kind, text[a:b]))
+                rows.update((doc_id, kind, canonical(kind, value)) for kind, value in parts)
             columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.string(), pa.string()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "kind", "value"])
 
@@ -233,10 +246,12 @@ def redrawn(entities: DataFrame, key: str) -> DataFrame:
         )
 
 
-def replace_personal_data(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """The documents with surrogates in ``text`` and the number of replacements in ``n_replaced``.
 
-    Needs doc_id and text; other columns stay. Texts without personal data are unchanged,
+    The key decides all surrogates, and with it guesses at the original values can be tested:
+    keep it secret, and use it again only where surrogates have to match. Needs doc_id and text;
+    other columns stay. Texts are searched whole, in time that grows with their length. Texts without personal data are unchanged,
     null texts stay null. An input column ``n_replaced`` is replaced.
     """
     ship_package(docs.sparkSession)
@@ -263,12 +278,17 @@ def replace_personal_data(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
     return marked.mapInArrow(replace, with_fields(docs.schema, {"n_replaced": "long"}))
 
 
-def without_personal_data(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
+def without_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """The documents with surrogates in ``text``, with the input's own columns."""
     aside, renamed = set_aside(docs, ["n_replaced", "_attempts", "_doc"])
     return put_back(replace_personal_data(aside, key), docs.columns, renamed)
 
 
-def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document of the folder with surrogates for personal data."""
-    return replace_personal_data(read_documents(spark, folder, "doc_id", "text"))
+def new_key() -> str:
+    """A random key, for surrogates that need not match those of other runs."""
+    return secrets.token_hex(32)
+
+
+def pseudonymous_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Every document of the folder with surrogates for personal data, by a new key unless one is given."""
+    return replace_personal_data(read_documents(spark, folder, "doc_id", "text"), key or new_key())
