@@ -15,6 +15,7 @@ that remain cannot reach the similarity any more.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +34,10 @@ PERCENT = 75
 #: size. The order decides only how much work there is, never what is found.
 COMMON_TEXTS = 8
 COMMON_TABLE = 200_000
+COUNTED_TEXTS = 2_000
 PARTNERS_PER_TREE = 500
 #: By how much the number of pivots of an unsettled group grows from round to round.
-PIVOTS_STEP = 64
+PIVOTS_STEP = 8
 
 _COMMON = np.int64(1 << 62)
 
@@ -116,13 +118,13 @@ def similar_sets(pivot: np.ndarray, sets: list[np.ndarray]) -> list[int]:
 
 
 def common_shingles(docs: DataFrame) -> np.ndarray:
-    """Shingles repeated across texts, rarest first; counted over all texts, as many as meet in one batch."""
+    """Shingles repeated across texts, rarest first; counted over all texts, some thousand at a time."""
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(text_sets(batch.column("text"), np.zeros(0, np.int64)))
-            if sets:
-                values, counts = np.unique(np.concatenate(sets), return_counts=True)
+            sets = text_sets(batch.column("text"), np.zeros(0, np.int64))
+            while some := list(islice(sets, COUNTED_TEXTS)):
+                values, counts = np.unique(np.concatenate(some), return_counts=True)
                 keep = counts > 1
                 yield pa.RecordBatch.from_arrays([pa.array(values[keep]), pa.array(counts[keep])], ["shingle", "texts"])
 
@@ -215,42 +217,51 @@ def plausible_pairs(pairs: DataFrame, prefixes: DataFrame) -> DataFrame:
     return pairs.where((100 + PERCENT) * possible >= PERCENT * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
-def verified_links(pairs: DataFrame, docs: DataFrame, classes: DataFrame, common: Broadcast) -> DataFrame:
-    """The pairs (a, b) of set keys that reach the similarity, as pairs of document ids.
+def stored_sets(docs: DataFrame, wanted: DataFrame, common: Broadcast) -> DataFrame:
+    """(key, codes): the whole sets of the documents with the wanted ids, each set once."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for codes in text_sets(batch.column("text"), common.value):
+                sets = pa.ListArray.from_arrays(pa.array([0, len(codes)], pa.int32()), pa.array(codes))
+                yield pa.RecordBatch.from_arrays([pa.array([set_key(codes)]), sets], ["key", "codes"])
+
+    texts = docs.join(wanted, F.col("doc_id") == F.col("id"), "left_semi").select("text")
+    return texts.mapInArrow(describe, "key long, codes array<long>").dropDuplicates(["key"])
+
+
+def verified_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) of set keys that reach the similarity.
 
     Partners of a pivot ``a`` are split into trees of about ``PARTNERS_PER_TREE``, each with
-    a copy of the pivot's text.
+    a copy of the pivot.
     """
-    sizes = pairs.groupBy(F.col("a").alias("_a")).agg(F.ceil(F.count("*") / PARTNERS_PER_TREE).alias("trees"))
-    dealt = pairs.join(sizes, F.col("a") == F.col("_a")).select("a", "b", F.pmod(F.xxhash64("b"), F.col("trees")).alias("tree"))
-    wanted = dealt.select("a", "tree", F.col("b").alias("key")).union(dealt.select("a", "tree", "a").distinct())
-    wanted = written(wanted.join(classes, F.col("key") == F.col("set_key")).select("a", "tree", "key", "id"), "tree-members")
-    texts = wanted.join(docs.select(F.col("doc_id").alias("_id"), "text"), F.col("id") == F.col("_id"))
-    texts = texts.select("a", "tree", (F.col("a") != F.col("key")).alias("partner"), "key", "id", "text")
-    grown = texts.repartition("a", "tree").sortWithinPartitions("a", "tree", "partner")
+    sizes = pairs.groupBy(F.col("a").alias("pivot")).agg(F.ceil(F.count("*") / PARTNERS_PER_TREE).alias("trees"))
+    dealt = pairs.join(sizes, F.col("a") == F.col("pivot")).select("a", "b", F.pmod(F.xxhash64("b"), F.col("trees")).alias("tree"))
+    members = dealt.select("a", "tree", F.col("b").alias("member")).union(dealt.select("a", "tree", "a").distinct())
+    grown = members.join(sets, F.col("member") == F.col("key")).select("a", "tree", (F.col("a") != F.col("key")).alias("partner"), "key", "codes")
+    grown = grown.repartition("a", "tree").sortWithinPartitions("a", "tree", "partner")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, pivot, pivot_id = None, None, None
+        tree, pivot = None, np.zeros(0, np.int64)
         for batch in batches:
-            a, salt, partner, key, ids = (batch.column(k).to_pylist() for k in range(5))
+            a, salt, partner, key = (batch.column(k).to_pylist() for k in range(4))
             waiting: list[tuple[int, np.ndarray]] = []
             links: list[tuple[int, int]] = []
 
             def settle() -> None:
-                if pivot is not None and waiting:
-                    links.extend((pivot_id, waiting[k][0]) for k in similar_sets(pivot, [s for _, s in waiting]))
+                links.extend((tree[0], waiting[k][0]) for k in similar_sets(pivot, [s for _, s in waiting]))
                 waiting.clear()
 
-            for k, codes in enumerate(text_sets(batch.column("text"), common.value)):
+            for k, codes in enumerate(batch.column("codes")):
+                codes = codes.values.to_numpy()
                 if (a[k], salt[k]) != tree:
                     settle()
-                    tree, pivot = (a[k], salt[k]), None
-                if set_key(codes) != key[k]:
-                    continue  # another text under the same document id
+                    tree = (a[k], salt[k])
                 if partner[k]:
-                    waiting.append((ids[k], codes))
+                    waiting.append((key[k], codes))
                 else:
-                    pivot, pivot_id = codes, ids[k]
+                    pivot = codes
             settle()
             yield pa.RecordBatch.from_arrays([pa.array([x[s] for x in links], pa.int64()) for s in (0, 1)], ["a", "b"])
 
@@ -278,12 +289,14 @@ def group_documents(docs: DataFrame) -> DataFrame:
     by_id = filled.select("doc_id", "set_key").distinct().groupBy("doc_id").agg(F.collect_set("set_key").alias("keys")).where(F.size("keys") > 1)
     by_id = by_id.select("doc_id", F.explode("keys").alias("key")).join(classes, F.col("key") == F.col("set_key"))
     links = written(by_id.select(F.col("doc_id").alias("a"), F.col("id").alias("b")), "verified-links")
+    wanted = classes.join(met, F.col("set_key") == F.col("_key"), "left_semi")
+    whole = written(stored_sets(docs, wanted.select("id"), common), "whole-sets")
 
     pairs = shared.where(_can_meet("n", "place", "pivot_n", "pivot_place")).select(F.col("pivot").alias("a"), F.col("set_key").alias("b")).distinct()
     groups, settled = None, 1
     while True:
         pairs = written(plausible_pairs(pairs, prefixes), "pairs")
-        found = written(verified_links(pairs, docs, classes, common), "verified-links") if not pairs.isEmpty() else pairs.limit(0)
+        found = pairs if pairs.isEmpty() else written(_as_ids(verified_links(pairs, whole), classes), "verified-links")
         if groups is None or not found.isEmpty():
             links = links.union(found)
             nodes = written(connected_components(links), "components")
@@ -298,6 +311,14 @@ def group_documents(docs: DataFrame) -> DataFrame:
     return named.select("doc_id", "n_shingles", component.alias("component_id"))
 
 
+def _as_ids(links: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links between sets as links between the first documents that have them."""
+    for side in ("a", "b"):
+        first = classes.select(F.col("set_key").alias(f"key_{side}"), F.col("id").alias(f"id_{side}"))
+        links = links.join(first, F.col(side) == F.col(f"key_{side}"))
+    return links.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+
+
 def _unsettled(groups: DataFrame, classes: DataFrame, nodes: DataFrame, settled: int) -> DataFrame:
     """Groups of sets that share a shingle and still lie in several components.
 
