@@ -17,7 +17,7 @@ import numpy as np
 import regex
 
 NEVER = np.int64(1 << 40)
-CACHED_WORDS = 800_000
+CACHED_WORDS = 200_000
 #: A letter beyond the Latin ones handled here; the first of its two bytes marks a border.
 _BREAK = "\u01ff"
 _LATIN = re.compile(r"[\x00-\x1b\x20-\u017f]*")
