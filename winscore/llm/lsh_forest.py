@@ -174,7 +174,8 @@ def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 sets = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([pa.array(set_keys(values, counts)), sets], ["set_key", "shingles"])
 
-    texts = docs.join(wanted, F.col("doc_id") == F.col("id"), "left_semi").select("text")
+    # Written first, the ids show their size, and a short list goes to the texts instead of the texts to it.
+    texts = docs.join(written(wanted, "wanted-texts"), F.col("doc_id") == F.col("id"), "left_semi").select("text")
     return texts.mapInArrow(describe, "set_key long, shingles array<long>")
 
 
@@ -209,7 +210,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     near = written(candidates(groups, 1), "candidates")
     crowded = near.select("a").union(near.select("b")).distinct()
     wanted = groups.join(crowded, F.col("set_key") == F.col("a"), "left_semi")
-    shingles = written(full_sets(docs, wanted.select("id")).dropDuplicates(["set_key"]), "full-sets")
+    shingles = written(full_sets(docs, wanted.select("id")), "full-sets")
     near = near.where("agreeing > 0")
     best = F.max(F.struct("agreeing", "a", "b", "in_a", "in_b")).alias("best")
     groups = merged(groups, near.groupBy("b").agg(best).select("best.*"), shingles)

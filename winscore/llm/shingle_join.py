@@ -218,7 +218,7 @@ def plausible_pairs(pairs: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 
 def stored_sets(docs: DataFrame, wanted: DataFrame, common: Broadcast) -> DataFrame:
-    """(key, codes): the whole sets of the documents with the wanted ids, each set once."""
+    """(key, codes): the whole sets of the documents with the wanted ids."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -226,8 +226,9 @@ def stored_sets(docs: DataFrame, wanted: DataFrame, common: Broadcast) -> DataFr
                 sets = pa.ListArray.from_arrays(pa.array([0, len(codes)], pa.int32()), pa.array(codes))
                 yield pa.RecordBatch.from_arrays([pa.array([set_key(codes)]), sets], ["key", "codes"])
 
-    texts = docs.join(wanted, F.col("doc_id") == F.col("id"), "left_semi").select("text")
-    return texts.mapInArrow(describe, "key long, codes array<long>").dropDuplicates(["key"])
+    # Written first, the ids show their size, and a short list goes to the texts instead of the texts to it.
+    texts = docs.join(written(wanted, "wanted-texts"), F.col("doc_id") == F.col("id"), "left_semi").select("text")
+    return texts.mapInArrow(describe, "key long, codes array<long>")
 
 
 def verified_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -289,13 +290,18 @@ def group_documents(docs: DataFrame) -> DataFrame:
     by_id = filled.select("doc_id", "set_key").distinct().groupBy("doc_id").agg(F.collect_set("set_key").alias("keys")).where(F.size("keys") > 1)
     by_id = by_id.select("doc_id", F.explode("keys").alias("key")).join(classes, F.col("key") == F.col("set_key"))
     links = written(by_id.select(F.col("doc_id").alias("a"), F.col("id").alias("b")), "verified-links")
-    wanted = classes.join(met, F.col("set_key") == F.col("_key"), "left_semi")
-    whole = written(stored_sets(docs, wanted.select("id"), common), "whole-sets")
 
     pairs = shared.where(_can_meet("n", "place", "pivot_n", "pivot_place")).select(F.col("pivot").alias("a"), F.col("set_key").alias("b")).distinct()
-    groups, settled = None, 1
+    groups, settled, whole = None, 1, None
     while True:
         pairs = written(plausible_pairs(pairs, prefixes), "pairs")
+        if not pairs.isEmpty():
+            paired = pairs.select("a").union(pairs.select("b")).distinct()
+            if whole is not None:
+                paired = paired.join(whole.select("key"), F.col("a") == F.col("key"), "left_anti")
+            wanted = classes.join(paired, F.col("set_key") == F.col("a"), "left_semi").select("id")
+            more = written(stored_sets(docs, wanted, common), "whole-sets")
+            whole = more if whole is None else whole.union(more)
         found = pairs if pairs.isEmpty() else written(_as_ids(verified_links(pairs, whole), classes), "verified-links")
         if groups is None or not found.isEmpty():
             links = links.union(found)
