@@ -25,6 +25,8 @@ from winscore.llm.runtime import read_documents, ship_package, written
 
 MIN_DOCUMENTS = 3
 TOP_TERMS = 200
+#: Text counted at once; larger pieces leave fewer partial counts to add up.
+COUNTED_BYTES = 2 << 20
 #: Shares held at once while the sources of a language are compared.
 CELLS = 1_000_000
 
@@ -102,7 +104,7 @@ def term_counts(docs: DataFrame) -> DataFrame:
             names = [pa.array([key[k] for key in numbers], pa.string()) for k in (0, 1)]
             none = pa.array(np.zeros(len(numbers), np.int64))
             yield pa.RecordBatch.from_arrays([*names, pa.array([""] * len(numbers), pa.string()), none, none], ["lang", "source", "term", "count", "documents"])
-            for texts in text_chunks(batch.column("text")):
+            for texts in text_chunks(batch.column("text"), COUNTED_BYTES):
                 texts.data = LOWER[texts.data]
                 for groups, starts, lengths, counts, documents in count_runs(texts, group[texts.first :]):
                     columns = [n.take(pa.array(groups)) for n in names]
