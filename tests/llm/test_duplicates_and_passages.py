@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from tests.llm.rows import SCHEMA, odd_documents, prose
 from winscore.llm import decontamination, shingle_join
 from winscore.llm.components import connected_components
@@ -102,6 +106,59 @@ def test_passages_cut_at_their_end_are_found(spark):
     assert {(r["doc_id"], r["item_id"], r["similarity"]) for r in found.collect()} == {(k, k, 0.75) for k, _ in items}
 
 
+def best_window(text: list[str], item: list[str]) -> float:
+    """The highest weighted shingle similarity of any item-sized window of the text."""
+    def runs(words):
+        return Counter(tuple(words[k : k + 5]) for k in range(len(words) - 4))
+
+    wanted, best = runs(item), 0.0
+    for start in range(-len(item), len(text)):
+        own = runs(text[max(start, 0) : start + len(item)])
+        shared = (own & wanted).total()
+        best = max(best, shared / (own.total() + wanted.total() - shared))
+    return best
+
+
+def test_passages_equal_a_search_of_all_windows(spark):
+    draw = random.Random(5)
+    # Made-up items that begin with the same words.
+    items = {k: (prose(899, 8) + " " + prose(600 + k, 12 + 3 * k)).split() for k in range(15)}
+    rows = []
+    for k, item in items.items():
+        for edits in range(5):
+            words = list(item)
+            for _ in range(edits):
+                at = draw.randrange(len(words))
+                words[at : at + draw.randint(0, 1)] = [f"edit{len(rows)}"] * draw.randint(0, 2)
+            before, after = draw.choice([(0, 20), (30, 0), (25, 25)])
+            rows.append((len(rows), " ".join([*prose(len(rows), before).split(), *words, *prose(len(rows) + 999, after).split()]), "s"))
+    expected = {}
+    for doc_id, text, _ in rows:
+        for k, item in items.items():
+            if (similarity := best_window(text.split(), item)) >= 0.75:
+                expected[doc_id, k] = round(similarity, 9)
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id long, text string")
+    found = decontamination.find_passages(spark.createDataFrame(rows, SCHEMA), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]): round(r["similarity"], 9) for r in found} == expected and len(expected) > 30
+
+
+def test_shared_wording_of_items_proposes_few_windows(spark):
+    # Made-up items: 2,000 questions that begin alike, and documents with that beginning.
+    opening = prose(899, 10)
+    benchmark = spark.createDataFrame([(k, f"{opening} {prose(5000 + k, 30)}") for k in range(2000)], "item_id long, text string")
+    rows = [(k, f"{prose(k, 40)} {opening} {prose(k + 300, 40)}", "s") for k in range(200)] + [(900, f"{opening} {prose(5007, 30)}", "s")]
+    hashed = spark.createDataFrame(rows, SCHEMA).select("doc_id", decontamination.word_hashes(F.col("text")).alias("words"))
+    windows = decontamination.propose_windows(hashed.withColumn("content", F.xxhash64("words")), decontamination.benchmark_items(benchmark))
+    proposed = windows.collect()
+    assert any((r["doc_id"], r["start"]) == (900, 0) for r in proposed) and len(proposed) < len(rows) * 2000 / 100
+
+
+def test_short_items_are_found_as_whole_texts(spark):
+    docs = spark.createDataFrame([(1, "Too short!", "a"), (2, "this is too short to tell", "a"), (3, "short too", "a")], SCHEMA)
+    found = decontamination.find_passages(docs, spark.createDataFrame([(4, "too short"), (4, "too short"), (5, "")], "item_id long, text string"))
+    assert [(r["doc_id"], r["item_id"], r["similarity"]) for r in found.collect()] == [(1, 4, 1.0)]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert shingle_join.group_documents(empty).isEmpty()

@@ -1,16 +1,17 @@
 """Find benchmark passages inside documents, exact or slightly changed.
 
-Every five-word shingle of a document that occurs in a benchmark item proposes a window
-as long as the item, placed as the item's shingle stands in it. Windows get a SimHash
-fingerprint of their words. Fingerprints are cut into one block more than the Hamming
-radius, so two within the radius agree in a block at least: joining on blocks finds them
-all. Candidates are then verified by the exact similarity of their shingles, weighted by
-how often each occurs. Everything is expressed with DataFrame functions.
+A window that is similar enough to an item shares at least one of the item's rarest
+shingles, however they are chosen; those propose the windows to look at, each for its own
+item. Windows get a SimHash fingerprint of their words. Fingerprints are cut into one block
+more than the Hamming radius, so two within the radius agree in a block at least: joining
+on item and block finds them all. Candidates are then verified by the exact similarity of
+their shingles, weighted by how often each occurs. Everything is expressed with DataFrame
+functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from winscore.llm.runtime import read_documents, written
@@ -20,8 +21,6 @@ SIMILARITY = 0.75
 #: Fingerprints of 64 bits that differ in at most this many are compared exactly.
 RADIUS = 20
 BLOCK_BITS = 64 // (RADIUS + 1)
-#: Shingle tables up to this many rows are broadcast; larger ones are joined by a shuffle.
-BROADCAST_SHINGLES = 1_000_000
 
 
 def word_hashes(text: Column) -> Column:
@@ -31,9 +30,10 @@ def word_hashes(text: Column) -> Column:
 
 
 def shingles(hashes: Column) -> Column:
-    """Hashes of all runs of ``SHINGLE`` words, in order."""
-    starts = F.when(F.size(hashes) >= SHINGLE, F.sequence(F.lit(0), F.size(hashes) - SHINGLE)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(SHINGLE)]))
+    """Hashes of all runs of ``SHINGLE`` words, in order; of fewer words, the whole sequence as one."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - SHINGLE, F.lit(0)))
+    runs = F.transform(starts, lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(SHINGLE)]))
+    return F.when(F.size(hashes) > 0, runs).otherwise(F.array().cast("array<bigint>"))
 
 
 def fingerprint(words: str) -> Column:
@@ -57,25 +57,50 @@ def weighted_similarity(a: str, b: str) -> Column:
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
-    """Items with fingerprint and shingles. Items under ``SHINGLE`` words are too short to tell and left out."""
-    items = benchmark.where(F.col("item_id").isNotNull()).select("item_id", word_hashes(F.col("text")).alias("words"))
+    """Distinct items with words, each with a key of its own, its fingerprint and its shingles."""
+    items = benchmark.where(F.col("item_id").isNotNull()).select("item_id", word_hashes(F.col("text")).alias("words")).distinct()
     items = items.select("item_id", "words", F.size("words").alias("length"), shingles(F.col("words")).alias("item_shingles"))
-    items = items.where(F.col("length") >= SHINGLE).withColumn("fingerprint", fingerprint("words"))
-    return written(items.drop("words"), "benchmark-items")
+    items = items.where("length > 0").withColumn("fingerprint", fingerprint("words"))
+    return written(items.select(F.xxhash64("item_id", "words").alias("item"), *items.drop("words").columns), "benchmark-items")
+
+
+def telling_shingles(items: DataFrame) -> DataFrame:
+    """The rarest shingles of every item, one more than a similar window can lack: shingle, item, at.
+
+    A window has no more words than the item, so at ``SIMILARITY`` it shares at least that
+    part of the item's shingles. Wording that many items have in common is seldom among them.
+    """
+    places = items.select("item", F.posexplode("item_shingles").alias("at", "shingle"))
+    uses = places.groupBy("shingle").agg(F.count("*").alias("uses"))
+    rarest = Window.partitionBy("item").orderBy("uses", "shingle", "at")
+    total = F.count("*").over(Window.partitionBy("item"))
+    ranked = places.join(uses, "shingle").select("shingle", "item", "at", F.row_number().over(rarest).alias("rank"), total.alias("total"))
+    return written(ranked.where(F.col("rank") <= F.floor(F.col("total") * (1 - SIMILARITY)) + 1).drop("rank", "total"), "benchmark-shingles")
 
 
 def propose_windows(hashed: DataFrame, items: DataFrame) -> DataFrame:
-    """Distinct (doc_id, start, length) of item-sized windows that share a shingle with an item."""
-    places = items.select("length", F.posexplode("item_shingles").alias("at", "shingle"))
-    places = written(places.groupBy("shingle").agg(F.collect_set(F.struct("at", "length")).alias("places")), "benchmark-shingles")
-    if places.count() <= BROADCAST_SHINGLES:
-        places = F.broadcast(places)
-    found = hashed.select("doc_id", F.posexplode(shingles(F.col("words"))).alias("position", "shingle")).join(places, "shingle")
-    return (
-        found.select("doc_id", "position", F.explode("places").alias("place"))
-        .select("doc_id", (F.col("position") - F.col("place.at")).alias("start"), F.col("place.length").alias("length"))
-        .distinct()
-    )
+    """Item-sized windows around shared telling shingles: doc_id, item, start, length, window (word hashes).
+
+    Where words were added or left out, the parts of a passage stand differently against
+    the item; windows begin wherever a shared shingle near the telling one places them, and
+    everywhere between. At both ends of a text, windows may reach beyond it and hold fewer words.
+    """
+    found = hashed.select("doc_id", "content", F.posexplode(shingles(F.col("words"))).alias("position", "shingle"))
+    found = found.join(telling_shingles(items), "shingle")
+    found = written(found.select("doc_id", "content", "item", (F.col("position") - F.col("at")).alias("near")).distinct(), "benchmark-places")
+    places = found.join(items.select("item", "length", "item_shingles"), "item").withColumnsRenamed({"doc_id": "_doc", "content": "_content"})
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("content") == F.col("_content"))
+    around = places.join(hashed, same).withColumn("slack", F.ceil(F.col("length") / 4).cast("int"))
+    around = around.withColumn("first", F.greatest(F.col("near") - F.col("slack"), F.lit(0)))
+    around = around.withColumn("around", F.expr("slice(words, first + 1, near - first + length + slack)")).withColumn("own", shingles(F.col("around")))
+    placed = "transform(own, (s, i) -> if(array_contains(item_shingles, s), first + i + 1 - cast(array_position(item_shingles, s) as int), null))"
+    around = around.withColumn("placed", F.expr(f"array_append(filter({placed}, p -> abs(p - near) <= slack), near)"))
+    earliest = "if(first = 0, -slack, array_min(placed))"
+    latest = "if(near + length + slack > size(words), near + slack, array_max(placed))"
+    start = F.explode(F.expr(f"sequence({earliest}, {latest})")).alias("start")
+    starts = around.select("doc_id", "item", "length", "first", "around", start)
+    window = F.expr("slice(around, greatest(start, 0) - first + 1, length + least(start, 0))")
+    return starts.select("doc_id", "item", "start", "length", window.alias("window"))
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -83,22 +108,20 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     One row per pair, for its most similar window. ``docs`` needs doc_id and text, and
     ``benchmark`` item_id and text. Rows with equal doc_id count as one document, and so do
-    those without an id; null texts hold nothing. Clean documents have no row.
+    those without an id; null and empty texts hold nothing. Clean documents have no row.
+    Texts are read whole, however long. An item of fewer than ``SHINGLE`` words says too
+    little inside a text: it is found where it is the whole text.
     """
-    hashed = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
+    hashed = docs.select("doc_id", word_hashes(F.col("text")).alias("words")).withColumn("content", F.xxhash64("words"))
     items = benchmark_items(benchmark)
-    windows = written(propose_windows(hashed, items), "benchmark-windows")
-    places = windows.withColumnRenamed("doc_id", "_doc")
-    own = hashed.join(places, F.col("doc_id").eqNullSafe(F.col("_doc"))).withColumn(
-        "window", F.expr("slice(words, greatest(start, 0) + 1, length + least(start, 0))")
-    )
-    marked = written(own.select("doc_id", "start", "length", "window", fingerprint("window").alias("fingerprint")), "benchmark-fingerprints")
-    near = with_blocks(marked).alias("w").join(with_blocks(items).alias("i"), ["length", "block", "block_value"])
+    windows = propose_windows(hashed, items).withColumn("fingerprint", fingerprint("window")).where("size(window) > 0")
+    windows = written(windows.withColumn("own", shingles(F.col("window"))).drop("window").distinct(), "benchmark-windows")
+    near = with_blocks(windows).alias("w").join(with_blocks(items).alias("i"), ["item", "block", "block_value"])
     near = near.where(F.bit_count(F.col("w.fingerprint").bitwiseXOR(F.col("i.fingerprint"))) <= RADIUS)
     # A pair may agree in several blocks; it is verified where it agrees first.
     difference = "shiftright(w.fingerprint ^ i.fingerprint, k * {0}) & {1}L".format(BLOCK_BITS, (1 << BLOCK_BITS) - 1)
     near = near.where(F.expr(f"forall(sequence(0, {RADIUS}), k -> k >= block or ({difference}) <> 0)"))
-    compared = near.select("doc_id", "item_id", "start", "length", shingles(F.col("window")).alias("own"), "item_shingles")
+    compared = near.select("doc_id", "item_id", "start", "w.length", "own", "item_shingles")
     compared = compared.withColumn("similarity", weighted_similarity("own", "item_shingles")).where(F.col("similarity") >= SIMILARITY)
     best = F.max_by(F.struct("start", "length", "similarity"), F.struct("similarity", -F.col("start"))).alias("best")
     return compared.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
