@@ -1,12 +1,15 @@
 """URL filter: host rules first, then a ratio of two character language models.
 
-Two smoothed variable-order Markov models are taught: one by URLs whose host holds a word
-known from unwanted sites, one by the other URLs that no rule blocks. A URL without a rule
-is judged by the difference of its log-likelihoods per character, against a threshold
-calibrated on the taught URLs. Everything is expressed with DataFrame functions.
+Two smoothed variable-order Markov models are taught: one by sites whose host holds a word
+known from unwanted sites, one by the other sites that no rule blocks. A site is a host with
+a path in which digits are alike, so that hosts count by their variety, not by their pages.
+A URL without a rule is judged by the difference of its site's log-likelihoods per character.
+Hosts are dealt into folds, and each is judged by models that its own fold did not teach:
+a host never vouches for itself, and the threshold is calibrated on honest ratios.
+Everything is expressed with DataFrame functions.
 
 Each character is predicted from the longest context that was taught. That estimate is
-written as a sum of steps, one for every context length, so a URL's ratio is the plain sum
+written as a sum of steps, one for every context length, so a site's ratio is the plain sum
 of one weight per n-gram it holds: a join and an aggregation.
 """
 
@@ -18,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from winscore.llm.runtime import written
+from winscore.llm.runtime import set_aside, written
 
 #: n-grams of one character up to this many; the last character is the one predicted.
 ORDER = 5
@@ -26,8 +29,8 @@ ORDER = 5
 PRIOR = 2.0
 ALPHABET = 64.0
 START, END = "\x02", "\x03"
-#: n-gram tables up to this many rows are broadcast; larger ones are joined by a shuffle.
-BROADCAST_NGRAMS = 500_000
+#: Parts that hosts are dealt into; each part is judged by models that the others taught.
+FOLDS = 16
 # Words in the host names of unwanted sites.
 UNWANTED = ["adult", "ads", "bets", "casino", "pills", "porn", "spam", "viagra", "warez"]
 
@@ -75,10 +78,14 @@ def with_rules(urls: DataFrame, rules: list[HostRule]) -> DataFrame:
     return urls.withColumn("rule", name).withColumn("rule_verdict", verdict)
 
 
-def url_ngrams(url: Column) -> Column:
-    """All n-grams of 1 to ``ORDER`` characters of a URL between its start and end marks; digits are alike."""
-    plain = F.translate(F.lower(F.coalesce(url, F.lit(""))), "123456789", "000000000")
-    text = F.concat(F.lit(START * (ORDER - 1)), plain, F.lit(END))
+def url_site(host: Column, path: Column) -> Column:
+    """Host and path, lower-cased, with every number as 0."""
+    return F.regexp_replace(F.lower(F.concat(host, path)), "[0-9]+", "0")
+
+
+def site_ngrams(site: Column) -> Column:
+    """All n-grams of 1 to ``ORDER`` characters of a site between its start and end marks."""
+    text = F.concat(F.lit(START * (ORDER - 1)), site, F.lit(END))
     ends = F.sequence(F.lit(ORDER), F.length(text))
 
     def ending_at(end: Column) -> Column:
@@ -87,42 +94,48 @@ def url_ngrams(url: Column) -> Column:
     return F.flatten(F.transform(ends, ending_at))
 
 
+def _counts_without_fold(taught: DataFrame) -> DataFrame:
+    """Per fold and n-gram, how often the sites of all other folds hold it: gram, fold, yes, no."""
+    grams = taught.select("fold", F.explode(site_ngrams(F.col("site"))).alias("gram"), F.col("accepted").cast("int").alias("yes"))
+    own = grams.groupBy("gram", "fold").agg(F.sum("yes").alias("yes"), F.sum(1 - F.col("yes")).alias("no"))
+    by_fold = F.map_from_entries(F.collect_list(F.struct("fold", F.struct("yes", "no")))).alias("own")
+    every = own.groupBy("gram").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"), by_fold)
+    every = every.select("*", F.explode(F.sequence(F.lit(0), F.lit(FOLDS - 1))).alias("fold"))
+    left = [(F.col(c) - F.coalesce(F.expr(f"own[fold].{c}"), F.lit(0))).alias(c) for c in ("yes", "no")]
+    return every.select("gram", "fold", *left).where("yes + no > 0")
+
+
 def ngram_weights(taught: DataFrame) -> DataFrame:
-    """What each taught n-gram adds to the log-ratio of the predicted character.
+    """What each n-gram adds to the log-ratio of the predicted character: fold, gram, weight.
 
-    ``taught`` has one row per URL with ``url`` and ``accepted``. In both models the
-    estimate of a longer context is smoothed with that of the next shorter one; an
+    ``taught`` has one row per site with ``site``, ``fold`` and ``accepted``. In both models
+    the estimate of a longer context is smoothed with that of the next shorter one; an
     n-gram's weight is the difference the longer context makes to the ratio.
     """
-    grams = taught.select(F.explode(url_ngrams(F.col("url"))).alias("gram"), F.col("accepted").cast("int").alias("yes"))
-    counts = written(
-        grams.groupBy("gram").agg(F.sum("yes").alias("yes"), F.sum(1 - F.col("yes")).alias("no")), "url-ngrams"
-    )
-    context = Window.partitionBy(F.length("gram"), F.expr("left(gram, length(gram) - 1)"))
+    counts = written(_counts_without_fold(taught), "url-ngrams")
+    context = Window.partitionBy("fold", F.length("gram"), F.expr("left(gram, length(gram) - 1)"))
     totals = written(counts.select("*", *[F.sum(c).over(context).alias(f"{c}_context") for c in ("yes", "no")]), "url-contexts")
     levels = []
     for n in range(1, ORDER + 1):
-        own = totals.where(F.length("gram") == n)
+        own = totals.where(F.length("gram") == n).withColumn("shorter", F.expr("substring(gram, 2)"))
         if n == 1:
             own = own.select("*", F.lit(1 / ALPHABET).alias("yes_below"), F.lit(1 / ALPHABET).alias("no_below"))
         else:
-            below = levels[-1].select(F.col("gram").alias("shorter"), F.col("p_yes").alias("yes_below"), F.col("p_no").alias("no_below"))
-            own = own.join(below, F.expr("substring(gram, 2)") == F.col("shorter"))
+            below = levels[-1].select("fold", F.col("gram").alias("shorter"), F.col("p_yes").alias("yes_below"), F.col("p_no").alias("no_below"))
+            own = own.join(below, ["fold", "shorter"])
         estimates = [
             ((F.col(c) + PRIOR * F.col(f"{c}_below")) / (F.col(f"{c}_context") + PRIOR)).alias(f"p_{c}") for c in ("yes", "no")
         ]
-        levels.append(own.select("gram", "yes_below", "no_below", *estimates))
+        levels.append(own.select("fold", "gram", "yes_below", "no_below", *estimates))
     step = F.log(F.col("p_yes") / F.col("p_no")) - F.log(F.col("yes_below") / F.col("no_below"))
-    return written(reduce(DataFrame.union, levels).select("gram", step.alias("weight")), "url-weights")
+    return written(reduce(DataFrame.union, levels).select("fold", "gram", step.alias("weight")), "url-weights")
 
 
-def log_ratios(urls: DataFrame, weights: DataFrame) -> DataFrame:
-    """Per distinct non-null ``url``: log-likelihood ratio per character, positive for accepted-looking URLs."""
-    if weights.count() <= BROADCAST_NGRAMS:
-        weights = F.broadcast(weights)
-    grams = urls.where("url is not null").distinct().select("url", F.explode(url_ngrams(F.col("url"))).alias("gram"))
-    sums = grams.join(weights, "gram").groupBy("url").agg(F.sum("weight").alias("total"))
-    return sums.select("url", (F.col("total") / (F.length("url") + 1)).alias("log_ratio"))
+def log_ratios(sites: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per distinct ``site`` and ``fold``: log-likelihood ratio per character, positive for accepted-looking sites."""
+    grams = sites.select("site", "fold", F.explode(site_ngrams(F.col("site"))).alias("gram"))
+    sums = grams.join(weights, ["fold", "gram"], "left").groupBy("site", "fold").agg(F.sum(F.coalesce("weight", F.lit(0.0))).alias("total"))
+    return sums.select("site", "fold", (F.col("total") / (F.length("site") + 1)).alias("log_ratio"))
 
 
 def _threshold(taught: DataFrame) -> float:
@@ -143,20 +156,22 @@ def judge_urls(pages: DataFrame, rules: list[HostRule] = RULES, unwanted: list[s
     """The pages with host, path, rule, verdict and ``log_ratio``.
 
     ``verdict`` is the rule's, else ``allow`` where the log-likelihood ratio per character
-    reaches the calibrated threshold. Without taught URLs of both kinds there is nothing to
-    compare, and URLs without a rule are allowed; so is a null URL. Input columns with the
-    names of added ones are replaced, and repeated rows are kept.
+    reaches the calibrated threshold. Without taught sites of both kinds there is nothing to
+    compare, and URLs without a rule are allowed; so are URLs without a host, null ones
+    included. Input columns with the names of added ones are replaced, and repeated rows are kept.
     """
-    pages = pages.drop("host", "path", "rule", "rule_verdict", "log_ratio", "verdict")
+    pages, renamed = set_aside(pages.drop("host", "path", "rule", "rule_verdict", "log_ratio", "verdict"), ["site", "fold"])
     ruled = with_rules(pages.withColumn("host", url_host(F.col("url"))).withColumn("path", url_path(F.col("url"))), rules)
+    ruled = ruled.withColumn("site", url_site(F.col("host"), F.col("path"))).withColumn("fold", F.pmod(F.xxhash64("host"), F.lit(FOLDS)).cast("int"))
     bad = F.col("host").rlike(rf"(^|[.-])({'|'.join(unwanted)})([.-]|$)") if unwanted else F.lit(False)
-    taught = ruled.where(F.col("url").isNotNull() & (bad | ~F.col("rule_verdict").eqNullSafe(F.lit("block"))))
-    taught = taught.select("url", (~bad).alias("accepted"))
-    ratios = written(log_ratios(ruled.select("url"), ngram_weights(taught)), "url-ratios")
-    threshold = _threshold(taught.join(ratios, "url"))
-    scored = ruled.join(ratios.withColumnRenamed("url", "_url"), F.col("url") == F.col("_url"), "left").drop("_url")
+    kind = F.when(bad, False).when(~F.col("rule_verdict").eqNullSafe(F.lit("block")), True)
+    sites = ruled.where("host != ''").groupBy("site", "fold").agg(F.min(kind).alias("accepted"))
+    sites = written(sites, "url-sites").repartition(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), "site")
+    ratios = written(log_ratios(sites, ngram_weights(sites.where("accepted is not null"))), "url-ratios")
+    threshold = _threshold(sites.where("accepted is not null").join(ratios, ["site", "fold"]))
     by_ratio = F.when(F.coalesce("log_ratio", F.lit(float("inf"))) >= threshold, "allow").otherwise("block")
-    return scored.withColumn("verdict", F.coalesce("rule_verdict", by_ratio)).drop("rule_verdict")
+    scored = ruled.join(ratios, ["site", "fold"], "left").withColumn("verdict", F.coalesce("rule_verdict", by_ratio))
+    return scored.drop("site", "fold", "rule_verdict").withColumnsRenamed(renamed)
 
 
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
