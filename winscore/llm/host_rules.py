@@ -125,7 +125,8 @@ def judge_documents(docs: DataFrame, text: str = "text", host: str = "source") -
     Input columns with the name of an added column are replaced. An empty table gives an
     empty table, and repeated rows are judged like any other.
     """
-    counted = add_word_counts(docs.drop(*ADDED), text).withColumn("base_failed", base_rule_failed())
+    docs, renamed = set_aside(docs.drop(*ADDED), ["_host"])
+    counted = add_word_counts(docs, text).withColumn("base_failed", base_rule_failed())
     hosts = host_failure_rates(counted.select(host, "base_failed"), host)
     rates = written(hosts.select(F.col("host").alias("_host"), "host_failure_rate"), "host-rates")
     rejected = F.coalesce(F.col("host_failure_rate") >= HOST_FAILURE_LIMIT, F.lit(False))
@@ -134,6 +135,7 @@ def judge_documents(docs: DataFrame, text: str = "text", host: str = "source") -
         .drop("_host")
         .withColumn("host_rejected", rejected)
         .withColumn("kept", ~F.col("base_failed") & ~F.col("host_rejected"))
+        .withColumnsRenamed(renamed)
     )
 
 
