@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import os
+import random
 import time
 
 from pyspark.sql import functions as F
@@ -16,10 +18,31 @@ from winscore.llm.runtime import scratch_path
 
 def test_automaton_finds_misspelled_terms():
     trie = toxicity.FuzzyTrie(toxicity.Lexicon({"stupid": 5.0, "scum": 4.0, "lowei": 4.0}, frozenset(["lowei"]), frozenset(["stupic"])))
-    for word in ("stupid", "stupd", "stuppid", "stupit", "sttupid"):
+    for word in ("stupid", "stupd", "stuppid", "stupit", "sttupid", "tupid", "ztupid", "astupid"):
         assert trie.match(word)[0] == "stupid", word
     assert trie.match("loweirest") == ("lowei", 0)
-    assert [trie.match(w) for w in ("stupic", "tupid", "scam", "stu", "loweb", "")] == [None] * 6
+    assert [trie.match(w) for w in ("stupic", "upid", "scam", "stu", "loweb", "")] == [None] * 6
+
+
+def edit_distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_automaton_equals_edit_distances(monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_STATES", 500)
+    draw = random.Random(3)
+    terms = {"".join(draw.choices("abc", k=draw.randint(3, 8))) for _ in range(30)}
+    trie = toxicity.FuzzyTrie(toxicity.Lexicon(dict.fromkeys(terms, 1.0)))
+    for _ in range(5000):
+        word = "".join(draw.choices("abc", k=draw.randint(0, 9)))
+        near = [d for t in terms if (d := edit_distance(word, t)) == 0 or d == 1 and len(t) >= toxicity.MIN_FUZZY]
+        found = trie.match(word)
+        assert (found and found[1]) == (min(near) if near else None), word
 
 
 def test_misspelled_terms_are_found_beside_longer_words(spark):
@@ -36,7 +59,11 @@ def test_misspelled_terms_are_found_beside_longer_words(spark):
 def test_quoted_abuse_counts_apart():
     scorer = toxicity.Scorer(toxicity.Lexicon({"moron": 5.0}))
     assert scorer.evidence("you are a moron") == (5.0, 0.0, 1, 0)
-    assert scorer.evidence('the word "moron" is rude') == (0.0, 5.0, 0, 1)
+    # Made-up sentences.
+    for text in ('the word "moron" is rude', "don't say 'moron', it's rude", "„moron“ is rude", "he called me a moron", "'you don't know, moron' it read"):
+        assert scorer.evidence(text) == (0.0, 5.0, 0, 1), text
+    for text in ('He read "hello" aloud. You are a moron. Then "bye" he left.', "She said hello. You are a moron", "it's you, moron, isn't it"):
+        assert scorer.evidence(text) == (5.0, 0.0, 1, 0), text
 
 
 def test_toxicity_on_held_out_documents(spark, small_dir):
@@ -153,6 +180,42 @@ def test_url_models_tell_unwanted_sites(spark):
     assert verdicts.where("verdict = 'block' and page_id < 1000").isEmpty()
 
 
+def test_url_models_recognise_hosts_they_were_not_taught(spark, small_dir):
+    pages = spark.read.parquet(os.path.join(small_dir, "pages.parquet")).select("page_id", "url", F.lit(7).alias("site"), F.lit("x").alias("_url"))
+    judged = url_filter.judge_urls(pages, unwanted=[w for w in url_filter.UNWANTED if w != "casino"]).where("rule is null")
+    assert judged.columns[:4] == pages.columns and judged.where("site = 7").count() == judged.count()
+    casino = judged.where("host like '%casino%'")
+    assert not casino.isEmpty() and casino.where("verdict = 'allow'").isEmpty()
+
+
+def test_url_ratios_equal_plain_estimates(spark):
+    sites = [("abc.org/0", 0, True), ("abd.org/", 1, True), ("ab-x.org/0", 0, False), ("b-xx.com/", 2, False)]
+    table = spark.createDataFrame(sites, "site string, fold int, accepted boolean")
+    got = {r["site"]: r["log_ratio"] for r in url_filter.log_ratios(table, url_filter.ngram_weights(table)).collect()}
+
+    def padded(site):
+        return url_filter.START * (url_filter.ORDER - 1) + site + url_filter.END
+
+    def estimate(taught, context, char):
+        """Smoothed with the next shorter context; only contexts followed by a character count."""
+        below = estimate(taught, context[1:], char) if context else 1 / url_filter.ALPHABET
+        grams = [t[k - len(context) : k + 1] for t in taught for k in range(url_filter.ORDER - 1, len(t))]
+        seen = sum(g[:-1] == context for g in grams)
+        return (grams.count(context + char) + url_filter.PRIOR * below) / (seen + url_filter.PRIOR)
+
+    for site, fold, _ in sites:
+        text, total = padded(site), 0.0
+        kinds = [[padded(s) for s, f, accepted in sites if f != fold and accepted == kind] for kind in (True, False)]
+        for k in range(url_filter.ORDER - 1, len(text)):
+            # The longest context after which either kind of site has this character.
+            for n in range(url_filter.ORDER - 1, -1, -1):
+                if any(text[k - n : k + 1] in t[url_filter.ORDER - 1 - n :] for kind in kinds for t in kind):
+                    yes, no = (estimate(kind, text[k - n : k], text[k]) for kind in kinds)
+                    total += math.log(yes / no)
+                    break
+        assert abs(got[site] - total / (len(site) + 1)) < 1e-9, site
+
+
 def test_archive_round_trip(spark):
     tricky = "a\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\nb\r\n\r\n"
     html = {1: "<p>x</p>", 2: "<p>x</p>", 3: tricky, 4: None, 5: "", 6: "é" * 3000, 7: "<p>x</p>", None: "<p>x</p>"}

@@ -3,15 +3,16 @@
 Terms and stems that mark toxic documents are learned from a bounded sample of labelled
 texts and stored in a trie. A Levenshtein automaton of one edit is intersected with the
 trie: its states are sets of trie nodes with the edits spent, made as words need them, so
-looking a word up costs one table step per character. Around every hit a window tells
-quotation from abuse: hits inside quotation marks or beside reporting verbs are counted
-apart, with a weight of their own in the final score.
+looking a word up costs one table step per character. Around every hit its context tells
+quotation from abuse: hits inside a pair of quotation marks, or after a reporting verb in
+the same sentence, are counted apart, with a weight of their own in the final score.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -27,14 +28,22 @@ from winscore.llm.runtime import read_documents, ship_package, with_fields, writ
 TOXIC_SAMPLE, CLEAN_SAMPLE = 4_000, 12_000
 MIN_STEM = 3
 MIN_FUZZY = 5
-LEXICON_TERMS = 5_000
+#: Terms have at most so many letters; longer words are still found by what they begin with.
+MAX_STEM = 64
+#: An automaton starts afresh beyond so many states, so that its memory stays bounded.
+MAX_STATES = 100_000
 THRESHOLD = 0.3
 WINDOW = 60
 ADDED = ["score", "predicted", "abusive_hits", "quoted_hits"]
 
 _WORD = re.compile(r"\w+")
-# Marks that open or close a quotation, and verbs that report speech.
-_QUOTES = re.compile("[\"“”„«»‟]")
+# Quotations within a line, by the marks of several languages; apostrophes inside words are no marks.
+_QUOTED = re.compile(
+    r'"[^"\n]*"|“[^“”\n]*”|„[^„“”\n]*[“”]|«[^«»\n]*»|»[^«»\n]*«|‘[^‘’\n]*’'
+    r"|(?<!\w)'(?:[^'\n]|(?<=\w)'(?=\w))+'(?!\w)"
+)
+_SENTENCE_END = re.compile(r"[.!?\n]")
+# Verbs that report speech.
 _REPORTS = re.compile(
     r"\b(said|says|wrote|writes|called|quoted|quote|sagte|schrieb|nannte|zitiert|"
     r"dit|écrit|appelé|citation|dijo|escribió|llamó|cita)\b"
@@ -58,7 +67,7 @@ class Lexicon:
 class FuzzyTrie:
     """A trie of terms intersected with Levenshtein automata of distance one.
 
-    The first character must be right. Words shorter than ``MIN_FUZZY`` must be spelled exactly,
+    Words shorter than ``MIN_FUZZY`` must be spelled exactly,
     and so must stems, apart from the whole words known to begin with them. Automaton states are built on first use and kept.
     """
 
@@ -78,6 +87,9 @@ class FuzzyTrie:
                 node = self.children[node][ch]
             self.term[node] = lexicon.forms.get(term, term)
             self.fuzzy[node] = len(term) >= MIN_FUZZY and (term not in lexicon.stems or term in lexicon.forms)
+        self._begin()
+
+    def _begin(self) -> None:
         start = frozenset([(0, 0)])
         self.states = {start: 0}
         self.members = [start]
@@ -91,7 +103,7 @@ class FuzzyTrie:
             below = self.children[node]
             if ch in below:
                 reached.add((below[ch], edits))
-            if edits == 0 and node:
+            if edits == 0:
                 reached.add((node, 1))
                 reached.update((child, 1) for child in below.values())
                 reached.update((self.children[c][ch], 1) for c in below.values() if ch in self.children[c])
@@ -115,6 +127,8 @@ class FuzzyTrie:
 
     def match(self, word: str) -> tuple[str, int] | None:
         """The closest term and its distance, or None."""
+        if len(self.members) > MAX_STATES:
+            self._begin()
         state = 0
         for ch in word:
             nxt = self.moves[state].get(ch)
@@ -146,12 +160,14 @@ class Scorer:
         self.checked |= words
         if self.hits.keys().isdisjoint(words):
             return 0.0, 0.0, 0, 0
+        quotations = [m.span() for m in _QUOTED.finditer(lowered)]
         abusive, quoted = {}, {}
         counts = [0, 0]
         for m in _WORD.finditer(lowered):
             if weight := self.hits.get(m[0]):
-                before, after = lowered[max(0, m.start() - WINDOW) : m.start()], lowered[m.end() : m.end() + WINDOW]
-                is_quote = bool(_QUOTES.search(before) and _QUOTES.search(after)) or bool(_REPORTS.search(before))
+                sentence = _SENTENCE_END.split(lowered[max(0, m.start() - WINDOW) : m.start()])[-1]
+                last = bisect_right(quotations, m.span()) - 1
+                is_quote = last >= 0 and m.end() <= quotations[last][1] or bool(_REPORTS.search(sentence))
                 (quoted if is_quote else abusive)[m[0]] = weight
                 counts[is_quote] += 1
         quoted = {w: v for w, v in quoted.items() if w not in abusive}
@@ -187,7 +203,7 @@ def learn_lexicon(sample: DataFrame, clean_share: float = 0.9) -> Lexicon:
     if not sizes.get(1) or not sizes.get(0):
         return Lexicon()
     share = sizes[1] / (sizes[0] + sizes[1])
-    stem = F.explode(F.transform(F.sequence(F.lit(MIN_STEM), F.length("word")), lambda k: F.substring(F.col("word"), F.lit(1), k)))
+    stem = F.explode(F.transform(F.sequence(F.lit(MIN_STEM), F.least(F.length("word"), F.lit(MAX_STEM))), lambda k: F.substring(F.col("word"), F.lit(1), k)))
     prefixes = contexts.where(F.length("word") >= MIN_STEM)
     counted = (
         prefixes.select("toxic", "previous", F.length("word").alias("letters"), stem.alias("stem"))
@@ -199,7 +215,7 @@ def learn_lexicon(sample: DataFrame, clean_share: float = 0.9) -> Lexicon:
     surplus = t * F.log(t / (both * share)) + F.when(F.col("c") > 0, F.col("c") * F.log(F.col("c") / (both * (1 - share)))).otherwise(0.0)
     needed = math.log(sizes[1])
     strong = counted.withColumn("evidence", surplus).where((t > 3 * share * both) & (F.col("evidence") > needed))
-    rows = strong.orderBy(F.desc("evidence"), F.desc(F.length("stem")), "stem").limit(4 * LEXICON_TERMS).collect()
+    rows = strong.orderBy(F.desc("evidence"), F.desc(F.length("stem")), "stem").collect()
     weights: dict[str, float] = {}
     stems, taken = set(), set()
     for r in rows:
@@ -210,8 +226,6 @@ def learn_lexicon(sample: DataFrame, clean_share: float = 0.9) -> Lexicon:
         taken.update(term[:k] for k in range(MIN_STEM, len(term) + 1))
         if r["longest"] > len(term):
             stems.add(term)
-        if len(weights) == LEXICON_TERMS:
-            break
     forms = _whole_words(contexts.where("toxic = 1").select("word").distinct(), stems)
     draft = Lexicon(weights, frozenset(stems), forms=forms)
     ordinary = _misspelled_but_ordinary(contexts.where("toxic = 0").select("word").distinct(), draft)
@@ -225,7 +239,7 @@ def _whole_words(words: DataFrame, stems: set[str]) -> dict[str, str]:
     long_stems = {s for s in stems if len(s) >= MIN_FUZZY}
     if not long_stems:
         return {}
-    stem = F.explode(F.transform(F.sequence(F.lit(MIN_FUZZY), F.length("word")), lambda k: F.substring(F.col("word"), F.lit(1), k)))
+    stem = F.explode(F.transform(F.sequence(F.lit(MIN_FUZZY), F.least(F.length("word"), F.lit(MAX_STEM))), lambda k: F.substring(F.col("word"), F.lit(1), k)))
     begun = words.where(F.length("word") >= MIN_FUZZY).select("word", stem.alias("stem"))
     known = words.sparkSession.createDataFrame([(s,) for s in sorted(long_stems)], "stem string")
     return {r["word"]: r["stem"] for r in begun.join(F.broadcast(known), "stem").collect()}
