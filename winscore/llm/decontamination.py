@@ -88,9 +88,11 @@ def propose_windows(hashed: DataFrame, items: DataFrame) -> DataFrame:
     found = hashed.select("doc_id", "content", F.posexplode(shingles(F.col("words"))).alias("position", "shingle"))
     found = found.join(telling_shingles(items), "shingle")
     found = written(found.select("doc_id", "content", "item", (F.col("position") - F.col("at")).alias("near")).distinct(), "benchmark-places")
-    places = found.join(items.select("item", "length", "item_shingles"), "item").withColumnsRenamed({"doc_id": "_doc", "content": "_content"})
+    places = found.withColumnsRenamed({"doc_id": "_doc", "content": "_content"})
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("content") == F.col("_content"))
-    around = places.join(hashed, same).withColumn("slack", F.ceil(F.col("length") / 4).cast("int"))
+    # The few places are joined first, so that texts without any need not move.
+    around = hashed.join(places, same).join(items.select("item", "length", "item_shingles"), "item")
+    around = around.withColumn("slack", F.ceil(F.col("length") / 4).cast("int"))
     around = around.withColumn("first", F.greatest(F.col("near") - F.col("slack"), F.lit(0)))
     around = around.withColumn("around", F.expr("slice(words, first + 1, near - first + length + slack)")).withColumn("own", shingles(F.col("around")))
     placed = "transform(own, (s, i) -> if(array_contains(item_shingles, s), first + i + 1 - cast(array_position(item_shingles, s) as int), null))"
