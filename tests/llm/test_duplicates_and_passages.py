@@ -101,7 +101,7 @@ def test_passages_cut_at_their_end_are_found(spark):
     rows, items = [], []
     for seed in (58, 159, 208, 251, 363):
         items.append((seed, prose(seed, 25)))
-        rows.append((seed, " ".join([*items[-1][1].split()[:-3], prose(seed + 1, 25)]), "a"))
+        rows.append((seed, " ".join([prose(seed + 2, 25), *items[-1][1].split()[:-3], prose(seed + 1, 25)]), "a"))
     found = decontamination.find_passages(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(items, "item_id long, text string"))
     assert {(r["doc_id"], r["item_id"], r["similarity"]) for r in found.collect()} == {(k, k, 0.75) for k, _ in items}
 
