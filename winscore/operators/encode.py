@@ -83,10 +83,11 @@ def _ragged_labels(spark: SparkSession, lists: list[list[str]]):
     string = gateway.jvm.java.lang.String
     outer = gateway.new_array(string, len(lists), 0)
     for i, labels in enumerate(lists):
-        inner = gateway.new_array(string, len(labels))
-        for j, label in enumerate(labels):
-            inner[j] = label
-        outer[i] = inner
+        # One text per column, split by a character that it lacks: a call per label takes too long.
+        text = "".join(labels)
+        mark = next(c for c in map(chr, range(1, 0xD800)) if c not in text and c.isprintable() and not c.isascii())
+        split = gateway.jvm.java.util.regex.Pattern.compile(mark).split(mark.join(labels), -1)
+        outer[i] = split if labels else gateway.new_array(string, 0)
     return outer
 
 

@@ -11,12 +11,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from winscore.operators.encode import CLEAN, NUMBER, encoding_stages
+from winscore.operators.boosting import QUANTILES, as_mllib_model, grow_trees, row_codes, thresholds
+from winscore.operators.encode import CLEAN, INDEX, NUMBER, encoding_stages
 
 
 @dataclass(frozen=True)
@@ -27,30 +28,6 @@ class BoostingParams:
     depth: int = 5
     bins: int = 32
     step: float = 0.1
-    seed: int = 42
-
-
-def win_pipeline(
-    labels: dict[str, list[str]],
-    categorical: Sequence[str],
-    numeric: Sequence[str],
-    params: BoostingParams = BoostingParams(),
-    label: str = "won",
-) -> Pipeline:
-    """Encoding stages followed by a binary GBT classifier on ``label`` (1 = Won)."""
-    gbt = GBTClassifier(
-        featuresCol="features",
-        labelCol=label,
-        maxIter=params.rounds,
-        maxDepth=params.depth,
-        maxBins=params.bins,
-        stepSize=params.step,
-        lossType="logistic",
-        subsamplingRate=1.0,
-        featureSubsetStrategy="all",
-        seed=params.seed,
-    )
-    return Pipeline(stages=[*encoding_stages(labels, categorical, numeric), gbt])
 
 
 def fit_win_model(
@@ -60,10 +37,34 @@ def fit_win_model(
     numeric: Sequence[str],
     params: BoostingParams = BoostingParams(),
     label: str = "won",
+    partitions: int | None = None,
 ) -> PipelineModel:
-    """Fit on the training rows. The label is cast to double as MLlib expects."""
-    rows = train.withColumn(label, F.col(label).cast("double"))
-    return win_pipeline(labels, categorical, numeric, params, label).fit(rows)
+    """Encoding stages followed by boosted trees on ``label`` (1 = Won), fitted on the training rows.
+
+    The rows are kept as codes in ``partitions`` parts, by default as many as the session's
+    shuffle partitions.
+    """
+    spark = train.sparkSession
+    encoders = Pipeline(stages=encoding_stages(labels, categorical, numeric)).fit(train)
+    rows = train
+    for stage in encoders.stages[:-2]:
+        rows = stage.transform(rows)
+    numbers, indexes = [f"{c}{NUMBER}" for c in numeric], [f"{c}{INDEX}" for c in categorical]
+    shares = F.array(*[F.lit(i / QUANTILES) for i in range(QUANTILES + 1)])
+    spread = rows.agg(*[F.percentile_approx(c, shares).alias(c) for c in numbers]).first() if numbers else []
+    cuts = [thresholds(q or [], params.bins) for q in spread]
+    sizes = [len(labels[c]) + 1 for c in categorical] + [len(cut) + 1 for cut in cuts]
+
+    # Rows with equal values of the widest column lie together, so its sums are few per task.
+    near = [f"{max(categorical, key=lambda c: len(labels[c]))}{INDEX}"] if categorical else []
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread_rows = rows.select(*indexes, *numbers, label).repartitionByRange(parts, *near, F.xxhash64(*indexes, *numbers))
+    codes = row_codes(spread_rows, indexes, numbers, label, cuts).persist()
+    try:
+        trees = grow_trees(codes, sizes, len(categorical), params.rounds, params.depth, params.step)
+    finally:
+        codes.unpersist()
+    return PipelineModel([*encoders.stages, as_mllib_model(spark, trees, sizes, cuts)])
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -121,17 +121,12 @@ def fit_prepared(
 ) -> PipelineModel:
     """Fit the model on prepared training rows.
 
-    The fit works on ``fit_partitions`` parts of the rows, dealt by item, by default as many
+    The fit works on ``fit_partitions`` parts of the rows, by default as many
     as the session's shuffle partitions; the fitted trees do not depend on the cluster.
     """
     labels = labels_by_column(spark.read.parquet(prepared.vocabulary), CATEGORICAL_FEATURES)
-    parts = fit_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     train = spark.read.parquet(prepared.closed).where(F.col("split") == "train")
-    rows = train.repartition(parts, "item_id").persist()
-    try:
-        return fit_win_model(rows, labels, CATEGORICAL_FEATURES, NUMERIC_FEATURES, params)
-    finally:
-        rows.unpersist()
+    return fit_win_model(train, labels, CATEGORICAL_FEATURES, NUMERIC_FEATURES, params, partitions=fit_partitions)
 
 
 def save_model(spark: SparkSession, model: PipelineModel, out: ModelFolder) -> None:
