@@ -26,8 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Rows whose sums are taken together in a task.
 CHUNK = 1 << 18
-#: Evenly spaced quantiles of a numeric column from which its thresholds are chosen.
-QUANTILES = 1000
+#: Evenly spaced quantiles of a numeric column from which its thresholds are chosen; fewer rows count one by one.
+QUANTILES = 10_000
 
 
 @dataclass
@@ -72,9 +72,13 @@ def thresholds(quantiles: list[float], bins: int) -> np.ndarray:
     between = values[:-1] / 2 + values[1:] / 2
     if len(between) < bins:
         return between
-    below = np.cumsum(counts)[:-1]
-    wanted = np.arange(1, bins) * counts.sum() / bins
-    return between[np.unique(np.minimum(np.searchsorted(below, wanted), len(between) - 1))]
+    share = wanted = counts.sum() / bins
+    chosen, below = [], np.cumsum(counts)
+    for cut, before, after in zip(between, below, below[1:]):
+        if abs(before - wanted) < abs(after - wanted):
+            chosen.append(cut)
+            wanted += share
+    return np.array(chosen)
 
 
 def row_codes(rows: DataFrame, indexes: list[str], numbers: list[str], label: str, cuts: list[np.ndarray]) -> DataFrame:
@@ -158,7 +162,8 @@ def best_splits(rows: DataFrame, trees: list[Tree], tree: Tree, open_nodes: list
     count, total = (F.array(*[F.lit(float(tree.stats[k][i])) for k in open_nodes])[F.col("node").cast("int")] for i in (0, 1))
     rest, other = count - F.col("count"), total - F.col("total")
     gain = F.col("total") ** 2 / F.col("count") + other**2 / rest - total**2 / count
-    ranked = left.where(rest > 0).select("node", F.struct((gain / count).alias("gain"), (-F.col("column")).alias("column"), (-F.col("code")).alias("code"), *_SUMS).alias("best"))
+    # Rounded, equal gains stay equal whatever the order of the sums, and the first split wins.
+    ranked = left.where(rest > 0).select("node", F.struct(F.round(gain / count, 12).alias("gain"), (-F.col("column")).alias("column"), (-F.col("code")).alias("code"), *_SUMS).alias("best"))
     return ranked.groupBy("node").agg(F.max("best").alias("best")).select("node", "best.*").collect()
 
 

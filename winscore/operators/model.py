@@ -50,8 +50,10 @@ def fit_win_model(
     for stage in encoders.stages[:-2]:
         rows = stage.transform(rows)
     numbers, indexes = [f"{c}{NUMBER}" for c in numeric], [f"{c}{INDEX}" for c in categorical]
-    shares = F.array(*[F.lit(i / QUANTILES) for i in range(QUANTILES + 1)])
-    spread = rows.agg(*[F.percentile_approx(c, shares).alias(c) for c in numbers]).first() if numbers else []
+    count = min(train.count(), QUANTILES)
+    # As one text, since an expression for each of so many shares takes long to plan.
+    shares = F.split(F.lit(",".join(str((i + 0.5) / count) for i in range(count))), ",").cast("array<double>")
+    spread = rows.agg(*[F.percentile_approx(c, shares, 10 * QUANTILES).alias(c) for c in numbers]).first() if numbers else []
     cuts = [thresholds(q or [], params.bins) for q in spread]
     sizes = [len(labels[c]) + 1 for c in categorical] + [len(cut) + 1 for cut in cuts]
 
