@@ -40,6 +40,22 @@ def test_components_equal_brute_force(spark):
         assert r["component_id"] == expected[r["doc_id"]] and r["kept"] == (r["component_id"] == r["doc_id"]), r
 
 
+def test_large_group_held_together_by_one_text(spark):
+    """Every copy is similar to the first text, but hardly any to each other."""
+    draw, base = np.random.default_rng(4), prose(6, 120).split()
+    rows = [(0, " ".join(base), "s")]
+    for k in range(1, 700):
+        words = list(base)
+        for at in draw.choice(30, 3, replace=False):
+            words[4 * at] = f"new{k}at{at}"
+        rows.append((k, " ".join(words), "s"))
+    first = shingle_set(rows[0][1])
+    similar = {r[0] for r in rows if 100 * len(first & shingle_set(r[1])) >= 80 * len(first | shingle_set(r[1]))}
+    assert len(similar) > 600
+    got = lsh_forest.group_near_copies(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()
+    assert similar <= {r["doc_id"] for r in got if r["component_id"] == 0}
+
+
 def test_rows_without_id_follow_an_equal_text(spark):
     rows = [(None, "one two three four five", "a"), (7, "One two  three four five", "a"), (None, "other words are here now", "a"), (None, None, "a")]
     got = lsh_forest.group_near_copies(spark.createDataFrame(rows, SCHEMA))

@@ -7,7 +7,8 @@ share a long prefix lie side by side there, so neighbours with the longest commo
 the candidates. Sparse regions of a tree are told apart by a few hashes, crowded ones by many:
 the depth follows from the sorted order.
 
-Candidates count as links only when their full sets reach the similarity.
+Candidates count as links only when their full sets reach the similarity. Where more sets begin
+alike than a set has neighbours, all that still lie apart are compared by their full sets.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winscore.llm.arrow_text import LOWER, Texts, mix, text_chunks, windows
@@ -35,6 +37,9 @@ HASHES = TREES * DEPTH
 AGREEING = 27
 #: Neighbours before a signature that are looked at once the nearest ones have formed groups.
 NEIGHBOURS = 16
+#: Sets, and shingles of sets, on either side of a block of comparisons.
+BLOCK_SETS = 2_000
+BLOCK_SHINGLES = 1 << 20
 
 _SALTS = mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _PAIR = ["a", "b", "in_a", "in_b", "agreeing"]
@@ -187,10 +192,103 @@ def merged(groups: DataFrame, pairs: DataFrame, shingles: DataFrame) -> DataFram
     shared = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - shared
     links = pairs.where(100 * shared >= PERCENT * union).select(F.col("in_a").alias("a"), F.col("in_b").alias("b"))
+    return joined_groups(groups, links)
+
+
+def joined_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The sets with their groups joined by links (a, b) between groups."""
     joined = groups.join(connected_components(links), F.col("group") == F.col("node"), "left")
     return written(joined.select("set_key", "id", "n", "signature", F.coalesce("component", "group").alias("group")), "groups")
 
 
+def linked_groups(rest: tuple, others: tuple) -> np.ndarray:
+    """Pairs of different groups with a set in ``rest`` and one in ``others`` that are similar.
+
+    Both sides are (groups, shingles, number of shingles of each set).
+    """
+    group, values, counts = others
+    known = np.unique(values)
+    codes, first = np.searchsorted(known, values), np.cumsum(counts) - counts
+    found = [np.zeros((2, 0), np.int64)]
+    marked = np.zeros(len(known), bool)
+    for own, one in zip(rest[0], np.split(rest[1], np.cumsum(rest[2])[:-1])):
+        at = np.searchsorted(known, one)
+        at = at[known[np.minimum(at, len(known) - 1)] == one]
+        marked[at] = True
+        shared = np.add.reduceat(marked[codes], first, dtype=np.int64)
+        marked[at] = False
+        similar = (100 * shared >= PERCENT * (len(one) + counts - shared)) & (group != own)
+        linked = np.unique(group[similar])
+        found.append(np.stack([np.full(len(linked), own), linked]))
+    return np.unique(np.concatenate(found, axis=1), axis=1)
+
+
+def crowded_links(sets: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Links (a, b) between groups from regions with more sets than the neighbours looked at.
+
+    A region holds the sets that begin alike in a tree. Its largest group is one already, so
+    only the rest is compared, with all sets of the region. Blocks of either side meet in
+    separate places, so a region of any size is spread over tasks.
+    """
+    begin = F.expr(f"substring(signature, {2 * DEPTH} * tree + 1, {2 * DEPTH})").alias("begin")
+    trees = sets.select("set_key", "n", "group", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+    rows = trees.select("tree", begin, "set_key", "n", "group")
+    parts = rows.groupBy("tree", "begin", "group").agg(F.count("*").alias("sets"), F.sum("n").alias("n"))
+    largest = F.max(F.struct("sets", "n", "group")).alias("largest")
+    regions = parts.groupBy("tree", "begin").agg(F.sum("sets").alias("sets"), F.sum("n").alias("n"), largest)
+    regions = regions.where((F.col("sets") > NEIGHBOURS + 1) & (F.col("largest.sets") < F.col("sets")))
+
+    def blocks(sets: Column, n: Column) -> Column:
+        return F.ceil(F.greatest(sets / BLOCK_SETS, n / BLOCK_SHINGLES))
+
+    regions = written(
+        regions.select(
+            F.col("tree").alias("_tree"), F.col("begin").alias("_begin"), F.col("largest.group").alias("largest"),
+            blocks(F.col("sets"), F.col("n")).alias("blocks"),
+            blocks(F.col("sets") - F.col("largest.sets"), F.col("n") - F.col("largest.n")).alias("rest_blocks"),
+        ),
+        "crowded-regions",
+    )
+    members = rows.join(regions, (F.col("tree") == F.col("_tree")) & (F.col("begin") == F.col("_begin")))
+
+    def dealt(rows: DataFrame, own: str, other: str, rest: bool) -> DataFrame:
+        """Each row in its block of one side, once for every block of the other side."""
+        block, others = F.pmod(F.xxhash64("set_key"), F.col(own)).alias(own), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
+        out = rows.select("tree", "begin", block, others, F.lit(rest).alias("rest"), "set_key", "group")
+        return out.select("tree", "begin", "blocks", "rest_blocks", "rest", "set_key", "group")
+
+    place = ["tree", "begin", "blocks", "rest_blocks"]
+    sides = dealt(members, "blocks", "rest_blocks", False).union(dealt(members.where("group <> largest"), "rest_blocks", "blocks", True))
+    own = shingles.withColumnRenamed("set_key", "_key").dropDuplicates(["_key"])
+    met = sides.join(own, F.col("set_key") == F.col("_key")).select(F.xxhash64(*place).alias("place"), "rest", "group", "shingles")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            places = batch.column("place").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(places)) + 1).tolist(), len(places)]
+            for start, end in zip(cuts, cuts[1:]):
+                if held and end > start and held[0].column("place")[0].as_py() != places[start]:
+                    yield links_of(held)
+                    held = []
+                if end > start:
+                    held.append(batch.slice(start, end - start))
+        if held:
+            yield links_of(held)
+
+    def links_of(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held)
+        sides = []
+        for rest in (True, False):
+            side = rows.filter(pa.compute.equal(rows["rest"], rest)).combine_chunks()
+            lists = side["shingles"].combine_chunks()
+            sides.append((side["group"].to_numpy(), lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)))
+        found = linked_groups(*sides) if all(len(s[0]) for s in sides) else np.zeros((2, 0), np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(f) for f in found], ["a", "b"])
+
+    return met.repartition("place").sortWithinPartitions("place").mapInArrow(compare, "a long, b long").distinct()
+
+
 def group_near_copies(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id (the smallest doc_id it is linked to over
     any number of documents) and kept, which is true for one document of each component.
@@ -222,6 +320,11 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     # Then every pair of farther neighbours that lie in different groups still.
     wanted = groups.join(crowded, F.col("set_key") == F.col("a"), "left_semi")
     groups = merged(groups, candidates(wanted, NEIGHBOURS).where("agreeing > 0"), shingles)
+    # At last, regions with more sets than that, as long as they have several groups.
+    wanted = groups.join(crowded, F.col("set_key") == F.col("a"), "left_semi")
+    links = written(crowded_links(wanted, shingles), "crowded-links")
+    if not links.isEmpty():
+        groups = joined_groups(groups, links)
 
     smallest = groups.groupBy("group").agg(F.min("id").alias("component")).withColumnRenamed("group", "_group")
     named = groups.join(smallest, F.col("group") == F.col("_group")).select(F.col("set_key").alias("_key"), "component")
