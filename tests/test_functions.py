@@ -54,6 +54,12 @@ def test_lenient_casts(spark, text, as_int, as_double):
         assert row["d"] == as_double
 
 
+def test_lenient_int_matches_each_text_once(spark):
+    """Patterns take most of the time of a cast; the export has millions of such texts."""
+    plan = spark.range(1).select(lenient_int(F.col("id").cast("string")).alias("i"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("RLIKE") == 1 and "regexp" not in plan and "decimal" not in plan
+
+
 @pytest.mark.parametrize(
     "text, expected",
     [

@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INT32_MIN, _INT32_MAX = -(2**31), 2**31 - 1
-
 # Optional sign, digits and an optional fraction ('12', '-12.7', '.5', '3.').
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # Decimal text with an optional exponent ('1e3', '-2.5E-2').
@@ -32,13 +30,11 @@ def _trimmed(col: Column) -> Column:
 def lenient_int(col: Column) -> Column:
     """32-bit integer from decimal text, truncated toward zero; anything else is NULL."""
     t = _trimmed(col)
-    # Sign and whole digits, e.g. '-12' of '-12.7'; '' or '-' when there are none ('.5').
-    whole = F.regexp_extract(t, r"^[+-]?[0-9]*", 0)
-    value = F.when(whole.rlike("[0-9]"), whole.try_cast("decimal(38,0)")).otherwise(F.lit(0))
-    in_range = value.between(_INT32_MIN, _INT32_MAX)
-    return F.when(t.rlike(_DECIMAL_TEXT) & in_range, value.cast("int")).otherwise(
-        F.lit(None).cast("int")
-    )
+    # The part before the point, e.g. '-12' of '-12.7'; only a sign or nothing in '-.5' and '.5'.
+    whole = F.substring_index(t, ".", 1)
+    # An integer cast reads digits at once and gives NULL beyond 32 bits.
+    value = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
+    return F.when(t.rlike(_DECIMAL_TEXT), value)
 
 
 def lenient_double(col: Column) -> Column:
