@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from winscore.operators.encode import sanitizer
-from winscore.operators.model import fit_win_model, round_margins, score
+from winscore.operators.model import fit_win_model, near_widest, round_margins, score
 from winscore.plans import training
 from winscore.plans import win_model as W
 from winscore.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
@@ -82,3 +82,12 @@ def test_probability_means_won_when_won_is_the_majority(spark):
     model = fit_win_model(df, {"c": ["x", "y"]}, ["c"], ["n"])
     by_c = {r.c: r.p for r in score(model, df).groupBy("c").agg(F.avg("win_probability").alias("p")).collect()}
     assert by_c["x"] > 0.8 and by_c["y"] < 0.2
+
+
+def test_rows_are_dealt_without_reading_them_twice(spark):
+    """A customer with half of all rows is spread, other customers stay together."""
+    rows = spark.range(4000).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 99 + 1).cast("double").alias("i"), "id")
+    dealt = near_widest(rows, {"i": 100}, 8)
+    assert "rangepartitioning" not in dealt._jdf.queryExecution().executedPlan().toString()
+    parts = dealt.select("i", F.spark_partition_id().alias("part")).groupBy("i").agg(F.count_distinct("part").alias("parts")).collect()
+    assert all(r.parts == 1 for r in parts if r.i >= 8) and {r.parts for r in parts if r.i == 0} == {8}

@@ -57,10 +57,8 @@ def fit_win_model(
     cuts = [thresholds(q or [], params.bins) for q in spread]
     sizes = [len(labels[c]) + 1 for c in categorical] + [len(cut) + 1 for cut in cuts]
 
-    # Rows with equal values of the widest column lie together, so its sums are few per task.
-    near = [f"{max(categorical, key=lambda c: len(labels[c]))}{INDEX}"] if categorical else []
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread_rows = rows.select(*indexes, *numbers, label).repartitionByRange(parts, *near, F.xxhash64(*indexes, *numbers))
+    spread_rows = near_widest(rows.select(*indexes, *numbers, label), {f"{c}{INDEX}": len(labels[c]) for c in categorical}, parts)
     codes = row_codes(spread_rows, indexes, numbers, label, cuts).persist()
     try:
         trees = grow_trees(codes, sizes, len(categorical), params.rounds, params.depth, params.step)
@@ -69,6 +67,21 @@ def fit_win_model(
     return PipelineModel([*encoders.stages, as_mllib_model(spark, trees, sizes, cuts)])
 
 
+def near_widest(rows: DataFrame, sizes: dict[str, int], parts: int) -> DataFrame:
+    """Rows in ``parts`` partitions, those with the same value of the widest column together.
+
+    So each task has few different values to sum up. Indexes follow falling frequency: beyond
+    the first ``parts``, no value has more rows than an even partition. The rows of those
+    before, and of missing values, are dealt over all partitions.
+    """
+    own = F.xxhash64(*rows.columns)
+    if not sizes:
+        return rows.repartition(parts, own)
+    widest = max(sizes, key=sizes.get)
+    frequent = (F.col(widest) < parts) | (F.col(widest) >= sizes[widest])
+    return rows.repartition(parts, widest, F.when(frequent, own))
+
+
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Add ``prediction`` (1.0 when P(Won) > 0.5) and ``win_probability`` to ``df``'s columns."""
     scored = model.transform(df)
