@@ -13,11 +13,11 @@ from winscore.operators import updates as U
 from winscore.operators.clean import clean_export
 from winscore.operators.segments import hit_rate_by
 from winscore.plans import reference_sql
-from winscore.schema import EXPORT_COLUMNS, UPDATABLE_FIELDS
+from winscore.schema import EXPORT_COLUMNS, UPDATABLE_FIELDS, UPDATE_COLUMNS
 from winscore.sources.tables import read_table
 from winscore.streaming.item_updates import run_item_updates, stream_source
 from winscore.streaming.segment_hit_rate import run_segment_hit_rates
-from winscore.streaming.status_counts import run_status_counts
+from winscore.streaming.status_counts import add_batch, run_status_counts
 
 
 def _date_key(text):
@@ -182,3 +182,15 @@ def test_status_counts_with_state_retention(spark, odd_dir, scratch_dir):
     events = stream_source(spark, f"{scratch_dir}/feed/part-*/*.parquet", 1)
     got = run_status_counts(events, f"{scratch_dir}/counts", retention=dt.timedelta(days=30))
     assert_matches_sql(got, reference_sql.STREAM_STATUS_COUNTS_DAILY_SQL, odd_dir)
+
+
+def test_status_counts_follow_better_copies_and_replayed_batches(spark, scratch_dir):
+    # Made up for the test: (update_id, status, day of change, day of arrival).
+    batches = [[(1, "Won", 1, 3), (2, "Won", 1, 1), (3, "Open", 1, 9)], [(1, "Lost", 2, 2), (2, "Lost", 1, 2)]]
+    for epoch, rows in [(0, batches[0]), (1, batches[1]), (1, batches[1])]:
+        days = [(i, "a", "b", "U", s, None, None, dt.datetime(2021, 5, c), dt.datetime(2021, 5, r)) for i, s, c, r in rows]
+        names = ", ".join(f"{c} string" for c in UPDATE_COLUMNS[1:-2])
+        batch = spark.createDataFrame(days, f"update_id long, {names}, changed_at timestamp_ntz, received_at timestamp_ntz")
+        add_batch(batch, scratch_dir, epoch, None)
+    got = {tuple(r) for r in spark.read.parquet(f"{scratch_dir}/results/epoch=1").collect()}
+    assert got == {(dt.date(2021, 5, 1), "Won", 1), (dt.date(2021, 5, 2), "Lost", 1)}

@@ -1,57 +1,34 @@
 """Streaming daily counts of status changes, each event counted once, late ones left out.
 
-An event is the copy of an ``update_id`` that arrived first (``received_at``; among
-equal arrivals the copy with the largest values). It counts for (day of
-``changed_at``, collapsed status) when it is a status update that arrived at most
-``max_delay`` after it happened.
-
-Copies of an event may arrive in any batch and in any order, so the stream keeps,
-per ``update_id``, the best copy seen so far in Spark's state store (a stateful
-operator keyed by update_id). When a batch brings a better copy, the operator emits
-a correction: -1 for the counted (day, status) of the old copy and +1 for the new
-one. The corrections are summed into a versioned totals table by each batch, so the
-totals after the stream is drained do not depend on batch sizes, arrival order or
+An event is the copy of an ``update_id`` that arrived first (see
+:func:`winscore.operators.updates.dedup_events`). It counts for (day of ``changed_at``,
+collapsed status) when it is a status update that arrived at most ``max_delay`` after it
+happened.
+
+Copies of an event may arrive in any batch and in any order. Each batch stores its best copy
+of every ``update_id`` in a folder of its own and compares it with the copies that earlier
+batches stored. Where it brings a better copy, the old one is taken off the counted (day,
+status) and the new one added. These corrections are summed into a versioned totals table,
+so the totals after the stream is drained do not depend on batch sizes, arrival order or
 restarts from the checkpoint.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from winscore.functions import collapse_status
+from winscore.operators.updates import dedup_events
 from winscore.plans.workspace import dataset_folder
-from winscore.schema import LOST, OPEN, WON
+from winscore.schema import UPDATE_COLUMNS
 from winscore.sources.tables import table_path
 from winscore.streaming.item_updates import stream_source
 from winscore.streaming.results import latest_result, write_result
 
-# The per-key function runs in Python workers; ship its code with the task so the
-# workers need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Fields of a copy, in the order that breaks ties between copies of equal arrival.
-_VALUE_FIELDS = [
-    "item_id", "opportunity_id", "change_type", "item_status", "status_reason", "expected_value",
-]
-_STATE = T.StructType(
-    [T.StructField("received", T.LongType()), T.StructField("changed", T.LongType())]
-    + [T.StructField(f, T.StringType()) for f in _VALUE_FIELDS]
-)
-_DELTAS = T.StructType(
-    [
-        T.StructField("change_day", T.DateType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("delta", T.LongType()),
-    ]
-)
 COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("change_day", T.DateType()),
@@ -59,136 +36,59 @@ COUNTS_SCHEMA = T.StructType(
         T.StructField("events", T.LongType()),
     ]
 )
-_EPOCH = dt.datetime(1970, 1, 1)
-
-
-def _rank(copy: tuple) -> tuple:
-    """Smaller is better: earlier arrival, then larger values (NULL lowest)."""
-    received, changed, *values = copy
-    return (received, tuple((v is None, _Reverse("" if v is None else v)) for v in [*values, changed]))
-
-
-class _Reverse:
-    """Wraps a value so that sorting ascending orders it descending."""
-
-    __slots__ = ("v",)
-
-    def __init__(self, v):
-        self.v = v
-
-    def __lt__(self, other):
-        return self.v > other.v
-
-    def __eq__(self, other):
-        return self.v == other.v
-
-
-def _collapse(status: str) -> str:
-    return status if status in (WON, OPEN) else LOST
-
-
-def _counted(copy: tuple | None, max_delay_us: int) -> tuple | None:
-    """The (day, status) a copy counts for, or None."""
-    if copy is None:
-        return None
-    received, changed, _, _, change_type, status, _, _ = copy
-    if change_type != "U" or status is None or received - changed > max_delay_us:
-        return None
-    day = (_EPOCH + dt.timedelta(microseconds=changed)).date()
-    return (day, _collapse(status))
-
-
-def _best_copy(max_delay_us: int, retention_us: int | None):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        best = tuple(state.get) if state.exists else None
-        before = _counted(best, max_delay_us)
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                copy = (
-                    int(row.received), int(row.changed),
-                    *[None if pd.isna(getattr(row, f)) else getattr(row, f) for f in _VALUE_FIELDS],
-                )
-                if best is None or _rank(copy) < _rank(best):
-                    best = copy
-        state.update(best)
-        if retention_us is not None:
-            deadline_ms = (best[0] + retention_us) // 1000
-            if deadline_ms > state.getCurrentWatermarkMs():
-                state.setTimeoutTimestamp(deadline_ms)
-            else:
-                state.remove()
-        after = _counted(best, max_delay_us)
-        if before != after:
-            out = []
-            if before is not None:
-                out.append((before[0], before[1], -1))
-            if after is not None:
-                out.append((after[0], after[1], 1))
-            yield pd.DataFrame(out, columns=["change_day", "status", "delta"])
-
-    return update
-
-
-def status_count_deltas(
-    events: DataFrame,
-    max_delay: dt.timedelta = dt.timedelta(days=3),
-    retention: dt.timedelta | None = None,
-) -> DataFrame:
-    """Corrections to the per-(day, status) counts as copies of events stream in.
-
-    Without ``retention`` every update_id's best copy is kept, and the counts are the
-    same for any arrival order. With ``retention`` (at least ``max_delay``) an id's state
-    is dropped once the arrivals watermark passes its best copy's arrival plus the
-    retention; a copy arriving after that is later than ``max_delay`` and would not
-    count anyway, so only a feed out of arrival order by more than the retention can
-    change the result.
-    """
-    us = F.lit(_EPOCH).cast("timestamp_ntz")
-    if retention is not None:
-        if retention < max_delay:
-            raise ValueError("retention must be at least max_delay")
-        events = events.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-        events = events.withWatermark("_arrival", f"{int(retention.total_seconds())} seconds")
-    copies = events.select(
-        "update_id",
-        F.timestamp_diff("MICROSECOND", us, F.col("received_at").cast("timestamp_ntz")).alias("received"),
-        F.timestamp_diff("MICROSECOND", us, F.col("changed_at").cast("timestamp_ntz")).alias("changed"),
-        *_VALUE_FIELDS,
-        *(["_arrival"] if retention is not None else []),
-    )
-    retention_us = None if retention is None else int(retention.total_seconds() * 1_000_000)
-    timeout = GroupStateTimeout.NoTimeout if retention is None else GroupStateTimeout.EventTimeTimeout
-    return copies.groupBy("update_id").applyInPandasWithState(
-        _best_copy(int(max_delay.total_seconds() * 1_000_000), retention_us),
-        _DELTAS,
-        _STATE,
-        "append",
-        timeout,
+#: How late an event may arrive and still count.
+MAX_DELAY = dt.timedelta(days=3)
+
+
+def counted_events(events: DataFrame, max_delay: dt.timedelta = MAX_DELAY) -> DataFrame:
+    """(change_day, status, events) of deduplicated events that are status updates and not too late."""
+    delay = F.timestamp_diff("MICROSECOND", F.col("changed_at"), F.col("received_at"))
+    counted = events.where(
+        (F.col("change_type") == "U") & F.col("item_status").isNotNull() & (delay <= max_delay // dt.timedelta(microseconds=1))
     )
+    day, status = F.to_date("changed_at").alias("change_day"), collapse_status(F.col("item_status")).alias("status")
+    return counted.groupBy(day, status).agg(F.count(F.lit(1)).alias("events"))
+
 
+def add_batch(batch: DataFrame, folder: str, epoch: int, retention: dt.timedelta | None) -> None:
+    """Store a batch's copies; totals of epoch n = totals of the latest earlier epoch + its corrections.
 
-def _add_batch(batch: DataFrame, folder: str, epoch: int) -> None:
-    """Totals of epoch n = totals of the latest earlier epoch + this batch's corrections."""
+    A batch replayed after a failure overwrites its own copies and looks at earlier batches only.
+    """
     spark = batch.sparkSession
-    previous = latest_result(spark, folder, COUNTS_SCHEMA, before=epoch)
-    changes = batch.groupBy("change_day", "status").agg(F.sum("delta").alias("events"))
-    totals = previous.unionByName(changes).groupBy("change_day", "status").agg(
-        F.sum("events").alias("events")
-    )
-    write_result(totals.where(F.col("events") != 0), folder, epoch)
+    dedup_events(batch.select(*UPDATE_COLUMNS)).write.mode("overwrite").parquet(f"{folder}/copies/epoch={epoch}")
+    copies = spark.read.parquet(f"{folder}/copies")
+    best = copies.where(F.col("epoch") == epoch).select(*UPDATE_COLUMNS)
+    earlier = copies.where(F.col("epoch") < epoch).select(*UPDATE_COLUMNS)
+    if earlier.isEmpty():
+        changes = counted_events(best)
+    else:
+        if retention is not None:
+            since = best.agg(F.min("received_at")).scalar() - F.lit(retention)
+            earlier = earlier.where(F.col("received_at") >= since)
+        before = dedup_events(earlier.join(best.select("update_id"), "update_id", "left_semi"))
+        after = dedup_events(before.unionByName(best))
+        changes = counted_events(after).unionByName(counted_events(before).withColumn("events", -F.col("events")))
+    previous = latest_result(spark, f"{folder}/results", COUNTS_SCHEMA, before=epoch)
+    totals = previous.unionByName(changes).groupBy("change_day", "status").agg(F.sum("events").alias("events"))
+    write_result(totals.where(F.col("events") != 0), f"{folder}/results", epoch)
 
 
 def run_status_counts(
     events: DataFrame, folder: str, retention: dt.timedelta | None = None
 ) -> DataFrame:
-    """Drain ``events`` into per-day status counts under ``folder``; return the totals."""
+    """Drain ``events`` into per-day status counts under ``folder``; return the totals.
+
+    Without ``retention`` a batch is compared with all earlier copies, and the counts are the
+    same for any arrival order. With ``retention`` (at least ``MAX_DELAY``) it is compared only
+    with those that arrived at most that long before its own first arrival. A copy that comes
+    later than that after the first one would not count anyway, so only a feed out of arrival
+    order by more than the retention can change the result.
+    """
+    if retention is not None and retention < MAX_DELAY:
+        raise ValueError("retention must be at least the delay up to which events count")
     query = (
-        status_count_deltas(events, retention=retention)
-        .writeStream.outputMode("append")
-        .foreachBatch(lambda batch, epoch: _add_batch(batch, f"{folder}/results", epoch))
+        events.writeStream.foreachBatch(lambda batch, epoch: add_batch(batch, folder, epoch, retention))
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()
