@@ -45,9 +45,11 @@ def read_export_files(
         if missing := [c for c in needed if c not in columns]:
             titles = {c: h for h, c in HEADER_TO_COLUMN.items()}
             raise MissingColumn(f"an export file in {folder} lacks {', '.join(f'{c} ({titles.get(c, c)})' for c in missing)}")
-        layouts.append((row["header"], names, columns))
-    known = spark.createDataFrame(layouts, "header string, names array<string>, columns array<string>")
-    by_file = headers.join(known, "header").select("file", "names", "columns")
+        # Where each column of the export is in a row, looked up once per header instead of once per value.
+        places = [columns.index(c) if c in columns else -1 for c in EXPORT_COLUMNS]
+        layouts.append((row["header"], names, places))
+    known = spark.createDataFrame(layouts, "header string, names array<string>, places array<int>")
+    by_file = headers.join(known, "header").select("file", "names", "places")
 
     fields = [f"f{i}" for i in range(max((len(names) for _, names, _ in layouts), default=1))]
     rows = (
@@ -61,8 +63,8 @@ def read_export_files(
     first_name = F.ltrim(F.col("fields")[0], F.lit("﻿"))
     is_header = (first_name == F.col("names")[0]) & F.slice("fields", 2, F.size("names") - 1).eqNullSafe(F.slice("names", 2, F.size("names") - 1))
 
-    def value(column: str) -> Column:
-        at = F.array_position("columns", F.lit(column)).cast("int")
-        return F.when(at > 0, F.get("fields", at - 1)).alias(column)
+    def value(i: int, column: str) -> Column:
+        # A place of -1 is outside the row and gives NULL.
+        return F.get("fields", F.col("places")[i]).alias(column)
 
-    return bound.where(~F.coalesce(is_header, F.lit(False))).select(*[value(c) for c in EXPORT_COLUMNS])
+    return bound.where(~F.coalesce(is_header, F.lit(False))).select(*[value(i, c) for i, c in enumerate(EXPORT_COLUMNS)])

@@ -52,7 +52,9 @@ def parse_export_lines(lines: DataFrame) -> ParsedLines:
     """Classify every line and bind data lines to export columns by header name."""
     first = lines.where((F.col("line_no") == 1) & F.col("line").isNotNull())
     layouts = [(r["line"], _header_columns(r["line"])) for r in first.select("line").distinct().collect()]
-    known = lines.sparkSession.createDataFrame(layouts, "_header_line string, _columns array<string>")
+    # Where each column of the export is in a line, looked up once per header instead of once per value.
+    placed = [(h, columns, [columns.index(c) if c in columns else -1 for c in EXPORT_COLUMNS]) for h, columns in layouts]
+    known = lines.sparkSession.createDataFrame(placed, "_header_line string, _columns array<string>, _places array<int>")
     headers = first.select(F.col("file_name").alias("_h_file"), F.col("line").alias("_header_line"))
     headers = headers.join(F.broadcast(known), "_header_line")
     joined = lines.join(headers, lines["file_name"] == headers["_h_file"], "left")
@@ -68,16 +70,16 @@ def parse_export_lines(lines: DataFrame) -> ParsedLines:
         .otherwise(F.lit("data"))
     )
     classified = joined.select(
-        "file_name", "line_no", "line", "_columns", fields.alias("_fields"), kind.alias("kind")
+        "file_name", "line_no", "line", "_places", fields.alias("_fields"), kind.alias("kind")
     )
     data = classified.where(F.col("kind") == "data")
 
-    def value(c: str) -> Column:
-        pos = F.array_position(F.col("_columns"), F.lit(c))
-        return F.get(F.col("_fields"), (pos - 1).cast("int"))
+    def value(i: int) -> Column:
+        # A place of -1 is outside the line and gives NULL.
+        return F.get(F.col("_fields"), F.col("_places")[i])
 
     rows = data.select(
-        *[value(c).alias(c) for c in EXPORT_COLUMNS], F.col("file_name"), F.col("line_no")
+        *[value(i).alias(c) for i, c in enumerate(EXPORT_COLUMNS)], F.col("file_name"), F.col("line_no")
     )
     quarantine = classified.where(F.col("kind") == "malformed").select("file_name", "line_no", "line")
     return ParsedLines(rows, quarantine, classified.select("file_name", "line_no", "kind"))
