@@ -7,6 +7,7 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
 from winscore.operators import updates as U
@@ -15,6 +16,7 @@ from winscore.operators.segments import hit_rate_by
 from winscore.plans import reference_sql
 from winscore.schema import EXPORT_COLUMNS, UPDATABLE_FIELDS, UPDATE_COLUMNS
 from winscore.sources.tables import read_table
+from winscore.streaming.item_table import bucket_of
 from winscore.streaming.item_updates import run_item_updates, stream_source
 from winscore.streaming.segment_hit_rate import run_segment_hit_rates
 from winscore.streaming.status_counts import add_batch, run_status_counts
@@ -194,3 +196,8 @@ def test_status_counts_follow_better_copies_and_replayed_batches(spark, scratch_
         add_batch(batch, scratch_dir, epoch, None)
     got = {tuple(r) for r in spark.read.parquet(f"{scratch_dir}/results/epoch=1").collect()}
     assert got == {(dt.date(2021, 5, 1), "Won", 1), (dt.date(2021, 5, 2), "Lost", 1)}
+
+
+def test_a_task_writes_the_buckets_of_its_own_keys(spark):
+    dealt = spark.range(1000).select(F.col("id").cast("string").alias("item_id")).repartition(8, "item_id")
+    assert dealt.select(F.spark_partition_id(), bucket_of(F.col("item_id"), 8)).distinct().count() == 8

@@ -33,7 +33,7 @@ from winscore.plans.workspace import mark_step, step_done
 from winscore.schema import EXPORT_COLUMNS, UPDATABLE_FIELDS, UPDATE_COLUMNS
 
 #: Version of the stored tables; streams start afresh in a new folder when it is raised.
-LAYOUT = 1
+LAYOUT = 2
 
 # Winning copies of events, partitioned by the bucket of their update_id.
 EVENT_SCHEMA = T.StructType(
@@ -67,8 +67,12 @@ CHANGE_TYPES = {
 
 
 def bucket_of(key: Column, buckets: int) -> Column:
-    """Hash bucket of a key: the partition key of both tables."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    """Hash bucket of a key: the partition key of both tables.
+
+    Spark deals the rows of a join or an aggregation by this same hash. With as many buckets as
+    shuffle partitions, each task then writes its own few buckets instead of a small file in all.
+    """
+    return F.pmod(F.hash(key), F.lit(buckets)).cast("int")
 
 
 def _overwrite_buckets(df: DataFrame, path: str) -> None:
