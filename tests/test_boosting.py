@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
-from winscore.operators.boosting import left_sums, thresholds
+from winscore.operators.boosting import chunks, left_sums, row_codes, thresholds
 from winscore.operators.encode import encoding_stages
 from winscore.operators.model import BoostingParams, fit_win_model, score
 
@@ -44,3 +44,13 @@ def test_thresholds_lie_between_values():
     assert thresholds([3.0, 3.0], 32).tolist() == [] == thresholds([], 32).tolist()
     many = thresholds([float(v) for v in range(1000)], 4)
     assert many.tolist() == pytest.approx([250, 500, 750], abs=1)
+
+
+def test_codes_of_many_rows_share_a_cell(spark):
+    rows = spark.range(1000, numPartitions=1).selectExpr("double(id % 300) AS a", "double(id) AS n", "id % 2 AS won")
+    cells = row_codes(rows, ["a"], ["n"], "won", [np.array([9.5, 499.5])], [301, 3])
+    stored = cells.toArrow().to_batches()
+    assert sum(b.num_rows for b in stored) == 1
+    (codes,) = chunks(iter(stored), [301, 3])
+    k = np.arange(1000)
+    assert (codes == np.stack([k % 300, np.searchsorted([9.5, 499.5], k), k % 2])).all()

@@ -81,36 +81,44 @@ def thresholds(quantiles: list[float], bins: int) -> np.ndarray:
     return np.array(chosen)
 
 
-def row_codes(rows: DataFrame, indexes: list[str], numbers: list[str], label: str, cuts: list[np.ndarray]) -> DataFrame:
-    """Each row as 32-bit codes: its category indexes, the bins of its numbers, and the label."""
+def _code_types(sizes: list[int]) -> list[np.dtype]:
+    """The smallest type for the codes of each column, and that of the label."""
+    return [np.min_scalar_type(size - 1) for size in sizes] + [np.dtype(np.uint8)]
+
+
+def row_codes(rows: DataFrame, indexes: list[str], numbers: list[str], label: str, cuts: list[np.ndarray], sizes: list[int]) -> DataFrame:
+    """Rows as codes: their category indexes, the bins of their numbers, and the label, column by column.
+
+    Every level of every tree reads all of them, and handing them over takes longer than summing them
+    up. So a cell holds the codes of many rows, each column in the smallest type for its ``sizes``.
+    """
+    types = _code_types(sizes)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
             at = len(indexes)
             binned = [np.searchsorted(cut, v) for cut, v in zip(cuts, values[at:-1])]
-            codes = np.stack([*values[:at], *binned, values[-1]], axis=1).astype(np.int32)
-            ends = np.arange(len(codes) + 1, dtype=np.int32) * (4 * codes.shape[1])
-            data = pa.Array.from_buffers(pa.binary(), len(codes), [None, pa.py_buffer(ends), pa.py_buffer(codes)])
-            yield pa.RecordBatch.from_arrays([data], ["codes"])
+            data = b"".join(v.astype(t).tobytes() for v, t in zip([*values[:at], *binned, values[-1]], types))
+            yield pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["codes"])
 
     return rows.select(*indexes, *numbers, F.col(label).cast("int")).mapInArrow(encode, "codes binary")
 
 
-def chunks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
+def chunks(batches: Iterator[pa.RecordBatch], sizes: list[int]) -> Iterator[np.ndarray]:
     """The codes of up to about ``CHUNK`` rows at once, one line per column."""
+    types = _code_types(sizes)
+    ends = np.cumsum([0, *[t.itemsize for t in types]])
     held, count = [], 0
-    for batch in batches:
-        column = batch.column(0)
-        ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
-        if len(column):
-            held.append(np.frombuffer(column.buffers()[2], np.int32, len(column) * width, ends[0]).reshape(-1, width).copy())
-            count += len(column)
+    for cell in (cell.as_buffer() for batch in batches for cell in batch.column(0)):
+        n = len(cell) // int(ends[-1])
+        held.append(np.stack([np.frombuffer(cell, t, n, n * int(at)).astype(np.int32) for t, at in zip(types, ends)]))
+        count += n
         if count >= CHUNK:
-            yield np.ascontiguousarray(np.concatenate(held).T)
+            yield np.concatenate(held, axis=1)
             held, count = [], 0
     if held:
-        yield np.ascontiguousarray(np.concatenate(held).T)
+        yield np.concatenate(held, axis=1)
 
 
 def residuals(codes: np.ndarray, trees: list[Tree], numeric_from: int) -> np.ndarray:
@@ -145,33 +153,47 @@ _SUMS = ["count", "total", "squares"]
 
 def best_splits(rows: DataFrame, trees: list[Tree], tree: Tree, open_nodes: list[int], sizes: list[int], numeric_from: int) -> list:
     """For each open node the split with the largest gain, with the sums of its left side."""
+    stats = np.array([tree.stats[k] for k in open_nodes])
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = np.full(len(tree.column), -1)
         place[open_nodes] = np.arange(len(open_nodes))
-        for codes in chunks(batches, len(sizes) + 1):
+        for codes in chunks(batches, sizes):
             residual = residuals(codes, trees, numeric_from)
             node = place[tree.nodes_of(codes, numeric_from)]
             if (node < 0).any():
                 codes, residual, node = codes[:, node >= 0], residual[node >= 0], node[node >= 0]
-            for part in left_sums(codes, node, len(open_nodes), residual, sizes, numeric_from):
-                yield pa.RecordBatch.from_arrays([pa.array(p) for p in part], ["node", "column", "code", *_SUMS])
+            parts = zip(*left_sums(codes, node, len(open_nodes), residual, sizes, numeric_from))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(p)) for p in parts], ["node", "column", "code", *_SUMS])
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            node, column, code, n, total, squares = (c.to_numpy() for c in batch.columns)
+            count, whole = stats[node, 0], stats[node, 1]
+            split = n < count
+            node, column, code, n, total, squares, count, whole = (
+                v[split] for v in (node, column, code, n, total, squares, count, whole)
+            )
+            gain = total**2 / n + (whole - total) ** 2 / (count - n) - whole**2 / count
+            # Rounded, equal gains stay equal whatever the order of the sums, and the first split wins.
+            gain = np.round(gain / count, 12)
+            order = np.lexsort((code, column, -gain, node))
+            first = order[np.unique(node[order], return_index=True)[1]]
+            found = (node, gain, -column, -code, n, total, squares)
+            yield pa.RecordBatch.from_arrays([pa.array(v[first]) for v in found], ["node", "gain", "column", "code", *_SUMS])
 
     schema = "node long, column long, code long, count double, total double, squares double"
     left = rows.mapInArrow(sums, schema).groupBy("node", "column", "code").agg(*[F.sum(c).alias(c) for c in _SUMS])
-    count, total = (F.array(*[F.lit(float(tree.stats[k][i])) for k in open_nodes])[F.col("node").cast("int")] for i in (0, 1))
-    rest, other = count - F.col("count"), total - F.col("total")
-    gain = F.col("total") ** 2 / F.col("count") + other**2 / rest - total**2 / count
-    # Rounded, equal gains stay equal whatever the order of the sums, and the first split wins.
-    ranked = left.where(rest > 0).select("node", F.struct(F.round(gain / count, 12).alias("gain"), (-F.col("column")).alias("column"), (-F.col("code")).alias("code"), *_SUMS).alias("best"))
-    return ranked.groupBy("node").agg(F.max("best").alias("best")).select("node", "best.*").collect()
+    # Each part gives one split per node at most, so few are left to compare.
+    found = left.mapInArrow(best, schema.replace("column", "gain double, column", 1)).collect()
+    return list({r["node"]: r for r in sorted(found)}.values())
 
 
-def root_stats(rows: DataFrame, trees: list[Tree], width: int, numeric_from: int) -> tuple[float, float, float]:
+def root_stats(rows: DataFrame, trees: list[Tree], sizes: list[int], numeric_from: int) -> tuple[float, float, float]:
     """Count, sum and sum of squares of all residuals."""
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for codes in chunks(batches, width):
+        for codes in chunks(batches, sizes):
             r = residuals(codes, trees, numeric_from)
             yield pa.RecordBatch.from_arrays([pa.array([float(x)]) for x in (len(r), r.sum(), (r * r).sum())], _SUMS)
 
@@ -186,7 +208,7 @@ def grow_trees(rows: DataFrame, sizes: list[int], numeric_from: int, rounds: int
     trees: list[Tree] = []
     for _ in range(rounds):
         tree = Tree(step if trees else 1.0, depth)
-        tree.put(0, root_stats(rows, trees, len(sizes) + 1, numeric_from))
+        tree.put(0, root_stats(rows, trees, sizes, numeric_from))
         open_nodes = [0]
         for _ in range(depth):
             grown = []

@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from winscore.operators.boosting import QUANTILES, as_mllib_model, grow_trees, row_codes, thresholds
+from winscore.operators.boosting import CHUNK, QUANTILES, as_mllib_model, grow_trees, row_codes, thresholds
 from winscore.operators.encode import CLEAN, INDEX, NUMBER, encoding_stages
 
 
@@ -41,8 +41,8 @@ def fit_win_model(
 ) -> PipelineModel:
     """Encoding stages followed by boosted trees on ``label`` (1 = Won), fitted on the training rows.
 
-    The rows are kept as codes in ``partitions`` parts, by default as many as the session's
-    shuffle partitions.
+    The rows are kept as codes in ``partitions`` parts, by default one per core and more only
+    where a part would have over ``CHUNK`` rows: every level of every tree starts a task for each.
     """
     spark = train.sparkSession
     encoders = Pipeline(stages=encoding_stages(labels, categorical, numeric)).fit(train)
@@ -50,16 +50,17 @@ def fit_win_model(
     for stage in encoders.stages[:-2]:
         rows = stage.transform(rows)
     numbers, indexes = [f"{c}{NUMBER}" for c in numeric], [f"{c}{INDEX}" for c in categorical]
-    count = min(train.count(), QUANTILES)
+    n = train.count()
+    count = min(n, QUANTILES)
     # As one text, since an expression for each of so many shares takes long to plan.
     shares = F.split(F.lit(",".join(str((i + 0.5) / count) for i in range(count))), ",").cast("array<double>")
     spread = rows.agg(*[F.percentile_approx(c, shares, 10 * QUANTILES).alias(c) for c in numbers]).first() if numbers else []
     cuts = [thresholds(q or [], params.bins) for q in spread]
     sizes = [len(labels[c]) + 1 for c in categorical] + [len(cut) + 1 for cut in cuts]
 
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = partitions or max(spark.sparkContext.defaultParallelism, -(-n // CHUNK))
     spread_rows = near_widest(rows.select(*indexes, *numbers, label), {f"{c}{INDEX}": len(labels[c]) for c in categorical}, parts)
-    codes = row_codes(spread_rows, indexes, numbers, label, cuts).persist()
+    codes = row_codes(spread_rows, indexes, numbers, label, cuts, sizes).persist()
     try:
         trees = grow_trees(codes, sizes, len(categorical), params.rounds, params.depth, params.step)
     finally:

@@ -121,8 +121,8 @@ def fit_prepared(
 ) -> PipelineModel:
     """Fit the model on prepared training rows.
 
-    The fit works on ``fit_partitions`` parts of the rows, by default as many
-    as the session's shuffle partitions; the fitted trees do not depend on the cluster.
+    The fit works on ``fit_partitions`` parts of the rows, by default about one per core; the
+    fitted trees do not depend on the cluster.
     """
     labels = labels_by_column(spark.read.parquet(prepared.vocabulary), CATEGORICAL_FEATURES)
     train = spark.read.parquet(prepared.closed).where(F.col("split") == "train")
