@@ -124,18 +124,18 @@ def ordered_preview(df: DataFrame, n: int = 5) -> DataFrame:
 def repeated_keys(df: DataFrame, key: str = "item_id", status: str = "item_status") -> DataFrame:
     """Keys found in more than one row, with row, version and distinct-status counts.
 
-    Versions are distinct whole rows (NULL equal to NULL): rows are first reduced to
-    distinct versions per key with a partial aggregation, then counted per key.
+    Versions are distinct whole rows (NULL equal to NULL). A SHA-256 digest stands for the row, so
+    that only keys, statuses and digests are shuffled; copies are counted before that.
     """
-    others = [c for c in df.columns if c != key]
-    whole = F.struct(*[F.col(f"`{c}`") for c in others])
-    versions = df.select(F.col(key), whole.alias("row")).groupBy(key, "row").agg(
-        F.count(F.lit(1)).alias("copies")
-    )
+    # Each value follows its length, so that no two rows have the same text.
+    texts = [F.col(f"`{c}`").cast("string") for c in df.columns if c != key]
+    whole = F.concat(*[F.coalesce(F.concat(F.octet_length(t), F.lit(":"), t), F.lit("-")) for t in texts])
+    versions = df.select(F.col(key), F.col(status).alias("_status"), F.unhex(F.sha2(whole, 256)).alias("_version"))
+    versions = versions.groupBy(key, "_status", "_version").agg(F.count(F.lit(1)).alias("copies"))
     per_key = versions.groupBy(key).agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("versions"),
-        F.count_distinct(F.col(f"row.{status}")).alias("statuses"),
+        F.count_distinct("_status").alias("statuses"),
     )
     return per_key.where(F.col("rows") > 1)
 
