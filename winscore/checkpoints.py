@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[int, str] = {}
 
@@ -27,3 +28,14 @@ def shared_root(spark: SparkSession) -> str:
         _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="winscore-")
         spark.sparkContext.setCheckpointDir(_LOCAL_ROOTS[key])
     return _LOCAL_ROOTS[key]
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder below the shared one and read back.
+
+    Its rows are computed once, and Spark plans joins by their real size instead of an estimate
+    that grows with the input of an aggregation.
+    """
+    path = f"{shared_root(df.sparkSession).rstrip('/')}/winscore-tables/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
