@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
-from winscore.operators.boosting import chunks, left_sums, row_codes, thresholds
+from winscore.operators.boosting import chunks, first_best, left_sums, row_codes, thresholds
 from winscore.operators.encode import encoding_stages
 from winscore.operators.model import BoostingParams, fit_win_model, score
 
@@ -54,3 +54,11 @@ def test_codes_of_many_rows_share_a_cell(spark):
     (codes,) = chunks(iter(stored), [301, 3])
     k = np.arange(1000)
     assert (codes == np.stack([k % 300, np.searchsorted([9.5, 499.5], k), k % 2])).all()
+
+
+def test_equal_gains_go_to_the_first_split_whatever_the_order_of_sums():
+    node, column, code = np.array([0, 0, 0, 1]), np.array([30, 2, 1, 5]), np.array([20, 3, 0, 1])
+    for noise in (-1e-15, 1e-15):
+        # Halfway between two roundings, the smallest difference would decide.
+        gain = np.array([0.1234567890125, 0.1234567890125 + noise, 0.1, 0.0])
+        assert first_best(node, gain, column, code).tolist() == [1, 3]

@@ -151,6 +151,19 @@ def left_sums(codes: np.ndarray, node: np.ndarray, nodes: int, residual: np.ndar
 _SUMS = ["count", "total", "squares"]
 
 
+def first_best(node: np.ndarray, gain: np.ndarray, column: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """Where each node's split with the largest gain is; of equal gains, the first column and code.
+
+    Gains that differ by less than the order of their sums can change count as equal.
+    """
+    order = np.lexsort((-gain, node))
+    _, start, size = np.unique(node[order], return_index=True, return_counts=True)
+    largest = np.repeat(gain[order][start], size)
+    order = order[gain[order] >= largest - 1e-12 - 1e-10 * np.abs(largest)]
+    order = order[np.lexsort((code[order], column[order], node[order]))]
+    return order[np.unique(node[order], return_index=True)[1]]
+
+
 def best_splits(rows: DataFrame, trees: list[Tree], tree: Tree, open_nodes: list[int], sizes: list[int], numeric_from: int) -> list:
     """For each open node the split with the largest gain, with the sums of its left side."""
     stats = np.array([tree.stats[k] for k in open_nodes])
@@ -175,18 +188,15 @@ def best_splits(rows: DataFrame, trees: list[Tree], tree: Tree, open_nodes: list
                 v[split] for v in (node, column, code, n, total, squares, count, whole)
             )
             gain = total**2 / n + (whole - total) ** 2 / (count - n) - whole**2 / count
-            # Rounded, equal gains stay equal whatever the order of the sums, and the first split wins.
-            gain = np.round(gain / count, 12)
-            order = np.lexsort((code, column, -gain, node))
-            first = order[np.unique(node[order], return_index=True)[1]]
-            found = (node, gain, -column, -code, n, total, squares)
+            first = first_best(node, gain / count, column, code)
+            found = (node, gain / count, column, code, n, total, squares)
             yield pa.RecordBatch.from_arrays([pa.array(v[first]) for v in found], ["node", "gain", "column", "code", *_SUMS])
 
     schema = "node long, column long, code long, count double, total double, squares double"
     left = rows.mapInArrow(sums, schema).groupBy("node", "column", "code").agg(*[F.sum(c).alias(c) for c in _SUMS])
     # Each part gives one split per node at most, so few are left to compare.
     found = left.mapInArrow(best, schema.replace("column", "gain double, column", 1)).collect()
-    return list({r["node"]: r for r in sorted(found)}.values())
+    return [found[k] for k in first_best(*np.array([r[:4] for r in found]).reshape(-1, 4).T)]
 
 
 def root_stats(rows: DataFrame, trees: list[Tree], sizes: list[int], numeric_from: int) -> tuple[float, float, float]:
@@ -217,7 +227,7 @@ def grow_trees(rows: DataFrame, sizes: list[int], numeric_from: int, rounds: int
                 if best["gain"] > 1e-12:
                     node = open_nodes[best["node"]]
                     left = tuple(best[c] for c in _SUMS)
-                    tree.column[node], tree.code[node] = -best["column"], -best["code"]
+                    tree.column[node], tree.code[node] = best["column"], best["code"]
                     tree.put(2 * node + 1, left)
                     tree.put(2 * node + 2, tuple(a - b for a, b in zip(tree.stats[node], left)))
                     grown += [2 * node + 1, 2 * node + 2]
